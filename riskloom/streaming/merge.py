@@ -1,0 +1,57 @@
+"""Merging micro-batches by key into a Parquet table that is partitioned by snapshot date.
+
+No row is ever too late here, so a state store could never forget a key. The stored table is the state
+instead, and a batch rewrites only the dates that it touches.
+"""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import DataFrame
+
+from riskloom.operators.calendar import on_dates, snapshot_dates
+from riskloom.sources.scratch import materialize
+from riskloom.sources.tables import Table
+from riskloom.streaming.arrivals import Progress
+
+
+@dataclass(frozen=True)
+class KeyedMerge:
+    """A ``foreachBatch`` function. ``combine`` reduces stored and arriving rows to one row per key.
+
+    The merged dates are first staged beside the stream's progress, under the batch's number. A batch
+    that is replayed, even after a failure in the middle of rewriting the table, publishes the staged
+    rows again rather than merging a second time, so every batch takes effect exactly once.
+    """
+
+    table: Table
+    keys: Sequence[str]
+    combine: Callable[[DataFrame], DataFrame]
+    progress: Progress
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> set[date | None]:
+        """Merge one batch and return the dates that it touched."""
+        staged = Table(self.table.spark, f"{self.progress.folder}/staged")
+        if staged.manifest().get("batch_id") != batch_id:
+            merged, touched = self._merge(materialize(self.combine(batch)))
+            staged.overwrite(merged, batch_id=batch_id, dates=[day and day.isoformat() for day in touched])
+
+        touched = {day and date.fromisoformat(day) for day in staged.manifest()["dates"]}
+        self.table.replace_partitions(staged.read())
+        if self._rows_can_move:
+            self.table.clear_dates(touched - snapshot_dates(staged.read()))
+        return touched
+
+    @property
+    def _rows_can_move(self) -> bool:
+        return "snapshot_date" not in self.keys
+
+    def _merge(self, arrived: DataFrame) -> tuple[DataFrame, set[date | None]]:
+        if not self.table.exists():
+            return arrived, snapshot_dates(arrived)
+        stored, affected = self.table.read(), arrived
+        if self._rows_can_move:
+            affected = arrived.unionByName(stored.join(arrived, list(self.keys), "left_semi"))
+        touched = snapshot_dates(affected)
+        return self.combine(on_dates(stored, touched).unionByName(arrived)), touched
