@@ -55,6 +55,7 @@ def clean_list(name: str) -> Column:
 
 
 def _decimal(name: str) -> str:
+    """SQL for the number that a text spells, or NaN if it spells none."""
     raw = _text(name)
     stripped = f"replace(replace({raw}, '_'), ',')"
     # Spark's cast also takes "1d", "0x1p3" and "NaN". These cheap tests rule them out for nearly
@@ -63,26 +64,27 @@ def _decimal(name: str) -> str:
         f"{raw} >= '-' AND {raw} < ':' AND ascii(substring({raw}, -1)) IN {tuple(b'0123456789')}"
         f" AND NOT contains({raw}, 'x') AND NOT contains({raw}, 'X')"
     )
-    return f"try_cast(if(({plain}) OR {stripped} RLIKE r'{DECIMAL_PATTERN}', {stripped}, NULL) AS DOUBLE)"
+    checked = f"if(({plain}) OR {stripped} RLIKE r'{DECIMAL_PATTERN}', {stripped}, NULL)"
+    return f"coalesce(try_cast({checked} AS DOUBLE), double('NaN'))"
 
 
 def clean_number(name: str) -> Column:
     """A finite decimal number, read after deleting underscores and thousands separators."""
     value = _decimal(name)
-    # value - value is NaN for an overflow and 0 otherwise. Being a repeated subexpression, the
-    # parser is also compiled as a method of its own, which keeps wide tables within reach of the JIT.
-    return F.expr(f"nanvl({value} + ({value} - {value}), NULL)")
+    # 0 * value is NaN after an overflow and 0 otherwise. Being a repeated subexpression, the parser is
+    # also compiled as a method of its own, which keeps wide tables within reach of the JIT.
+    return F.expr(f"nanvl({value} - 0 * {value}, NULL)")
 
 
 def clean_integer(name: str) -> Column:
     """A clean number without its fraction; null beyond 32 bits."""
-    return F.expr(f"try_cast({_decimal(name)} AS INT)")
+    return F.expr(f"try_cast(nanvl({_decimal(name)}, NULL) AS INT)")
 
 
 def clean_number_between(name: str, low: float, high: float) -> Column:
     """A clean number, if it lies in the closed range."""
-    value = clean_number(name)
-    return F.when(value.between(low, high), value)
+    value = F.expr(_decimal(name))
+    return F.when(value.between(low, high), value + 0)
 
 
 def clean_date(name: str) -> Column:

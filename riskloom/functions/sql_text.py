@@ -8,8 +8,3 @@ costs one call into the JVM while the Column API costs several per operator.
 def identifier(name: str) -> str:
     """A column name, quoted so that any character is allowed in it."""
     return "`" + name.replace("`", "``") + "`"
-
-
-def double(value: float) -> str:
-    """A double literal that keeps every bit, infinities included."""
-    return f"double('{float(value)!r}')"

@@ -4,7 +4,6 @@ A layer is skipped when all its tables are complete, and otherwise built whole.
 before the first is rewritten, so a stopped build never leaves old and new tables that pass for a layer.
 """
 
-import logging
 from collections.abc import Iterable, Mapping
 from datetime import date
 from functools import partial
@@ -16,16 +15,15 @@ from riskloom import policy
 from riskloom.functions.sql_text import identifier
 from riskloom.models.preprocessing import Preprocessor
 from riskloom.operators.frames import union_all, union_named
+from riskloom.operators.joins import key_filter
 from riskloom.plans import features, loans, silver
 from riskloom.session import run_concurrently
 from riskloom.sources import extracts
 from riskloom.sources.datamart import Datamart
-from riskloom.sources.schemas import SOURCES
+from riskloom.sources.schemas import FEATURE_SOURCES, SOURCES
 from riskloom.sources.scratch import materialize
 from riskloom.sources.tables import Table
 
-log = logging.getLogger(__name__)
-
 BUILT, SKIPPED = "built", "skipped"
 
 
@@ -38,24 +36,18 @@ def _retire(tables: Iterable[Table]) -> None:
         table.retire()
 
 
-def build_bronze(
-    mart: Datamart, extract_folder: str, force: bool = False, fold_case: bool = False, multiline: bool = True
-) -> str:
+def build_bronze(mart: Datamart, extract_folder: str, force: bool = False, **csv_options: bool) -> str:
     """Land the four CSV extracts unchanged, as text. Every header is checked before anything is written."""
     if not force and _complete(mart.bronze.values()):
         return SKIPPED
-    extracts.require_extracts(mart.spark, extract_folder)
+    write_bronze(mart, extracts.read_delivery(mart.spark, extract_folder, **csv_options))
+    return BUILT
 
-    def checked_rows(source: str) -> DataFrame:
-        extract = extracts.Extract.open(mart.spark, source, extracts.extract_path(extract_folder, source), fold_case)
-        if extract.extra_columns:
-            log.warning("The %s extract has extra columns: %s", source, ", ".join(extract.extra_columns))
-        return extract.read(multiline)
 
-    delivered = run_concurrently(mart.spark, [partial(checked_rows, source) for source in SOURCES])
+def write_bronze(mart: Datamart, delivery: Mapping[str, DataFrame]) -> None:
+    """Write the four Bronze tables."""
     _retire(mart.bronze.values())
-    run_concurrently(mart.spark, [partial(mart.bronze[name].overwrite, rows) for name, rows in zip(SOURCES, delivered)])
-    return BUILT
+    run_concurrently(mart.spark, [partial(mart.bronze[source].overwrite, delivery[source]) for source in SOURCES])
 
 
 def build_silver(mart: Datamart, force: bool = False) -> str:
@@ -97,7 +89,10 @@ def build_gold(
         return SKIPPED
     tables = {source: table.read() for source, table in mart.silver.items()}
     book = materialize(loans.loan_book(tables["lms"], start, end))
-    sources = [loans.within_window(source, start, end) for source in features.customer_features(tables)]
+    narrow = key_filter(book, silver.CUSTOMER_MONTH)
+    sources = features.customer_features(
+        {name: narrow(loans.within_window(tables[name], start, end), silver.CUSTOMER_MONTH) for name in FEATURE_SOURCES}
+    )
     write_gold(mart, features.feature_store(loans.with_split(book), sources), loans.labels(book), model_store)
     return BUILT
 
@@ -140,18 +135,15 @@ def build_layers(
 ) -> dict[str, str]:
     """Build the unfinished layers in order, or all with ``force``, and tell what was done for each."""
     # The layers above one that will be rebuilt are retired first, in case the job stops before it gets there.
-    rebuild_bronze = force or not _complete(mart.bronze.values())
-    if rebuild_bronze:
-        extracts.require_extracts(mart.spark, extract_folder)
-    if rebuild_bronze or not _complete(mart.silver.values()):
+    bronze = SKIPPED
+    if force or not _complete(mart.bronze.values()):
+        delivery = extracts.read_delivery(mart.spark, extract_folder, **csv_options)
+        _retire([*mart.gold.values(), *mart.silver.values()])
+        write_bronze(mart, delivery)
+        bronze = BUILT
+    elif not _complete(mart.silver.values()):
         _retire(mart.gold.values())
-    if rebuild_bronze:
-        _retire(mart.silver.values())
-    return {
-        "bronze": build_bronze(mart, extract_folder, force, **csv_options),
-        "silver": build_silver(mart),
-        "gold": build_gold(mart, start, end, model_store),
-    }
+    return {"bronze": bronze, "silver": build_silver(mart), "gold": build_gold(mart, start, end, model_store)}
 
 
 def row_counts(tables: Mapping[str, Table]) -> DataFrame:

@@ -10,8 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.arrays import constants
 from riskloom.functions.cleaning import UNKNOWN, text_or_unknown
-from riskloom.functions.sql_text import double, identifier
+from riskloom.functions.sql_text import identifier
 from riskloom.plans.features import numeric_features, text_features
 
 OTHER = "Other"
@@ -40,35 +41,45 @@ class ModelInput:
     baseline_cuts: list[float] | None = None
     baseline_shares: list[float] | None = None
 
-    def indicator(self) -> Column:
-        """1 if the source text stands for this input's category, else 0."""
-        if self.vocabulary is None:
-            category = F.coalesce(identifier(self.source_column), F.lit(UNKNOWN))
-        else:
-            category = known_category(self.source_column, self.vocabulary)
-        return category.eqNullSafe(self.category_value).cast("int")
 
-    def scaled(self, available: bool = True) -> Column:
-        """The source number, imputed, capped and standardised. One that is not available is always imputed."""
-        number = f"double({identifier(self.source_column)})" if available else "NULL"
-        imputed = f"coalesce({number}, {double(self.fill_value)})"
-        capped = f"least(greatest({imputed}, {double(self.lower_cap)}), {double(self.upper_cap)})"
-        return F.expr(f"({capped} - {double(self.center)}) / {double(self.spread)}")
+def _scalings(inputs: Sequence[ModelInput]) -> Column:
+    fields = ("fill_value", "lower_cap", "upper_cap", "center", "spread")
+    records = ({name: getattr(model_input, name) for name in fields} for model_input in inputs)
+    return constants(records, f"struct<{', '.join(f'{name} double' for name in fields)}>")
 
 
-def known_category(name: str, vocabulary: Sequence[str]) -> Column:
-    """A text feature's cleaned value if the vocabulary has it, else Other."""
-    value = text_or_unknown(name)
-    return F.when(value.isin(*vocabulary), value).otherwise(OTHER)
+def _scale(number: Column, scaling: Column) -> Column:
+    capped = F.least(F.greatest(F.coalesce(number, scaling.fill_value), scaling.lower_cap), scaling.upper_cap)
+    return (capped - scaling.center) / scaling.spread
 
 
-def input_values(features: DataFrame, inputs: Sequence[ModelInput]) -> list[Column]:
-    """The value of each input for the rows of a feature store, under the input's name."""
-    texts, numbers = set(text_features(features)), set(numeric_features(features))
+def _category(source_column: str, vocabulary: Sequence[str]) -> Column:
+    if not vocabulary:
+        return F.coalesce(identifier(source_column), F.lit(UNKNOWN))
+    value = text_or_unknown(source_column)
+    return F.when(value.isin(*vocabulary), value).otherwise(OTHER)
 
-    def value(model_input: ModelInput) -> Column:
-        if model_input.source_column in texts:
-            return model_input.indicator()
-        return model_input.scaled(available=model_input.source_column in numbers)
 
-    return [value(model_input).alias(model_input.feature_name) for model_input in inputs]
+def with_input_values(features: DataFrame, inputs: Sequence[ModelInput]) -> DataFrame:
+    """Add ``input_values``, the array of the inputs' values, to the rows of a feature store.
+
+    A number is imputed, capped and standardised; one whose feature no longer exists is always imputed.
+    """
+    texts, numbers = set(text_features(features)), set(numeric_features(features))
+    categories: dict[tuple, str] = {}
+    unscaled, scalings = [], []
+    for model_input in inputs:
+        source = model_input.source_column
+        if source in texts:
+            category = categories.setdefault((source, tuple(model_input.vocabulary or ())), f"_text_{len(categories)}")
+            unscaled.append(F.equal_null(category, F.lit(model_input.category_value)).cast("double"))
+            scalings.append(ModelInput(model_input.feature_name, source))
+        else:
+            unscaled.append(F.expr(f"double({identifier(source) if source in numbers else 'NULL'})"))
+            scalings.append(model_input)
+    values = F.zip_with(F.array(*unscaled).cast("array<double>"), _scalings(scalings), _scale)
+    return (
+        features.withColumns({name: _category(*text) for text, name in categories.items()})
+        .withColumn("input_values", values)
+        .drop(*categories.values())
+    )

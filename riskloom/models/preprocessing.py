@@ -4,13 +4,16 @@ import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import chain, count
+from operator import attrgetter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom import policy
+from riskloom.functions.arrays import constants, double_array
 from riskloom.functions.cleaning import UNKNOWN, text_or_unknown
-from riskloom.models.inputs import OTHER, ModelInput, input_values
+from riskloom.functions.sql_text import identifier
+from riskloom.models.inputs import OTHER, ModelInput, with_input_values
 from riskloom.operators.frames import collect_bounded, local_frame, melt
 from riskloom.operators.ordered import approximate_percentiles, exact_percentiles
 from riskloom.operators.ranking import top_rows
@@ -45,8 +48,8 @@ def fit_numeric_stats(features: DataFrame, exact: bool = False) -> list[dict]:
     for row in collect_bounded(percentiles(melt(train, [], names), ["slot"], [low, 50, high]), "numeric features"):
         stats[row.slot].update(zip(unfitted, [row.value_count, *row.percentiles]))
 
-    capped = train.select(*[_scaled_input(stat).scaled().alias(stat["feature_name"]) for stat in stats])
-    moments = melt(capped, [], names).groupBy("slot").agg(F.avg("value"), F.stddev_pop("value"))
+    capped = melt(with_input_values(train, [_scaled_input(stat) for stat in stats]), [], F.col("input_values"))
+    moments = capped.groupBy("slot").agg(F.avg("value"), F.stddev_pop("value"))
     for slot, mean, stddev in collect_bounded(moments, "numeric features"):
         stat = stats[slot]
         # Summing equal values need not give their exact mean, and a constant must scale to exactly 0.
@@ -140,7 +143,7 @@ class Preprocessor:
 
     @property
     def inputs(self) -> list[ModelInput]:
-        """The model features: standardised numbers first, then indicators."""
+        """The model features, standardised numbers and indicators alike, ordered by name."""
         values: dict[str, list[str]] = {}
         for entry in self.vocabulary:
             values.setdefault(entry["feature_name"], []).append(entry["category_value"])
@@ -153,12 +156,12 @@ class Preprocessor:
             )
             for entry in self.vocabulary
         ]
-        return [*map(_scaled_input, self.numeric_stats), *indicators]
+        return sorted([*map(_scaled_input, self.numeric_stats), *indicators], key=attrgetter("feature_name"))
 
     @property
     def feature_names(self) -> list[str]:
         """The model features in the order in which learners get them."""
-        return sorted(model_input.feature_name for model_input in self.inputs)
+        return [model_input.feature_name for model_input in self.inputs]
 
     @property
     def scaled_names(self) -> list[str]:
@@ -167,13 +170,14 @@ class Preprocessor:
 
     def hot_cells(self) -> Column:
         """For a row of the model-ready store, the array of vocabulary entries whose indicator is 1."""
-        fields = ("feature_name", "category_value", "encoded_column_name")
-        choices: dict[str, list[Column]] = {}
-        for entry in self.vocabulary:
-            cell = F.struct(*[F.lit(entry[name]).alias(name) for name in fields])
-            choices.setdefault(entry["feature_name"], []).append(F.when(F.col(entry["encoded_column_name"]) == 1, cell))
-        return F.array(*[F.coalesce(*cells) for cells in choices.values()])
+        indicators = double_array(entry["encoded_column_name"] for entry in self.vocabulary)
+        cells = constants(self.vocabulary, "struct<feature_name string, category_value string, encoded_column_name string>")
+        return F.array_compact(F.zip_with(indicators, cells, lambda indicator, cell: F.when(indicator == 1, cell)))
 
     def transform(self, features: DataFrame) -> DataFrame:
-        """The model-ready store: a feature store with the model features added, in one projection."""
-        return forbid_outcomes(features.select("*", *input_values(features, self.inputs)))
+        """The model-ready store: a feature store with one more column for each model feature."""
+        columns = [
+            f"{'int' if recipe.vocabulary else 'double'}(get(input_values, {slot})) AS {identifier(recipe.feature_name)}"
+            for slot, recipe in enumerate(self.inputs)
+        ]
+        return with_input_values(forbid_outcomes(features), self.inputs).selectExpr("* EXCEPT (input_values)", *columns)

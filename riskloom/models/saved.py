@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.errors import MissingInputError
+from riskloom.functions.arrays import linear_combination
 from riskloom.functions.classification import decision
-from riskloom.functions.sql_text import double, identifier
-from riskloom.models.inputs import ModelInput, input_values
-from riskloom.operators.frames import double_array
+from riskloom.models.inputs import ModelInput, with_input_values
 from riskloom.plans.features import numeric_features, text_features
 
 
@@ -58,19 +57,14 @@ class SavedModel:
 
     def score(self, features: DataFrame, output: str = "default_probability") -> DataFrame:
         """Add the probability of default to the rows of a feature store, without a shuffle."""
-        names = [f"_input_{position}" for position in range(len(self.inputs))]
-        rows = features.withColumns(dict(zip(names, input_values(features, self.inputs))))
+        rows, values = with_input_values(features, self.inputs), F.col("input_values")
         if self.classifier is not None:
-            return with_probability(rows, self.classifier, double_array(names), output).drop(*names)
+            return with_probability(rows, self.classifier, values, output).drop("input_values")
         if self.classifier_path is not None:
             raise MissingInputError(f"Load version {self.model_version} from its bank before scoring with it.")
-        terms = [
-            f"{double(model_input.coefficient)} * {identifier(name)}"
-            for model_input, name in zip(self.inputs, names)
-            if model_input.coefficient
-        ]
-        margin = " + ".join([double(self.intercept or 0.0), *terms])
-        return rows.withColumn(output, F.expr(f"1 / (1 + exp(-({margin})))")).drop(*names)
+        weights = [model_input.coefficient or 0.0 for model_input in self.inputs]
+        margin = linear_combination(values, weights, self.intercept or 0.0)
+        return rows.withColumn(output, 1 / (1 + F.exp(-margin))).drop("input_values")
 
     def predict(self, features: DataFrame) -> DataFrame:
         """Add the probability, the decision and the model that made them."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
 from riskloom.errors import InvalidDataError
-from riskloom.functions.sql_text import identifier
+from riskloom.functions.arrays import constants, double_array
 
 MAX_COLLECTED_ROWS = 100_000
 MAX_BROADCAST_CELLS = 2_000_000
@@ -53,20 +53,17 @@ def numeric_columns(rows: DataFrame) -> list[str]:
     return [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
 
 
-def double_array(columns: Iterable[str]) -> Column:
-    """The named columns as one array of doubles."""
-    return F.expr(f"CAST(array({', '.join(f'double({identifier(name)})' for name in columns)}) AS ARRAY<DOUBLE>)")
-
-
-def melt(rows: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """One row per numeric cell: ``keep``, ``slot`` (the position in ``columns``) and ``value``.
+def melt(rows: DataFrame, keep: Sequence[str], cells: Sequence[str] | Column) -> DataFrame:
+    """One row per cell of some numeric columns, or of an array: ``keep``, its position ``slot`` and its ``value``.
 
     One narrow aggregate over slots runs about three times as fast as a wide one over the columns, and
     the longer frame never reaches a shuffle unaggregated.
     """
-    return rows.select(*keep, F.posexplode(double_array(columns)).alias("slot", "value"))
+    values = cells if isinstance(cells, Column) else double_array(cells)
+    # A plain explode would make Catalyst add a filter on the array's size, which computes the array again.
+    return rows.select(*keep, F.posexplode_outer(values).alias("slot", "value")).where(F.isnotnull("slot"))
 
 
-def slot_name(columns: Sequence[str]) -> Column:
-    """The name of the column that a ``slot`` of :func:`melt` stands for."""
-    return F.lit(list(columns)).cast("array<string>")[F.col("slot")]
+def slot_name(names: Sequence[str]) -> Column:
+    """The name that a ``slot`` of :func:`melt` stands for."""
+    return constants(names, "string")[F.col("slot")]

@@ -1,22 +1,32 @@
-"""Left joins that stay balanced when a few keys hold much of the left side."""
+"""Joining large tables by key: reading only the keys that are wanted, and staying balanced under hot keys."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.sources.scratch import materialize
+from riskloom.operators.frames import MAX_BROADCAST_CELLS
 
 ROWS_PER_SALT = 50_000
 MAX_HOT_KEYS = 10_000
 
 
+def key_filter(
+    rows: DataFrame, keys: Sequence[str], max_rows: int = MAX_BROADCAST_CELLS
+) -> Callable[[DataFrame, Sequence[Column | str]], DataFrame]:
+    """A function that, given a table and its key values, drops rows that a join with ``rows`` could not use.
+
+    It lets a large table shed most rows before they are parsed, aggregated or shuffled. The hashes of
+    the wanted keys are broadcast, so with more than ``max_rows`` rows the table is passed on whole.
+    """
+    if rows.count() > max_rows:
+        return lambda table, key_values: table
+    wanted = F.broadcast(rows.select(F.xxhash64(*keys).alias("_wanted")))
+    return lambda table, key_values: table.join(wanted, F.xxhash64(*key_values) == F.col("_wanted"), "left_semi")
+
+
 def look_up(
-    rows: DataFrame,
-    tables: Sequence[DataFrame],
-    keys: Sequence[str],
-    id_column: str,
-    rows_per_salt: int = ROWS_PER_SALT,
+    rows: DataFrame, tables: Sequence[DataFrame], keys: Sequence[str], id_column: str, rows_per_salt: int = ROWS_PER_SALT
 ) -> DataFrame:
     """Left-join tables that have one row per key onto ``rows``, which are read twice.
 
@@ -26,15 +36,16 @@ def look_up(
     broadcast; any other key holds under 1 / MAX_HOT_KEYS of the rows and is joined as it is.
     """
     keys = list(keys)
-    hot = materialize(
+    hot = (
         rows.groupBy(*keys)
         .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"), *keys)
         .limit(MAX_HOT_KEYS)
+        .toArrow()
     )
-    if not hot.isEmpty():
-        hot, salts = F.broadcast(hot), F.coalesce("_salts", F.lit(1))
+    if hot.num_rows:
+        hot, salts = F.broadcast(rows.sparkSession.createDataFrame(hot)), F.coalesce("_salts", F.lit(1))
         one_salt = F.pmod(F.xxhash64(id_column), salts)
         every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
         rows = rows.join(hot, keys, "left").withColumn("_salt", one_salt).drop("_salts")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions import stability
-from riskloom.models.inputs import input_values
+from riskloom.models.inputs import with_input_values
 from riskloom.models.saved import SavedModel
 from riskloom.operators import binning
 from riskloom.operators.frames import local_frame, melt, slot_name
@@ -26,11 +26,11 @@ _SAVED_BASELINE_SCHEMA = """
 """
 
 
-def fit_baselines(train: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per column, in the ``slot`` of its position, with its decile bins, their shares and its moments."""
+def fit_baselines(train: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Decile bins, their shares and the moments of each ``slot`` of the train loans' ``input_values``."""
     return (
-        binning.fit_baselines(melt(train, [], columns), ["slot"])
-        .withColumn("feature_name", slot_name(columns))
+        binning.fit_baselines(melt(train, [], F.col("input_values")), ["slot"])
+        .withColumn("feature_name", slot_name(names))
         .withColumn("baseline_shares", F.transform("bin_counts", lambda count: count / F.col("value_count")))
         .withColumnsRenamed({"cuts": "baseline_cuts", "mean": "baseline_mean", "stddev": "baseline_stddev"})
     )
@@ -65,12 +65,13 @@ def approximate_deciles(train: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def monthly_drift(loans: DataFrame, columns: Sequence[str], baselines: DataFrame) -> DataFrame:
-    """CSI and moments of all columns in all months from one scan, beside each column's baseline."""
+def monthly_drift(loans: DataFrame, baselines: DataFrame) -> DataFrame:
+    """CSI and moments of all ``input_values`` in all months from one scan, beside each one's baseline."""
+    values = melt(loans, ["snapshot_date"], F.col("input_values"))
     baselines = baselines.drop("value_count", "bin_counts").withColumnRenamed("baseline_cuts", "cuts")
     csi = stability.stability_index(F.col("bin_counts"), F.col("value_count"), F.col("baseline_shares"))
     return (
-        binning.histogram(melt(loans, ["snapshot_date"], columns), baselines, ["slot"], ["snapshot_date"])
+        binning.histogram(values, baselines, ["slot"], ["snapshot_date"])
         .withColumn("csi", F.when(F.col("value_count") > 0, csi))
         .withColumn("drift_status", stability.drift_status(F.col("csi")))
         .withColumnsRenamed({"value_count": "loan_count", "mean": "current_mean", "stddev": "current_stddev"})
@@ -84,10 +85,8 @@ def model_input_drift(features: DataFrame, models: Sequence[SavedModel]) -> Data
         asdict(model_input) | {"slot": slot, "model_version": model.model_version, "model_name": model.model_name}
         for slot, (model, model_input) in enumerate(inputs)
     ]
-    columns = [f"input_{slot}" for slot in range(len(inputs))]
-    values = input_values(features, [model_input for _, model_input in inputs])
-    loans = features.select("snapshot_date", *values).toDF("snapshot_date", *columns)
-    drift = monthly_drift(loans, columns, local_frame(features.sparkSession, baselines, _SAVED_BASELINE_SCHEMA))
+    loans = with_input_values(features, [model_input for _, model_input in inputs])
+    drift = monthly_drift(loans, local_frame(features.sparkSession, baselines, _SAVED_BASELINE_SCHEMA))
     return drift.select(*column_names(DRIFT_SCHEMA))
 
 

@@ -58,9 +58,10 @@ def first_milestones(rows: DataFrame) -> DataFrame:
     )
 
 
-def within_window(loans: DataFrame, start: date | None = None, end: date | None = policy.MODELLING_END) -> DataFrame:
-    """The loans whose application date lies within the bounds, both inclusive and both optional."""
-    return loans.where(F.col("snapshot_date").between(start or F.col("snapshot_date"), end or F.col("snapshot_date")))
+def within_window(rows: DataFrame, start: date | None = None, end: date | None = policy.MODELLING_END) -> DataFrame:
+    """The rows whose snapshot date lies within the bounds, both inclusive and both optional."""
+    day = F.col("snapshot_date")
+    return rows.where(day.between(start or day, end or day))
 
 
 def loan_book(ledger: DataFrame, start: date | None = None, end: date | None = policy.MODELLING_END) -> DataFrame:

@@ -133,13 +133,21 @@ def monitor(predictions: DataFrame, labels: DataFrame, versions: DataFrame, by_s
     """The monitoring table: one row per version and month, or per split of a month with ``by_split``.
 
     A month with several splits goes by the first in alphabetical order. Performance is withheld for
-    train groups, where it would be in-sample, and for groups whose labels have not matured.
+    train groups, where it would be in-sample, and for groups whose labels have not matured. A few
+    columns of ``predictions`` are read three times, so pass stored or materialized ones.
     """
     keys = [*VERSION_MONTH, "data_split"] if by_split else list(VERSION_MONTH)
-    groups = performance(predictions, labels, keys).drop("record_count")
-    groups = groups.join(score_stability(predictions, versions, keys), keys)
-    if not by_split:
-        groups = groups.join(predictions.groupBy(*keys).agg(F.min("data_split").alias("data_split")), keys)
+    splits = (
+        predictions.groupBy(*VERSION_MONTH, "data_split")
+        .count()
+        .groupBy(*keys)
+        .agg(F.min("data_split").alias("first_split"), F.sum("count").alias("record_count"))
+    )
+    groups = (
+        splits.join(performance(predictions, labels, keys).drop("record_count"), keys)
+        .join(score_stability(predictions, versions, keys).drop("record_count"), keys)
+        .withColumn("data_split", F.col("first_split"))
+    )
 
     observation = (
         F.when(F.col("data_split") == "train", stability.IN_SAMPLE)

@@ -59,7 +59,7 @@ def dashboard_document(spark: SparkSession, data_dir: str, month: date | None =
             portfolio.working_bank,
             lambda: mart.predictions.overwrite(portfolio.predictions),
             lambda: mart.evaluation.overwrite(evaluation.with_priorities(portfolio.evaluation)),
-            lambda: monitoring.write_monitoring(mart, portfolio.predictions, portfolio.labels, portfolio.versions),
+            lambda: monitoring.write_monitoring(mart, *portfolio.monitoring_inputs),
             lambda: monitoring.write_feature_drift(mart, mart.feature_store.read(), portfolio.models("promoted")),
         ],
     )

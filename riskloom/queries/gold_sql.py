@@ -119,6 +119,14 @@ SPLIT_PERIOD_SUMMARY = statement(STEPS, "SELECT * FROM split_periods")
 FEATURE_STORE = statement(STEPS, "SELECT * FROM feature_store")
 FEATURE_SOURCE_COVERAGE = statement(STEPS, "SELECT * FROM source_coverage")
 
+LABEL_MATURITY = statement(
+    STEPS,
+    """
+    SELECT loan_id, loan.snapshot_date, CASE WHEN label IS NULL THEN 'pending' ELSE 'matured' END AS label_status,
+        label, label_observation_date
+    FROM applications AS loan LEFT JOIN label_store USING (loan_id)""",
+)
+
 FEATURE_SOURCE_INCIDENTS = statement(
     STEPS,
     """

@@ -50,20 +50,19 @@ def ranking_metrics_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_monitoring(spark: SparkSession, data_dir: str, month: date | None = None) -> DataFrame:
     """Write and return the monitoring table, for all months or for one."""
     portfolio, mart = Portfolio(spark, data_dir), Datamart.scratch(spark)
-    jobs.write_monitoring(mart, portfolio.predictions, portfolio.labels, portfolio.versions, month and [month])
+    jobs.write_monitoring(mart, *portfolio.monitoring_inputs, month and [month])
     return mart.monitoring.read().select(*column_names(MONITORING_SCHEMA))
 
 
 def monitoring_by_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitoring per split of each month, which keeps train loans out of reported performance."""
-    portfolio = Portfolio(spark, data_dir)
-    return monitoring.monitor(portfolio.predictions, portfolio.labels, portfolio.versions, by_split=True)
+    return monitoring.monitor(*Portfolio(spark, data_dir).monitoring_inputs, by_split=True)
 
 
 def matured_label_refresh(spark: SparkSession, data_dir: str, known_through: date = date(2024, 9, 1)) -> DataFrame:
     """Monitoring as it stood on ``known_through``, brought up to date in just the months that gained labels."""
     portfolio, mart = Portfolio(spark, data_dir), Datamart.scratch(spark)
-    predictions, labels, versions = materialize(portfolio.predictions), portfolio.labels, portfolio.versions
+    predictions, labels, versions = portfolio.monitoring_inputs
     jobs.write_monitoring(mart, predictions, labels.where(F.col("label_observation_date") <= known_through), versions)
     earlier = materialize(
         mart.monitoring.read().select(
@@ -83,7 +82,7 @@ def matured_label_refresh(spark: SparkSession, data_dir: str, known_through: dat
 def feature_drift_monitoring(spark: SparkSession, data_dir: str, month: date | None = None) -> DataFrame:
     """Write and return the drift of every input of every past and present champion, for all months or for one."""
     portfolio, mart = Portfolio(spark, data_dir), Datamart.scratch(spark)
-    jobs.write_feature_drift(mart, portfolio.features, portfolio.models("promoted"), month and [month])
+    jobs.write_feature_drift(mart, *portfolio.features_and_models("promoted"), month and [month])
     return mart.feature_drift.read()
 
 

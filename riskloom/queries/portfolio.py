@@ -9,7 +9,9 @@ from pyspark.sql.types import StructType
 from riskloom.jobs.medallion import write_gold
 from riskloom.models.bank import ModelBank, read_champion, read_models
 from riskloom.models.saved import SavedModel
+from riskloom.operators.joins import key_filter
 from riskloom.plans import drift, evaluation, features, loans, monitoring, silver
+from riskloom.session import run_concurrently
 from riskloom.sources import schemas
 from riskloom.sources.datamart import Datamart
 from riskloom.sources.scratch import materialize
@@ -97,8 +99,18 @@ class Portfolio:
     @cached_property
     def features(self) -> DataFrame:
         """The feature store."""
-        sources = features.customer_features(self.silver_tables(schemas.FEATURE_SOURCES))
-        return features.feature_store(self.split_loans, sources)
+        book = self.book
+
+        def sources() -> list[DataFrame]:
+            narrow, keys = key_filter(book, silver.CUSTOMER_MONTH), list(map(silver.cleaned, silver.CUSTOMER_MONTH))
+            tables = {name: silver.silver_table(narrow(self.raw(name), keys), name) for name in schemas.FEATURE_SOURCES}
+            return features.customer_features(tables)
+
+        return features.feature_store(*run_concurrently(self.spark, [lambda: self.split_loans, sources]))
+
+    def features_and_models(self, condition: str) -> list:
+        """The feature store, and the saved versions that meet a SQL condition."""
+        return run_concurrently(self.spark, [lambda: self.features, lambda: self.models(condition)])
 
     def features_for(self, models: Sequence[SavedModel]) -> DataFrame:
         """The feature store without the predictors that none of the models reads."""
@@ -127,12 +139,18 @@ class Portfolio:
         """The current prediction of each logged version and loan."""
         return monitoring.current_predictions(self.score_log, self.versions)
 
+    @cached_property
+    def monitoring_inputs(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The predictions, materialized, with the labels and versions that they are monitored against."""
+        predictions, labels = run_concurrently(self.spark, [lambda: materialize(self.predictions), lambda: self.labels])
+        return predictions, labels, self.versions
+
     @cached_property
     def monitoring(self) -> DataFrame:
         """The monitoring table of the logged versions."""
-        return monitoring.monitor(self.predictions, self.labels, self.versions)
+        return monitoring.monitor(*self.monitoring_inputs)
 
     @cached_property
     def feature_drift(self) -> DataFrame:
         """The feature drift table of every version that was ever champion."""
-        return drift.model_input_drift(self.features, self.models("promoted"))
+        return drift.model_input_drift(*self.features_and_models("promoted"))

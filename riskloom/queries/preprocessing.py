@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.jobs import medallion
+from riskloom.models.inputs import with_input_values
 from riskloom.models.preprocessing import Preprocessor, fit_numeric_stats, fit_vocabulary
 from riskloom.models.training import TrainingData
 from riskloom.plans import drift
@@ -68,29 +69,29 @@ def model_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def exact_model_store(portfolio: Portfolio) -> tuple[DataFrame, list[str]]:
-    """The model-ready store with exact statistics, and the names of its model features."""
-    features = materialize(portfolio.features)
+def exact_input_values(features: DataFrame) -> tuple[DataFrame, list[str]]:
+    """A feature store with the ``input_values`` of exactly fitted preprocessing, and the inputs' names."""
+    features = materialize(features)
     preprocessor = Preprocessor.fit(features, exact=True)
-    return preprocessor.transform(features), preprocessor.feature_names
+    return with_input_values(features, preprocessor.inputs), preprocessor.feature_names
 
 
 def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled loans as ordered vectors with class weights. The vector column's metadata names its entries."""
     portfolio = Portfolio(spark, data_dir)
-    store, names = exact_model_store(portfolio)
-    return TrainingData.prepare(store, portfolio.labels, names).matrix()
+    loans, names = exact_input_values(portfolio.features)
+    return TrainingData.prepare(loans, portfolio.labels, names).matrix()
 
 
-def _labelled_train(store: DataFrame, portfolio: Portfolio, columns: list[str]) -> DataFrame:
-    return materialize(store.where(TRAIN).join(portfolio.labels, "loan_id", "left_semi").select(*columns))
+def _labelled_train(loans: DataFrame, portfolio: Portfolio, *columns: str) -> DataFrame:
+    return materialize(loans.where(TRAIN).join(portfolio.labels, "loan_id", "left_semi").select(*columns))
 
 
 def feature_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the drift bins, shares and moments of every model feature on labelled train loans."""
     portfolio, table = Portfolio(spark, data_dir), Datamart.scratch(spark).feature_baselines
-    store, names = exact_model_store(portfolio)
-    table.overwrite(drift.baseline_bins(drift.fit_baselines(_labelled_train(store, portfolio, names), names)))
+    loans, names = exact_input_values(portfolio.features.where(TRAIN))
+    table.overwrite(drift.baseline_bins(drift.fit_baselines(_labelled_train(loans, portfolio, "input_values"), names)))
     return table.read()
 
 
@@ -98,13 +99,14 @@ def feature_baselines_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched decile cuts of the unscaled numeric features on labelled train loans."""
     portfolio = Portfolio(spark, data_dir)
     names = numeric_features(portfolio.features)
-    return drift.approximate_deciles(_labelled_train(portfolio.features, portfolio, names), names)
+    return drift.approximate_deciles(_labelled_train(portfolio.features, portfolio, *names), names)
 
 
 def feature_csi_against_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly drift of every model feature against the labelled train loans; needs no model."""
     portfolio = Portfolio(spark, data_dir)
-    store, names = exact_model_store(portfolio)
-    baselines = materialize(drift.fit_baselines(_labelled_train(store, portfolio, names), names))
-    monthly = drift.monthly_drift(store, names, baselines)
-    return monthly.select("snapshot_date", "feature_name", "loan_count", "csi", "drift_status")
+    loans, names = exact_input_values(portfolio.features)
+    baselines = materialize(drift.fit_baselines(_labelled_train(loans, portfolio, "input_values"), names))
+    return drift.monthly_drift(loans, baselines).select(
+        "snapshot_date", "feature_name", "loan_count", "csi", "drift_status"
+    )

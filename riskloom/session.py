@@ -10,6 +10,13 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
+    # A run has several hundred generated classes. Evicting one also throws away its JIT-compiled code.
+    "spark.sql.codegen.cache.maxEntries": "3000",
+    # One application per session: without isolation, the code compiler looks classes up locally.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Plans over wide tables take long to print and to annotate with Python call sites.
+    "spark.sql.ui.explainMode": "simple",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -25,6 +32,8 @@ def local_session(cores: int | str = "*", memory: str = "8g") -> SparkSession:
             "spark.master": f"local[{cores}]",
             "spark.driver.memory": memory,
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.files.openCostInBytes": "256k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
             "spark.ui.showConsoleProgress": "false",
         }
     )

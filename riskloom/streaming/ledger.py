@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from riskloom.errors import InvalidDataError
 from riskloom.models.saved import SavedModel
 from riskloom.operators.calendar import on_dates, snapshot_dates
+from riskloom.operators.joins import key_filter
 from riskloom.operators.ranking import keep_first
 from riskloom.plans import features, loans, silver
 from riskloom.sources import files
@@ -65,14 +66,14 @@ def score_applications(
     ledger: DataFrame, silver_tables: Mapping[str, DataFrame], champion: SavedModel, table: Table, progress: Progress
 ) -> StreamingQuery:
     """Score arriving applications against static Silver tables and keep each loan's current prediction."""
-    sources = features.customer_features(silver_tables)
     order = [F.asc_nulls_last(name) for name in loans.APPLICATION_ORDER]
     merge = KeyedMerge(table, ["loan_id"], lambda both: keep_first(both, ["loan_id"], order), progress)
 
     def score(batch: DataFrame, batch_id: int) -> None:
         arrived = materialize(loans.applications(batch, end=None))
-        months = snapshot_dates(arrived)
-        scored = champion.predict(features.with_features(arrived, [on_dates(source, months) for source in sources]))
+        months, narrow = snapshot_dates(arrived), key_filter(arrived, silver.CUSTOMER_MONTH)
+        relevant = {name: narrow(on_dates(rows, months), silver.CUSTOMER_MONTH) for name, rows in silver_tables.items()}
+        scored = champion.predict(features.with_features(arrived, features.customer_features(relevant)))
         merge(scored.select(*loans.APPLICATION_COLUMNS, *DECISION_COLUMNS), batch_id)
 
     return progress.writer(silver.conform(ledger, "lms")).foreachBatch(score).start()

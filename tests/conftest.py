@@ -1,10 +1,14 @@
 import os
+import shutil
 
 import pytest
 
+from riskloom.jobs.medallion import build_layers
 from riskloom.models.bank import ModelBank
+from riskloom.queries.portfolio import Portfolio
 from riskloom.session import local_session
 from riskloom.sources.datamart import Datamart
+from riskloom.sources.extracts import extract_path, write_csv
 from tests.awkward_tables import write_awkward_tables
 
 
@@ -36,3 +40,52 @@ def mart(spark, tmp_path):
 @pytest.fixture
 def bank(spark, tmp_path):
     return ModelBank(spark, str(tmp_path / "bank"))
+
+
+@pytest.fixture
+def many_slices(spark):
+    """Keep small shuffles in all their partitions, as large data would be."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.fixture
+def no_auto_broadcast(spark):
+    """Plan joins as if no side were known to be small."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture(scope="session")
+def portfolio(spark, data_dir):
+    return Portfolio(spark, data_dir)
+
+
+@pytest.fixture(scope="session")
+def extract_folder(portfolio, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("extracts"))
+    for source, rows in portfolio.raw_tables().items():
+        write_csv(rows, extract_path(folder, source))
+    return folder
+
+
+@pytest.fixture(scope="session")
+def built_root(spark, extract_folder, tmp_path_factory):
+    root = tmp_path_factory.mktemp("built")
+    build_layers(Datamart(spark, str(root)), extract_folder)
+    return root
+
+
+@pytest.fixture
+def built_mart(mart, built_root):
+    """A datamart of the test's own with Bronze, Silver and Gold complete."""
+    shutil.copytree(built_root, mart.root)
+    return mart
+
+
+@pytest.fixture
+def adopted_bank(bank, portfolio):
+    bank.adopt(portfolio.versions, portfolio.inputs)
+    return bank
