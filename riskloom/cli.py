@@ -105,7 +105,8 @@ def _run(args: argparse.Namespace, mart: Datamart, bank: ModelBank) -> object:
     match args.command:
         case "run":
             skips = {"skip_model_store": args.skip_model_store, "skip_training": args.skip_training}
-            return runs.full_run(mart, bank, args.extracts, args.start_date, args.end_date, args.profile, **skips, **csv)
+            window = (args.start_date, args.end_date)
+            return runs.full_run(mart, bank, args.extracts, *window, args.profile, **skips, **csv)
         case "bronze":
             return medallion.build_bronze(mart, args.extracts, args.force, **csv)
         case "silver":
@@ -128,7 +129,8 @@ def _run(args: argparse.Namespace, mart: Datamart, bank: ModelBank) -> object:
             monitoring.monitor_scores(mart, bank, months)
             return monitoring.monitor_features(mart, bank, months, args.past_champions)
         case "monthly":
-            return runs.monthly_run(mart, bank, args.extracts, args.snapshot_date or args.end_date, args.end_date, **csv)
+            month = args.snapshot_date or args.end_date
+            return runs.monthly_run(mart, bank, args.extracts, month, args.end_date, **csv)
         case "backfill":
             return {"months_without_loans": runs.backfill(mart, bank, args.first_month, args.last_month)}
         case "refresh-labels":

@@ -171,13 +171,14 @@ class Preprocessor:
     def hot_cells(self) -> Column:
         """For a row of the model-ready store, the array of vocabulary entries whose indicator is 1."""
         indicators = double_array(entry["encoded_column_name"] for entry in self.vocabulary)
-        cells = constants(self.vocabulary, "struct<feature_name string, category_value string, encoded_column_name string>")
+        cell_type = "struct<feature_name string, category_value string, encoded_column_name string>"
+        cells = constants(self.vocabulary, cell_type)
         return F.array_compact(F.zip_with(indicators, cells, lambda indicator, cell: F.when(indicator == 1, cell)))
 
     def transform(self, features: DataFrame) -> DataFrame:
         """The model-ready store: a feature store with one more column for each model feature."""
         columns = [
-            f"{'int' if recipe.vocabulary else 'double'}(get(input_values, {slot})) AS {identifier(recipe.feature_name)}"
+            F.get("input_values", slot).cast("int" if recipe.vocabulary else "double").alias(recipe.feature_name)
             for slot, recipe in enumerate(self.inputs)
         ]
-        return with_input_values(forbid_outcomes(features), self.inputs).selectExpr("* EXCEPT (input_values)", *columns)
+        return with_input_values(forbid_outcomes(features), self.inputs).select("*", *columns).drop("input_values")

@@ -26,7 +26,11 @@ def key_filter(
 
 
 def look_up(
-    rows: DataFrame, tables: Sequence[DataFrame], keys: Sequence[str], id_column: str, rows_per_salt: int = ROWS_PER_SALT
+    rows: DataFrame,
+    tables: Sequence[DataFrame],
+    keys: Sequence[str],
+    id_column: str,
+    rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """Left-join tables that have one row per key onto ``rows``, which are read twice.
 

@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from riskloom.functions.arrays import constants
 from riskloom.operators.frames import collect_bounded
 
 BUCKET_BITS = 14
@@ -20,17 +21,16 @@ def stratified_split(
     belongs to the first part whose cumulative percentage exceeds 100r/n. Only the rows at which parts
     begin are looked up, so applying the split is a comparison with constants and needs no shuffle.
     """
-    stratum = F.col(stratum_column)
-    number = F.coalesce(*[F.when(stratum.eqNullSafe(value), index) for index, value in enumerate(strata)])
-    place = F.struct(F.xxhash64(id_column).alias("hash"), F.col(id_column).alias("id"))
+    members = [F.col(stratum_column).eqNullSafe(value) for value in strata]
+    number = F.coalesce(*[F.when(member, index) for index, member in enumerate(members)])
+    place = F.struct(F.xxhash64(id_column).alias("hash"), F.col(id_column).cast("string").alias("id"))
     ordered = rows.select(number.alias("stratum"), place.alias("place")).where(F.isnotnull("stratum"))
 
-    names = list(percents)
-    part = F.when(number.isNotNull(), names[0])
-    for start in sorted(_part_starts(ordered, list(accumulate(percents.values()))[:-1])):
-        first_place = F.struct(F.lit(start.place.hash).cast("long").alias("hash"), F.lit(start.place.id).alias("id"))
-        part = F.when((number == start.stratum) & (place >= first_place), names[start.boundary + 1]).otherwise(part)
-    return part
+    starts: list[list[dict]] = [[] for _ in strata]
+    for start in _part_starts(ordered, list(accumulate(percents.values()))[:-1]):
+        starts[start.stratum].append(start.place.asDict())
+    passed = F.filter(constants(starts, "array<struct<hash bigint, id string>>")[number], lambda start: start <= place)
+    return constants(percents, "string")[F.array_size(passed)]
 
 
 def _part_starts(ordered: DataFrame, boundaries: Sequence[int]) -> list[Row]:
@@ -46,7 +46,7 @@ def _part_starts(ordered: DataFrame, boundaries: Sequence[int]) -> list[Row]:
         bucketed.groupBy("stratum", "bucket")
         .agg(F.count("*").alias("rows"))
         .withColumns({"through": F.sum("rows").over(buckets), "size": F.sum("rows").over(whole_stratum)})
-        .select("*", F.posexplode(F.lit(list(boundaries)).cast("array<int>")).alias("boundary", "percent"))
+        .select("*", F.posexplode(constants(boundaries, "int")).alias("boundary", "percent"))
         .withColumn("wanted", F.expr("(size * percent + 99) div 100 - (through - rows) + 1"))
         .where("wanted BETWEEN 1 AND rows")
         .select("stratum", "bucket", "boundary", "wanted")
@@ -56,6 +56,6 @@ def _part_starts(ordered: DataFrame, boundaries: Sequence[int]) -> list[Row]:
         bucketed.join(F.broadcast(wanted), ["stratum", "bucket"])
         .withColumn("position", F.row_number().over(Window.partitionBy("stratum", "boundary").orderBy("place")))
         .where("position = wanted")
-        .select("boundary", "stratum", "place")
+        .select("stratum", "place")
     )
     return collect_bounded(starts, "split boundaries")

@@ -17,9 +17,12 @@ def coverage_incidents(coverage: DataFrame, material_loss: float = policy.MATERI
     """Compare each source's monthly coverage with its coverage of all earlier applications."""
     earlier = Window.partitionBy("table_name").orderBy("snapshot_date").rowsBetween(Window.unboundedPreceding, -1)
     usual = F.try_divide(F.sum("matched_count").over(earlier), F.sum("application_count").over(earlier))
+    incident = F.coalesce(F.col("coverage") < usual * (1 - material_loss), F.lit(False))
     return coverage.select(
-        *("snapshot_date", "table_name", "application_count", "coverage"), usual.alias("usual_coverage")
-    ).withColumn("incident", F.coalesce(F.col("coverage") < F.col("usual_coverage") * (1 - material_loss), F.lit(False)))
+        *("snapshot_date", "table_name", "application_count", "coverage"),
+        usual.alias("usual_coverage"),
+        incident.alias("incident"),
+    )
 
 
 def refresh_decisions(

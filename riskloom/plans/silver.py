@@ -93,7 +93,7 @@ RULES = {
     "clickstream": SourceRules(required=CUSTOMER_MONTH),
     "lms": SourceRules(required=("loan_id", *CUSTOMER_MONTH), key=("loan_id", "installment_num", "snapshot_date")),
 }
-AUDITED_SOURCES = tuple(name for name, rules in RULES.items() if rules.logged_when_rejected or rules.logged_when_changed)
+AUDITED_SOURCES = ("attributes", "financials")
 AUDIT_COLUMNS = (
     "data_file",
     "snapshot_date",

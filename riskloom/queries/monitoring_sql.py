@@ -100,8 +100,9 @@ STEPS = gold_sql.STEPS | {
             END AS value
         FROM feature_store AS loan JOIN model_inputs AS input ON true
         LEFT JOIN text_cells AS texts ON texts.loan_id = loan.loan_id AND texts.feature_name = source_column
-        LEFT JOIN numeric_cells AS numbers ON numbers.loan_id = loan.loan_id AND numbers.feature_name = source_column""",
-    "input_bins": bins("(SELECT model_version, feature_name, baseline_cuts AS cuts, baseline_shares FROM model_inputs)"),
+        LEFT JOIN numeric_cells AS numbers
+            ON numbers.loan_id = loan.loan_id AND numbers.feature_name = source_column""",
+    "input_bins": bins("(SELECT model_version, feature_name, baseline_cuts AS cuts FROM model_inputs)"),
     "feature_drift": f"""
         SELECT model_version, snapshot_date, feature_name, any_value(model_name) AS model_name,
             sum({stability_term("share", "baseline_shares[bin_number]")}) AS csi, {drift_status("csi")} AS drift_status,

@@ -102,7 +102,8 @@ STEPS = gold_sql.STEPS | {
         FROM category_cells JOIN category_lists USING (feature_name) JOIN vocabulary USING (feature_name)""",
     "model_cells": """
         SELECT * FROM scaled_cells
-        UNION ALL SELECT loan_id, snapshot_date, data_split, encoded_column_name, is_hot::DOUBLE FROM indicator_cells""",
+        UNION ALL SELECT loan_id, snapshot_date, data_split, encoded_column_name, is_hot::DOUBLE
+        FROM indicator_cells""",
     "train_cells": "SELECT * FROM model_cells SEMI JOIN label_store USING (loan_id) WHERE data_split = 'train'",
     "feature_cuts": decile_cuts("train_cells", "feature_name"),
     "feature_baselines": f"""

@@ -25,6 +25,7 @@ TEXTS = [
     *("Unknown", "Other", "😀", "￿", 'say "hi"', "back\\", "one\r\ntwo", "#note", " 123-45-6789 ", "123-45-6789\n"),
     *("3 Months 99999999999 Years", "007 Year", "2\tYears and 1Month", "x1 2 Months 3 Months", "", None),
 ]
+DATE_COLUMNS = {"snapshot_date", "loan_start_date"}
 TEXT_COLUMNS = {
     *("loan_id", "customer_id", "name", "ssn", "occupation", "type_of_loan", "credit_mix", "credit_history_age"),
     *("payment_of_min_amount", "payment_behaviour"),
@@ -38,7 +39,7 @@ def _corrupted(rows: list[dict], chance: random.Random) -> list[dict]:
     """For every column and awkward value, a row that competes for its key and one with a key of its own."""
     added = []
     for column in rows[0]:
-        values = TEXTS if column in TEXT_COLUMNS else DATES if column in ("snapshot_date", "loan_start_date") else NUMBERS
+        values = TEXTS if column in TEXT_COLUMNS else DATES if column in DATE_COLUMNS else NUMBERS
         for number, value in enumerate(values):
             own_ids = {name: f"{column}-{number}" for name in ("loan_id", "customer_id") if name in rows[0]}
             added += [chance.choice(rows) | {column: value}, chance.choice(rows) | own_ids | {column: value}]

@@ -76,7 +76,8 @@ def test_sketched_deciles(spark, large_dir):
         values = filled(groups[row[:1]])
         assert_near_position(row.cut_value, values, row.decile / 10, slack=0.01)
         below = values <= row.cut_value
-        assert (row.value_count, row.count_at_or_below, row.cumulative_share) == (len(values), below.sum(), below.mean())
+        assert row.value_count == len(values)
+        assert (row.count_at_or_below, row.cumulative_share) == (below.sum(), below.mean())
 
 
 def test_model_ready_store_is_standardised_on_train_loans(spark, data_dir):

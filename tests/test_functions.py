@@ -34,8 +34,8 @@ def test_text_loses_outer_spaces_and_placeholders(check):
 
 def test_numbers_survive_padding_and_separators(check):
     read = {"1,234_": 1234.0, " 5 ": 5.0, "__-333.5__": -333.5, "1.2e+04": 12000.0, "+.5": 0.5, "\t7\n": 7.0}
-    refused = dict.fromkeys(["_", "abc", "NaN", "Infinity", "1e999", "12..5", "7 000", "1d", "0x1p3", "8\x01", "٣", None])
-    check(cleaning.clean_number("a"), "string", read | refused)
+    refused = ["_", "abc", "NaN", "Infinity", "1e999", "12..5", "7 000", "1d", "0x1p3", "8\x01", "٣", None]
+    check(cleaning.clean_number("a"), "string", read | dict.fromkeys(refused))
 
 
 def test_the_number_shortcut_agrees_with_the_pattern_on_random_text(check):
@@ -80,7 +80,8 @@ def test_credit_history_length(check):
 
 
 def test_missed_instalments(check):
-    cases = {(150.0, 100.0): 2, (100.0, 100.0): 1, (0.0, 100.0): 0, (50.0, 0.0): 0, (50.0, None): 0, (1e300, 1e-9): 1200}
+    cases = {(150.0, 100.0): 2, (100.0, 100.0): 1, (0.0, 100.0): 0, (50.0, 0.0): 0, (50.0, None): 0}
+    cases[1e300, 1e-9] = credit.MAX_INSTALLMENTS_MISSED
     check(credit.installments_missed(F.col("a"), F.col("b")), "double double", cases)
 
 

@@ -48,7 +48,7 @@ def test_sustained_drift_with_degraded_performance_retrains_once(review):
     for _ in range(2):
         months, retrained = review([CALM, BOTH, BOTH, BOTH, PENDING])
         assert retrained == [{"refresh_evidence": "v1/2024-04-01"}]
-        assert [(row.is_current, row.refreshed, row.promoted) for row in months if row.refreshed] == [(True, True, True)]
+        assert [(row.is_current, row.promoted) for row in months if row.refreshed] == [(True, True)]
         assert months[3].decision == "refresh_challengers"
 
 

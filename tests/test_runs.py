@@ -38,7 +38,8 @@ def test_a_monthly_run_survives_a_failed_stage_and_can_be_repeated(
         (stamp,) = built_mart.predictions.read().toArrow()["prediction_created_at_utc"].unique().to_pylist()
         assert started <= stamp <= datetime.now(UTC)
     stored = built_mart.monitoring.read().first()
-    assert (stored.p0_metric_name, stored.p0_metric_value, stored.p3_metric_name) == ("recall", stored.recall, "roc_auc")
+    assert (stored.p0_metric_name, stored.p0_metric_value) == ("recall", stored.recall)
+    assert (stored.p3_metric_name, stored.p3_metric_value) == ("roc_auc", stored.roc_auc)
 
 
 def test_a_stage_is_tried_twice_and_must_leave_its_tables(mart):
@@ -98,6 +99,7 @@ def test_dashboard_sections_hold_the_reports_of_the_chosen_month(spark, data_dir
     sections = {row.section: row for row in dashboard.dashboard_document(spark, data_dir).collect()}
     version = "WHERE model_version = '20240916T141145Z'"
     month = f"{version} AND snapshot_date = '{DECEMBER}'"
+    provenance = "model_version, model_name, decision_threshold"
     expected = {
         "months": f"SELECT snapshot_date FROM ({dashboard_sql.PERFORMANCE_SERIES}) {version} ORDER BY 1",
         "summary": f"FROM ({dashboard_sql.MONTH_SUMMARY}) {month}",
@@ -106,7 +108,7 @@ def test_dashboard_sections_hold_the_reports_of_the_chosen_month(spark, data_dir
         "confusion_matrix": f"FROM ({dashboard_sql.CONFUSION_MATRIX_BY_MONTH}) {month}",
         "evaluation": f"FROM ({selection_sql.MODEL_EVALUATION}) ORDER BY model_name, dataset",
         "split_summary": f"FROM ({gold_sql.SPLIT_PERIOD_SUMMARY}) ORDER BY start_date, data_split",
-        "registry": f"SELECT DISTINCT model_version, model_name, decision_threshold FROM ({scoring_sql.BATCH_INFERENCE})",
+        "registry": f"SELECT DISTINCT {provenance} FROM ({scoring_sql.BATCH_INFERENCE})",
     }
     assert sections.keys() == expected.keys()
     for name, sql in expected.items():

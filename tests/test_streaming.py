@@ -2,6 +2,7 @@
 
 import random
 from datetime import UTC, date, datetime
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -87,9 +88,8 @@ def test_label_maturity_equals_the_batch_result(mart, data_dir, inbox, arriving,
 
 def test_application_scores_equal_the_batch_result(mart, portfolio, data_dir, inbox, arriving, progress):
     table, static, champion = mart.application_scores, portfolio.silver_tables(FEATURE_SOURCES), portfolio.champion()
-    replay_shuffled(
-        data_dir, "raw_lms", inbox, lambda: ledger.score_applications(arriving("lms"), static, champion, table, progress)
-    )
+    start = partial(ledger.score_applications, arriving("lms"), static, champion, table, progress)
+    replay_shuffled(data_dir, "raw_lms", inbox, start)
     scored = within_window(table.read())
     applications = run_sql(gold_sql.LOAN_APPLICATIONS, data_dir)
     assert_same_rows(scored.select(*applications.column_names), applications)

@@ -1,7 +1,5 @@
 """Fitted models are judged on loans they never saw, and promoted only by the governance rule."""
 
-from dataclasses import replace
-
 import numpy as np
 import pytest
 from pyspark.sql import Row
@@ -106,7 +104,8 @@ def test_a_first_champion_is_saved_whole_and_an_equal_challenger_does_not_replac
     train = train.join(built_mart.label_store.read(), "loan_id", "left_semi")
     scores = champion.score(train).toArrow()["default_probability"].to_numpy()
     assert champion.score_cuts == pytest.approx(np.unique(np.quantile(scores, np.arange(11) / 10))[1:-1])
-    assert champion.score_shares == pytest.approx(np.bincount(np.searchsorted(champion.score_cuts, scores)) / len(scores))
+    bins = np.searchsorted(champion.score_cuts, scores)
+    assert champion.score_shares == pytest.approx(np.bincount(bins) / len(scores))
     assert [sum(recipe.baseline_shares) for recipe in champion.inputs] == pytest.approx([1] * champion.feature_count)
 
     before = files_under(bank.root)
@@ -153,7 +152,8 @@ def test_promotion_compares_the_gate_first_and_keeps_the_incumbent_on_a_tie(spar
         "not usable": ({"governance_score": 0.9, "usable": False}, True),
     }
     rows = [challenger | {"name": name, "usable": True} | changes for name, (changes, _) in incumbents.items()]
-    schema = "name string, usable boolean, p0_pass boolean, " + " double, ".join(evaluation.RANKING_MEASURES) + " double"
+    measures = ", ".join(f"{name} double" for name in evaluation.RANKING_MEASURES)
+    schema = f"name string, usable boolean, p0_pass boolean, {measures}"
     decided = promotion.decide(Row(**challenger), local_frame(spark, rows, schema))
     assert dict(decided.select("name", "promoted").collect()) == {name: won for name, (_, won) in incumbents.items()}
 
