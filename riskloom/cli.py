@@ -13,7 +13,7 @@ from riskloom import policy
 from riskloom.errors import RiskloomError
 from riskloom.jobs import dashboard, governance, medallion, monitoring, runs, scoring, training
 from riskloom.models.bank import ModelBank
-from riskloom.session import build_session
+from riskloom.session import build_session, local_session
 from riskloom.sources import schemas
 from riskloom.sources.datamart import Datamart
 from riskloom.streaming import arrivals, clickstream, ledger, scores
@@ -72,6 +72,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="riskloom", description=__doc__)
     parser.add_argument("--datamart", required=True, help="root folder of the tables")
     parser.add_argument("--model-bank", required=True, help="root folder of the saved models")
+    parser.add_argument("--local", action="store_true", help="use a session sized for this machine")
     commands = parser.add_subparsers(dest="command", required=True)
     for name, (summary, *options) in COMMANDS.items():
         command = commands.add_parser(name, help=summary, description=summary)
@@ -159,7 +160,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("riskloom").setLevel(logging.INFO)
-    spark = build_session()
+    spark = local_session() if args.local else build_session()
     try:
         _show(_run(args, Datamart(spark, args.datamart), ModelBank(spark, args.model_bank)))
     except RiskloomError as error:

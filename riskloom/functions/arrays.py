@@ -1,8 +1,4 @@
-"""Many columns as one array.
-
-An expression written out for each of eighty columns compiles into a method too long for the JVM's JIT
-and then runs many times slower. One lambda over an array has the same size for any number of columns.
-"""
+"""Many columns as one array."""
 
 import json
 from collections.abc import Iterable, Sequence
@@ -10,7 +6,24 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from riskloom.functions.sql_text import identifier
+from riskloom.functions.sql_text import double, identifier
+
+MAX_INLINE_ENTRIES = 32
+
+
+def compiled_in_parts(expression: Column) -> Column:
+    """The same value, for an expression that spans dozens of columns.
+
+    Whole-stage code generation would put it in one method, too long for the JVM's JIT, and the whole
+    stage would run interpreted. A lambda, even in this always true test, makes Spark compile the
+    projection by itself, in methods of a normal size.
+    """
+    return F.when(F.forall(F.array(), lambda _: F.lit(True)), expression)
+
+
+def _doubles(entries: Sequence[str]) -> Column:
+    array = F.expr(f"CAST(array({', '.join(entries)}) AS ARRAY<DOUBLE>)")
+    return compiled_in_parts(array) if len(entries) > MAX_INLINE_ENTRIES else array
 
 
 def constants(items: Iterable, element_type: str) -> Column:
@@ -20,15 +33,15 @@ def constants(items: Iterable, element_type: str) -> Column:
 
 def double_array(columns: Iterable[str]) -> Column:
     """The named columns as one array of doubles."""
-    return F.expr(f"CAST(array({', '.join(f'double({identifier(name)})' for name in columns)}) AS ARRAY<DOUBLE>)")
+    return _doubles([f"double({identifier(name)})" for name in columns])
 
 
-def pick(values: Column, positions: Sequence[int]) -> Column:
+def pick(array: str, positions: Iterable[int]) -> Column:
     """The entries of an array column at some positions, counted from 0."""
-    return F.transform(constants(positions, "int"), lambda position: values[position])
+    return _doubles([f"{identifier(array)}[{position}]" for position in positions])
 
 
-def linear_combination(values: Column, weights: Sequence[float], offset: float) -> Column:
-    """``offset`` plus the weighted sum of an array's entries."""
-    terms = F.zip_with(values, constants(weights, "double"), lambda value, weight: value * weight)
-    return F.aggregate(terms, F.lit(float(offset)), lambda total, term: total + term)
+def linear_combination(array: str, weights: Sequence[float], offset: float) -> Column:
+    """``offset`` plus the weighted sum of an array column's entries."""
+    terms = [f"{double(weight)} * {identifier(array)}[{position}]" for position, weight in enumerate(weights)]
+    return compiled_in_parts(F.expr(" + ".join([double(offset), *terms])))

@@ -1,7 +1,7 @@
 """Publishing everything that a dashboard shows for one month as one JSON document."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -60,6 +60,17 @@ def _sections(mart: Datamart, bank: ModelBank, version: str, month: date) -> Dat
     return union_named(sections, "section").withColumn("selected_month", F.lit(month))
 
 
+def _period_summary(document: Mapping) -> dict[str, str]:
+    periods = {split["data_split"]: split["period_label"] for split in document["split_summary"]}
+    months = {point["snapshot_date"]: point["month_label"] for point in document["performance"]}
+    development = [f"{split.title()} {periods[split]}" for split in policy.SPLIT_PERCENTS if split in periods]
+    return {
+        "development_period": ", ".join(development) or "-",
+        "oot_window": periods.get(policy.OUT_OF_TIME, "-"),
+        "selected_month_label": months[document["selected_month"]],
+    }
+
+
 def publish_dashboard(mart: Datamart, bank: ModelBank, month: date | None = None) -> DataFrame:
     """Write the document for the newest monitored version and return its sections, one per row.
 
@@ -75,5 +86,6 @@ def publish_dashboard(mart: Datamart, bank: ModelBank, month: date | None = None
         sections = collect_bounded(_sections(mart, bank, shown.model_version, shown.snapshot_date), "sections")
         document = {"ready": True, "selected_month": shown.snapshot_date.isoformat()}
         document |= {row.section: json.loads(row.content) for row in sections}
+        document["period_summary"] = _period_summary(document)
     files.write_json(mart.spark, mart.dashboard_path, document | LIMITS)
     return local_frame(mart.spark, [row.asDict() for row in sections], SECTION_SCHEMA)

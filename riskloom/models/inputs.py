@@ -10,9 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.arrays import constants
+from riskloom.functions.arrays import compiled_in_parts
 from riskloom.functions.cleaning import UNKNOWN, text_or_unknown
-from riskloom.functions.sql_text import identifier
+from riskloom.functions.sql_text import double, identifier
 from riskloom.plans.features import numeric_features, text_features
 
 OTHER = "Other"
@@ -42,15 +42,10 @@ class ModelInput:
     baseline_shares: list[float] | None = None
 
 
-def _scalings(inputs: Sequence[ModelInput]) -> Column:
-    fields = ("fill_value", "lower_cap", "upper_cap", "center", "spread")
-    records = ({name: getattr(model_input, name) for name in fields} for model_input in inputs)
-    return constants(records, f"struct<{', '.join(f'{name} double' for name in fields)}>")
-
-
-def _scale(number: Column, scaling: Column) -> Column:
-    capped = F.least(F.greatest(F.coalesce(number, scaling.fill_value), scaling.lower_cap), scaling.upper_cap)
-    return (capped - scaling.center) / scaling.spread
+def _scaled(number: str, recipe: ModelInput) -> Column:
+    imputed = f"coalesce(double({number}), {double(recipe.fill_value)})"
+    capped = f"least(greatest({imputed}, {double(recipe.lower_cap)}), {double(recipe.upper_cap)})"
+    return F.expr(f"({capped} - {double(recipe.center)}) / {double(recipe.spread)}")
 
 
 def _category(source_column: str, vocabulary: Sequence[str]) -> Column:
@@ -67,17 +62,16 @@ def with_input_values(features: DataFrame, inputs: Sequence[ModelInput]) -> Data
     """
     texts, numbers = set(text_features(features)), set(numeric_features(features))
     categories: dict[tuple, str] = {}
-    unscaled, scalings = [], []
-    for model_input in inputs:
-        source = model_input.source_column
-        if source in texts:
-            category = categories.setdefault((source, tuple(model_input.vocabulary or ())), f"_text_{len(categories)}")
-            unscaled.append(F.equal_null(category, F.lit(model_input.category_value)).cast("double"))
-            scalings.append(ModelInput(model_input.feature_name, source))
-        else:
-            unscaled.append(F.expr(f"double({identifier(source) if source in numbers else 'NULL'})"))
-            scalings.append(model_input)
-    values = F.zip_with(F.array(*unscaled).cast("array<double>"), _scalings(scalings), _scale)
+
+    def value(recipe: ModelInput) -> Column:
+        source = recipe.source_column
+        if source not in texts:
+            return _scaled(identifier(source) if source in numbers else "NULL", recipe)
+        # Each text is cleaned once, in a column that all its indicators share.
+        category = categories.setdefault((source, tuple(recipe.vocabulary or ())), f"_text_{len(categories)}")
+        return F.equal_null(category, F.lit(recipe.category_value)).cast("double")
+
+    values = compiled_in_parts(F.array(*map(value, inputs)).cast("array<double>"))
     return (
         features.withColumns({name: _category(*text) for text, name in categories.items()})
         .withColumn("input_values", values)

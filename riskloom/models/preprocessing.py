@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from riskloom import policy
 from riskloom.functions.arrays import constants, double_array
 from riskloom.functions.cleaning import UNKNOWN, text_or_unknown
-from riskloom.functions.sql_text import identifier
 from riskloom.models.inputs import OTHER, ModelInput, with_input_values
 from riskloom.operators.frames import collect_bounded, local_frame, melt
 from riskloom.operators.ordered import approximate_percentiles, exact_percentiles

@@ -57,13 +57,13 @@ class SavedModel:
 
     def score(self, features: DataFrame, output: str = "default_probability") -> DataFrame:
         """Add the probability of default to the rows of a feature store, without a shuffle."""
-        rows, values = with_input_values(features, self.inputs), F.col("input_values")
+        rows = with_input_values(features, self.inputs)
         if self.classifier is not None:
-            return with_probability(rows, self.classifier, values, output).drop("input_values")
+            return with_probability(rows, self.classifier, F.col("input_values"), output).drop("input_values")
         if self.classifier_path is not None:
             raise MissingInputError(f"Load version {self.model_version} from its bank before scoring with it.")
         weights = [model_input.coefficient or 0.0 for model_input in self.inputs]
-        margin = linear_combination(values, weights, self.intercept or 0.0)
+        margin = linear_combination("input_values", weights, self.intercept or 0.0)
         return rows.withColumn(output, 1 / (1 + F.exp(-margin))).drop("input_values")
 
     def predict(self, features: DataFrame) -> DataFrame:

@@ -59,9 +59,9 @@ def melt(rows: DataFrame, keep: Sequence[str], cells: Sequence[str] | Column) ->
     One narrow aggregate over slots runs about three times as fast as a wide one over the columns, and
     the longer frame never reaches a shuffle unaggregated.
     """
-    values = cells if isinstance(cells, Column) else double_array(cells)
+    arrays = rows.select(*keep, (cells if isinstance(cells, Column) else double_array(cells)).alias("_cells"))
     # A plain explode would make Catalyst add a filter on the array's size, which computes the array again.
-    return rows.select(*keep, F.posexplode_outer(values).alias("slot", "value")).where(F.isnotnull("slot"))
+    return arrays.select(*keep, F.posexplode_outer("_cells").alias("slot", "value")).where(F.isnotnull("slot"))
 
 
 def slot_name(names: Sequence[str]) -> Column:

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.operators import profile
@@ -102,7 +102,7 @@ def source_coverage(applications: DataFrame, tables: Mapping[str, DataFrame]) ->
         for name in tables
     ]
 
-    def applications_where(condition: str):
+    def applications_where(condition: str) -> Column:
         return F.expr(f"sum(if({condition}, applications, 0))")
 
     return (

@@ -33,7 +33,7 @@ def clickstream_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the default label of every loan that has reached its sixth month."""
     table = Datamart.scratch(spark).label_store
-    table.overwrite(loans.labels(loans.loan_book(Portfolio(spark, data_dir).conformed("lms"))))
+    table.overwrite(Portfolio(spark, data_dir).labels)
     return table.read()
 
 
@@ -55,8 +55,7 @@ def split_period_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def default_rate_by_occupation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loans and observed default rates by application month and occupation."""
     portfolio = Portfolio(spark, data_dir)
-    labels = loans.labels(loans.loan_book(portfolio.conformed("lms")))
-    return loans.default_rate_by_occupation(labels, portfolio.silver("attributes"))
+    return loans.default_rate_by_occupation(portfolio.labels, portfolio.silver("attributes"))
 
 
 def feature_store(spark: SparkSession, data_dir: str) -> DataFrame:

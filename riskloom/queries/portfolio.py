@@ -86,10 +86,10 @@ class Portfolio:
         """Every application with its label, materialized."""
         return materialize(loans.loan_book(self.conformed("lms")))
 
-    @cached_property
+    @property
     def labels(self) -> DataFrame:
-        """The label store."""
-        return loans.labels(self.book)
+        """The label store: from the book if that has been materialized, else straight from the ledger."""
+        return loans.labels(self.book if "book" in vars(self) else loans.loan_book(self.conformed("lms")))
 
     @cached_property
     def split_loans(self) -> DataFrame:
@@ -108,9 +108,9 @@ class Portfolio:
 
         return features.feature_store(*run_concurrently(self.spark, [lambda: self.split_loans, sources]))
 
-    def features_and_models(self, condition: str) -> list:
+    def features_and_models(self, condition: str) -> tuple[DataFrame, list[SavedModel]]:
         """The feature store, and the saved versions that meet a SQL condition."""
-        return run_concurrently(self.spark, [lambda: self.features, lambda: self.models(condition)])
+        return tuple(run_concurrently(self.spark, [lambda: self.features, lambda: self.models(condition)]))
 
     def features_for(self, models: Sequence[SavedModel]) -> DataFrame:
         """The feature store without the predictors that none of the models reads."""
@@ -142,8 +142,8 @@ class Portfolio:
     @cached_property
     def monitoring_inputs(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         """The predictions, materialized, with the labels and versions that they are monitored against."""
-        predictions, labels = run_concurrently(self.spark, [lambda: materialize(self.predictions), lambda: self.labels])
-        return predictions, labels, self.versions
+        predictions, book = run_concurrently(self.spark, [lambda: materialize(self.predictions), lambda: self.book])
+        return predictions, loans.labels(book), self.versions
 
     @cached_property
     def monitoring(self) -> DataFrame:

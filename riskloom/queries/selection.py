@@ -1,6 +1,6 @@
 """Judging the last challenger search from its stored hold-out scores."""
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.jobs.training import publish_decision
@@ -63,10 +63,11 @@ def champion_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _challenger_and_incumbents(portfolio: Portfolio) -> tuple[Row, DataFrame]:
+    features, linear_models = portfolio.features_and_models("intercept IS NOT NULL")
     challenger = evaluation.challenger(portfolio.evaluation)
     own_scores = (F.col("model_name") == challenger.model_name) & (F.col("dataset") == "validation")
-    loans = portfolio.features.join(portfolio.holdout_scores.where(own_scores).select("loan_id", "label"), "loan_id")
-    return challenger, promotion.rescore(portfolio.models("intercept IS NOT NULL"), loans)
+    loans = features.join(portfolio.holdout_scores.where(own_scores).select("loan_id", "label"), "loan_id")
+    return challenger, promotion.rescore(linear_models, loans)
 
 
 def incumbent_rescoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,10 +84,12 @@ def champion_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
 
     bank, candidate_count = portfolio.working_bank(), portfolio.candidates.count()
     is_current = F.col("model_version").eqNullSafe(bank.champion_version() if bank.has_champion() else None)
-    versioned = challenger.asDict() | {"model_version": bank.next_version()}
-    publish_decision(bank, versioned, duels.where(is_current).first(), candidate_count=candidate_count)
+    duel = duels.where(is_current).first()
+    if duel is not None or not bank.has_champion():
+        versioned = challenger.asDict() | {"model_version": bank.next_version()}
+        publish_decision(bank, versioned, duel, candidate_count=candidate_count)
 
-    def deployed(name: str):
+    def deployed(name: str) -> Column:
         return F.when(F.col("promoted"), challenger[name]).otherwise(F.col(name))
 
     return duels.select(

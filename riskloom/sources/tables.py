@@ -1,6 +1,6 @@
 """Parquet tables that can tell whether they were written to the end."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 
 from riskloom.errors import MissingInputError
 from riskloom.functions.sql_text import identifier
+from riskloom.operators.calendar import snapshot_dates
+from riskloom.operators.frames import local_frame
 from riskloom.sources import files
 
 # The folder name that Spark gives to a null partition value.
@@ -51,9 +53,9 @@ class Table:
         schema = self.schema()
         return self.spark.read.schema(schema).parquet(self.path).selectExpr(*map(identifier, schema.names))
 
-    def read_or_empty(self, schema: StructType | str) -> DataFrame:
+    def read_or_empty(self, schema: str) -> DataFrame:
         """The rows, or no rows with the given schema if the table is absent."""
-        return self.read() if self.exists() else self.spark.createDataFrame([], schema).limit(0)
+        return self.read() if self.exists() else local_frame(self.spark, [], schema)
 
     def overwrite(self, rows: DataFrame, clustered: bool = False, **notes: object) -> None:
         """Replace the whole table, keeping ``notes`` in the manifest.
@@ -70,19 +72,15 @@ class Table:
         else:
             self.overwrite(rows)
 
-    def store(self, rows: DataFrame, whole: bool) -> None:
-        """Replace the ``whole`` table, or else only the partitions that occur in ``rows``."""
-        if whole:
-            self.overwrite(rows)
-        else:
-            self.replace_partitions(rows)
-
-    def clear_dates(self, days: Iterable[date | None]) -> None:
-        """Replace partitions of a table that is partitioned by one date with no rows."""
-        (column,) = self.partition_by
-        for day in days:
-            nothing = self.spark.createDataFrame([], self.schema()).drop(column).limit(0)
-            nothing.write.mode("overwrite").parquet(f"{self.path}/{column}={day or NULL_PARTITION}")
+    def replace_dates(self, rows: DataFrame, days: Collection[date | None]) -> None:
+        """Make ``rows`` the whole content of some snapshot dates, emptying those that they lack.
+
+        The table must be partitioned by the date alone, and ``rows`` are read twice.
+        """
+        self.replace_partitions(rows)
+        for day in set(days) - snapshot_dates(rows):
+            nothing = rows.drop("snapshot_date").limit(0)
+            nothing.write.mode("overwrite").parquet(f"{self.path}/snapshot_date={day or NULL_PARTITION}")
 
     def declare(self, schema: StructType, **notes: object) -> None:
         """Mark the folder as a complete table with this schema."""

@@ -38,20 +38,15 @@ class KeyedMerge:
             staged.overwrite(merged, batch_id=batch_id, dates=[day and day.isoformat() for day in touched])
 
         touched = {day and date.fromisoformat(day) for day in staged.manifest()["dates"]}
-        self.table.replace_partitions(staged.read())
-        if self._rows_can_move:
-            self.table.clear_dates(touched - snapshot_dates(staged.read()))
+        self.table.replace_dates(staged.read(), touched)
         return touched
 
-    @property
-    def _rows_can_move(self) -> bool:
-        return "snapshot_date" not in self.keys
-
     def _merge(self, arrived: DataFrame) -> tuple[DataFrame, set[date | None]]:
         if not self.table.exists():
             return arrived, snapshot_dates(arrived)
         stored, affected = self.table.read(), arrived
-        if self._rows_can_move:
+        if "snapshot_date" not in self.keys:
+            # A winning row may move its key away from the date under which it is stored.
             affected = arrived.unionByName(stored.join(arrived, list(self.keys), "left_semi"))
         touched = snapshot_dates(affected)
         return self.combine(on_dates(stored, touched).unionByName(arrived)), touched

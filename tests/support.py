@@ -45,10 +45,10 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             assert not differing[:5], f"values differ in {name}"
 
 
-def assert_matches_sql(query, sql: str, spark, data_dir: str) -> None:
+def assert_matches_sql(rows: DataFrame | pa.Table, sql: str, data_dir: str) -> None:
     expected = run_sql(sql, data_dir)
     assert expected.num_rows > 0
-    assert_same_rows(query(spark, data_dir), expected)
+    assert_same_rows(rows, expected)
 
 
 def assert_near_position(value: float, ordered: np.ndarray, fraction: float, slack: float) -> None:

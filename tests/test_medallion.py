@@ -13,7 +13,7 @@ from riskloom.plans.silver import AUDIT_COLUMNS
 from riskloom.queries import gold_sql, silver, silver_sql
 from riskloom.sources import extracts
 from riskloom.sources.tables import Table
-from tests.support import assert_same_rows, files_under, run_sql
+from tests.support import assert_matches_sql, assert_same_rows, files_under
 
 
 def test_bronze_keeps_every_delivered_cell(built_mart, portfolio):
@@ -29,7 +29,7 @@ def test_layers_built_from_csv_hold_the_right_rows(spark, built_mart, data_dir):
         gold_sql.FEATURE_STORE: built_mart.feature_store.read(),
     }
     for sql, rows in stored.items():
-        assert_same_rows(rows, run_sql(sql, data_dir))
+        assert_matches_sql(rows, sql, data_dir)
     assert Path(built_mart.model_feature_store.path, "data_split=oot", "snapshot_date=2024-12-01").is_dir()
 
 

@@ -147,4 +147,5 @@ def test_the_command_line_runs_a_month_from_start_to_dashboard(built_mart, bank,
         assert run(command) == 0
     printed = capsys.readouterr().out
     assert '"gold": "skipped"' in printed and '"reused"' in printed and "resolve_source_incident" in printed
-    assert json.loads(Path(built_mart.dashboard_path).read_text())["selected_month"] == "2024-11-01"
+    periods = json.loads(Path(built_mart.dashboard_path).read_text())["period_summary"]
+    assert periods["selected_month_label"] == "Nov 2024" and periods["development_period"].startswith("Train Jan 2023-")

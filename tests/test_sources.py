@@ -73,7 +73,7 @@ def test_replacing_a_partition_leaves_the_others_untouched(spark, table):
     january = files_under(f"{table.path}/snapshot_date={JANUARY}")
     table.replace_partitions(dated(spark, (FEBRUARY, 5)))
     assert stored(table) == [(None, 4), (JANUARY, 1), (FEBRUARY, 5)]
-    table.clear_dates([FEBRUARY, None])
+    table.replace_dates(dated(spark), [FEBRUARY, None])
     assert stored(table) == [(JANUARY, 1)]
     assert files_under(f"{table.path}/snapshot_date={JANUARY}") == january
 

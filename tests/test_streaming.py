@@ -17,7 +17,7 @@ from riskloom.sources.schemas import FEATURE_SOURCES, SOURCE_COLUMNS
 from riskloom.sources.tables import Table
 from riskloom.streaming import clickstream, ledger, scores
 from riskloom.streaming.arrivals import Progress, score_stream, source_stream
-from tests.support import assert_same_rows, files_under, run_sql
+from tests.support import assert_matches_sql, assert_same_rows, files_under, run_sql
 
 
 @pytest.fixture
@@ -71,19 +71,19 @@ def test_a_stream_never_hides_a_bronze_table_that_was_built_in_a_batch(built_mar
 def test_silver_ledger_equals_the_batch_result(mart, data_dir, inbox, arriving, progress):
     table = mart.silver["lms"]
     replay_shuffled(data_dir, "raw_lms", inbox, lambda: ledger.upsert_silver(arriving("lms"), "lms", table, progress))
-    assert_same_rows(table.read(), run_sql(silver_sql.SILVER_LMS, data_dir))
+    assert_matches_sql(table.read(), silver_sql.SILVER_LMS, data_dir)
 
 
 def test_behaviour_means_equal_the_batch_result(mart, data_dir, inbox, arriving, progress):
     table, rows = mart.behaviour_means, arriving("clickstream")
     replay_shuffled(data_dir, "raw_clickstream", inbox, lambda: clickstream.track_behaviour(rows, table, progress))
-    assert_same_rows(clickstream.behaviour_means(table), run_sql(gold_sql.CLICKSTREAM_FEATURES, data_dir))
+    assert_matches_sql(clickstream.behaviour_means(table), gold_sql.CLICKSTREAM_FEATURES, data_dir)
 
 
 def test_label_maturity_equals_the_batch_result(mart, data_dir, inbox, arriving, progress):
     table = mart.label_maturity
     replay_shuffled(data_dir, "raw_lms", inbox, lambda: ledger.track_labels(arriving("lms"), table, progress))
-    assert_same_rows(within_window(ledger.label_maturity(table)), run_sql(gold_sql.LABEL_MATURITY, data_dir))
+    assert_matches_sql(within_window(ledger.label_maturity(table)), gold_sql.LABEL_MATURITY, data_dir)
 
 
 def test_application_scores_equal_the_batch_result(mart, portfolio, data_dir, inbox, arriving, progress):
@@ -105,7 +105,7 @@ def track_stability(spark, mart, portfolio, inbox, progress):
 
 def test_score_stability_equals_the_batch_result(mart, data_dir, inbox, track_stability):
     replay_shuffled(data_dir, "score_log", inbox, track_stability)
-    assert_same_rows(mart.score_stability.read(), run_sql(monitoring_sql.SCORE_PSI_BY_MONTH, data_dir))
+    assert_matches_sql(mart.score_stability.read(), monitoring_sql.SCORE_PSI_BY_MONTH, data_dir)
 
 
 def test_a_re_score_withdraws_the_last_prediction_of_a_month(mart, data_dir, inbox, track_stability):
@@ -135,15 +135,13 @@ def test_an_outcome_waits_for_its_application_and_a_correction_moves_the_loan(ma
 
 @pytest.mark.parametrize("partition_lost", [False, True])
 def test_a_batch_that_fails_while_publishing_counts_once(mart, inbox, arriving, progress, monkeypatch, partition_lost):
-    table, replace_partitions = mart.behaviour_means, Table.replace_partitions
+    table, replace_dates = mart.behaviour_means, Table.replace_dates
 
     def run():
         clickstream.track_behaviour(arriving("clickstream"), table, progress).awaitTermination()
 
-    def fail(target, rows):
-        replace_partitions(target, rows)
-        if partition_lost:
-            target.clear_dates([date(2024, 2, 1)])
+    def fail(target, rows, days):
+        replace_dates(target, rows.limit(0) if partition_lost else rows, days)
         raise ConnectionError
 
     january, february = ({"customer_id": "C1", "snapshot_date": f"2024-0{month}", "fe_1": "1"} for month in (1, 2))
@@ -153,7 +151,7 @@ def test_a_batch_that_fails_while_publishing_counts_once(mart, inbox, arriving,
 
     deliver(inbox, text_rows("clickstream", february | {"fe_1": "7"}))
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
-        patched.setattr(Table, "replace_partitions", fail)
+        patched.setattr(Table, "replace_dates", fail)
         run()
     run()
     means = clickstream.behaviour_means(table).orderBy("snapshot_date").collect()

@@ -23,6 +23,7 @@ def large_dir(data_root):
     return f"{data_root}/sf0.1"
 
 
+@pytest.mark.slow
 @pytest.mark.parametrize(
     ("query", "family"),
     [
@@ -74,6 +75,7 @@ def test_published_coefficients_reach_the_optimum_that_newtons_method_finds(spar
     assert [(row.objective, row.train_count) for row in rows] == [(pytest.approx(reached), len(train))] * len(best)
 
 
+@pytest.mark.slow
 def test_a_saved_model_scores_like_the_fitted_one_and_holds_up_out_of_time(spark, large_dir):
     scored = training.saved_model_scoring(spark, large_dir).toArrow().to_pandas()
     split = run_sql(gold_sql.LOAN_SPLIT, large_dir).to_pandas()
@@ -84,6 +86,7 @@ def test_a_saved_model_scores_like_the_fitted_one_and_holds_up_out_of_time(spark
     assert roc_auc(later.default_probability, later.label) > 0.70
 
 
+@pytest.mark.slow
 def test_the_whole_search_names_one_champion_by_its_validation_results(spark, large_dir):
     results = training.train_and_select_champion(spark, large_dir).toArrow().to_pandas()
     assert len(results) == 72 and results.model_name.nunique() == 36
@@ -134,6 +137,7 @@ def test_an_incumbent_without_governance_metadata_is_replaced(built_mart, adopte
     assert (rescored.recall, rescored.pr_auc) == pytest.approx((champion.baseline_recall, champion.baseline_pr_auc))
 
 
+@pytest.mark.slow
 def test_only_a_forced_step_trains(spark, data_root):
     calls = training.ensure_champion(spark, f"{data_root}/sf0.001").orderBy("call_number").collect()
     assert [(call.action, call.stored_versions) for call in calls] == [("reused", 7), ("trained", 8), ("reused", 8)]
