@@ -34,19 +34,20 @@ class KeyedMerge:
         """Merge one batch and return the dates that it touched."""
         staged = Table(self.table.spark, f"{self.progress.folder}/staged")
         if staged.manifest().get("batch_id") != batch_id:
-            merged, touched = self._merge(materialize(self.combine(batch)))
+            merged, touched = self._merge(batch)
             staged.overwrite(merged, batch_id=batch_id, dates=[day and day.isoformat() for day in touched])
 
         touched = {day and date.fromisoformat(day) for day in staged.manifest()["dates"]}
         self.table.replace_dates(staged.read(), touched)
         return touched
 
-    def _merge(self, arrived: DataFrame) -> tuple[DataFrame, set[date | None]]:
-        if not self.table.exists():
-            return arrived, snapshot_dates(arrived)
-        stored, affected = self.table.read(), arrived
-        if "snapshot_date" not in self.keys:
+    def _merge(self, batch: DataFrame) -> tuple[DataFrame, set[date | None]]:
+        stored = self.table.read() if self.table.exists() else self.combine(batch).limit(0)
+        if "snapshot_date" in self.keys:
+            arrived = affected = materialize(batch)
+        else:
             # A winning row may move its key away from the date under which it is stored.
+            arrived = materialize(self.combine(batch))
             affected = arrived.unionByName(stored.join(arrived, list(self.keys), "left_semi"))
         touched = snapshot_dates(affected)
-        return self.combine(on_dates(stored, touched).unionByName(arrived)), touched
+        return self.combine(on_dates(stored, touched).unionByName(arrived, allowMissingColumns=True)), touched
