@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskloom import policy
 from riskloom.errors import RiskloomError
-from riskloom.jobs import dashboard, governance, medallion, monitoring, runs, scoring, training
+from riskloom.jobs import dashboard, governance, medallion, monitoring, reports, runs, scoring, training
 from riskloom.models.bank import ModelBank
 from riskloom.session import build_session, local_session
 from riskloom.sources import schemas
@@ -40,6 +40,8 @@ OPTIONS = {
     "--known-through": _DATE | {"required": True, "help": "last label date that monitoring has already seen"},
     "--versions": {"required": True, "help": "Parquet table of model versions"},
     "--inputs": {"required": True, "help": "Parquet table of their inputs"},
+    "name": {"choices": list(reports.REPORTS)},
+    "--output": {"help": "new folder to write the whole report to, as Parquet, instead of showing its first rows"},
     "job": {"choices": ["bronze", "silver", "labels", "scoring", "clickstream", "stability"]},
     "--inbox": {"required": True, "help": "folder in which the files arrive"},
     "--progress": {"required": True, "help": "shared folder for the job's saved progress"},
@@ -63,6 +65,7 @@ COMMANDS = {
     "refresh-labels": ("monitor again the months whose labels have matured", "--known-through"),
     "review": ("decide from the monitoring evidence whether to retrain, and do so",),
     "dashboard": ("publish the dashboard document, by default for the latest month", "--snapshot-date"),
+    "report": ("show a quality, selection or monitoring report on the stored tables", "name", "--output"),
     "stream": ("keep a table current from arriving files", "job", "--inbox", "--progress", "--interval"),
 }
 
@@ -141,6 +144,9 @@ def _run(args: argparse.Namespace, mart: Datamart, bank: ModelBank) -> object:
             return governance.refresh_on_drift(mart, bank).orderBy("model_version", "snapshot_date")
         case "dashboard":
             return dashboard.publish_dashboard(mart, bank, args.snapshot_date).drop("content")
+        case "report":
+            report = reports.REPORTS[args.name](mart)
+            return report.write.parquet(args.output) if args.output else report
         case "stream":
             return _start_stream(args, mart, bank).awaitTermination()
 

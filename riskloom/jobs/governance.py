@@ -1,17 +1,18 @@
 """Acting on the monitoring evidence: a controlled refresh of the challengers, when it is called for."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom import policy
 from riskloom.functions.stability import OBSERVED
+from riskloom.jobs.reports import source_coverage
 from riskloom.jobs.training import train_champion
 from riskloom.models.bank import ModelBank
-from riskloom.plans import governance, loans, quality
+from riskloom.plans import governance
 from riskloom.sources.datamart import Datamart
-from riskloom.sources.schemas import FEATURE_SOURCES
 from riskloom.sources.scratch import materialize
 
 
@@ -45,8 +46,5 @@ def act_on_evidence(
 
 def refresh_on_drift(mart: Datamart, bank: ModelBank, sustained_months: int = policy.SUSTAINED_MONTHS) -> DataFrame:
     """:func:`act_on_evidence` for the stored monitoring table and the coverage of the stored Silver sources."""
-    applications = loans.applications(mart.silver["lms"].read(), end=None)
-    coverage = quality.source_coverage(applications, {name: mart.silver[name].read() for name in FEATURE_SOURCES})
-    return act_on_evidence(
-        bank, mart.monitoring.read(), coverage, lambda **notes: train_champion(mart, bank, **notes), sustained_months
-    )
+    retrain = partial(train_champion, mart, bank)
+    return act_on_evidence(bank, mart.monitoring.read(), source_coverage(mart), retrain, sustained_months)

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskloom import policy
 from riskloom.operators import profile
 from riskloom.operators.calendar import month_starts
 from riskloom.operators.frames import local_frame, numeric_columns, union_named
@@ -67,9 +68,11 @@ def numeric_outliers(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_named(reports, "table_name").where(F.col("value_count") > 0).drop("row_count", "mean", "stddev")
 
 
-def calendar_coverage(conformed: Mapping[str, DataFrame], first: date, last: date) -> DataFrame:
+def calendar_coverage(
+    conformed: Mapping[str, DataFrame], bounds: tuple[date, date] = policy.DELIVERY_CALENDAR
+) -> DataFrame:
     """Silver rows and customers per source and calendar month, with the months never delivered."""
-    cells = [{"table_name": name, "snapshot_date": day} for name in conformed for day in month_starts(first, last)]
+    cells = [{"table_name": name, "snapshot_date": day} for name in conformed for day in month_starts(*bounds)]
     calendar = local_frame(_session(conformed), cells, "table_name string, snapshot_date date")
 
     def delivered(source: str, rows: DataFrame) -> DataFrame:

@@ -10,6 +10,9 @@ MODELLING_END = date(2024, 12, 1)
 SPLIT_PERCENTS = {"train": 80, "validation": 10, "test": 10}
 OUT_OF_TIME = "oot"
 
+# The months in which every source is expected: the modelling window, and the six in which its last labels mature.
+DELIVERY_CALENDAR = (date(2023, 1, 1), date(2025, 6, 1))
+
 # A loan is in default if it is this many days past due in this month on book.
 DEFAULT_DPD = 30
 LABEL_MOB = 6

@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 from riskloom.sources.schemas import SOURCES
 from riskloom.sources.scratch import scratch_folder
-from riskloom.sources.tables import Table
+from riskloom.sources.tables import LandingTable, Table
 
 
 class Datamart:
@@ -17,7 +17,7 @@ class Datamart:
         self.spark = spark
         self.root = root
 
-        self.bronze = {source: table(f"bronze/{source}", "snapshot_date") for source in SOURCES}
+        self.bronze = {source: LandingTable(spark, f"{root}/bronze/{source}", ("snapshot_date",)) for source in SOURCES}
         self.silver = {source: table(f"silver/{source}", "snapshot_date") for source in SOURCES}
         self.audit_log_path = f"{root}/silver/cleaning_audit_log"
 

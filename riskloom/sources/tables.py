@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.errors import MissingInputError
@@ -15,6 +16,8 @@ from riskloom.sources import files
 
 # The folder name that Spark gives to a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Short printable ASCII, without the ending that makes Spark skip a folder as an unfinished copy.
+FOLDER_NAME_PATTERN = r"\A[ -~]{0,64}(?<!\._COPYING_)\z"
 
 
 @dataclass(frozen=True)
@@ -98,3 +101,27 @@ class Table:
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
         writer.partitionBy(*self.partition_by).parquet(self.path)
+
+
+class LandingTable(Table):
+    """A table partitioned by its snapshot date as that was delivered, which can be any text.
+
+    A spelling that is unfit for a folder name would stop the whole write. Such rows are stored in the
+    null partition, with the spelling in a column of its own, and read back as they were.
+    """
+
+    @staticmethod
+    def stored_form(rows: DataFrame) -> DataFrame:
+        """``rows`` as the files hold them."""
+        day = F.col("snapshot_date")
+        fit = day.rlike(FOLDER_NAME_PATTERN)
+        return rows.withColumns({"snapshot_date": F.when(fit, day), "_unfit_date": F.when(~fit, day)})
+
+    def overwrite(self, rows: DataFrame, clustered: bool = False, **notes: object) -> None:
+        """Replace the whole table."""
+        super().overwrite(self.stored_form(rows), clustered, **notes)
+
+    def read(self) -> DataFrame:
+        """The rows as they were delivered."""
+        rows = super().read()
+        return rows.withColumn("snapshot_date", F.coalesce("snapshot_date", "_unfit_date")).drop("_unfit_date")

@@ -19,6 +19,7 @@ DATES = [
     *("2023", "2023-7", "2023-07-1T", "2023-07-01 x\ny", "\t2023-07-01\n", "2023-07-01\tx", "2023-07 1", "2023-07T"),
     *("2023-02-29", "2024-02-29", "2023-08-31", "2023-13-01", "2023-00-01", "2023-007-01", "+2023-07-01"),
     *("12023-07-01", "0000-01-01", "\x012023-07-01", "2023-07-01x", "!@9#%8", "a=b/c", "null", " ", "", None),
+    *("2023-07-01 " + "x" * 300, "2023\x00", "二月", "2023._COPYING_"),
 ]
 TEXTS = [
     *(" _ ", "___", "NaN", "NULL", " None ", "\tnan", "a and b", "A,and B", ",,", "A, and and B", "A and\tB ,C,"),

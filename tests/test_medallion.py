@@ -92,4 +92,4 @@ def test_quality_checks_can_be_strict(spark, data_dir):
     with pytest.raises(InvalidDataError, match=r"attributes repeats its key \(customer_id, snapshot_date\)"):
         silver.duplicate_key_check(spark, data_dir, strict=True)
     with pytest.raises(InvalidDataError, match="not the first of a month"):
-        silver.month_calendar_coverage(spark, data_dir, first=date(2023, 1, 2))
+        silver.month_calendar_coverage(spark, data_dir, (date(2023, 1, 2), date(2024, 1, 1)))

@@ -11,10 +11,12 @@ from riskloom import cli
 from riskloom.errors import InvalidDataError, MissingInputError
 from riskloom.jobs import monitoring, runs, scoring
 from riskloom.jobs.dashboard import publish_dashboard
+from riskloom.jobs.reports import REPORTS
 from riskloom.models import candidates
 from riskloom.operators.calendar import snapshot_dates
-from riskloom.queries import dashboard, dashboard_sql, gold_sql, scoring_sql, selection_sql
-from tests.support import assert_same_rows, files_under, run_sql
+from riskloom.queries import dashboard, dashboard_sql, gold_sql, scoring_sql, selection_sql, silver_sql
+from riskloom.session import run_concurrently
+from tests.support import assert_matches_sql, assert_same_rows, files_under, run_sql
 
 DECEMBER = date(2024, 12, 1)
 
@@ -142,6 +144,7 @@ def test_the_command_line_runs_a_month_from_start_to_dashboard(built_mart, bank,
         "monitor --snapshot-date 2024-11-01",
         "refresh-labels --known-through 2030-01-01",
         "review",
+        "report banner",
         "dashboard",
     ):
         assert run(command) == 0
@@ -149,3 +152,20 @@ def test_the_command_line_runs_a_month_from_start_to_dashboard(built_mart, bank,
     assert '"gold": "skipped"' in printed and '"reused"' in printed and "resolve_source_incident" in printed
     periods = json.loads(Path(built_mart.dashboard_path).read_text())["period_summary"]
     assert periods["selected_month_label"] == "Nov 2024" and periods["development_period"].startswith("Train Jan 2023-")
+
+
+def test_reports_on_the_stored_tables_agree_with_the_queries(spark, built_mart, adopted_bank, portfolio, data_dir):
+    built_mart.predictions.overwrite(portfolio.predictions)
+    built_mart.evaluation.overwrite(portfolio.evaluation)
+    monitoring.monitor_scores(built_mart, adopted_bank)
+    monitoring.monitor_features(built_mart, adopted_bank, past_champions=True)
+    tasks = [lambda report=report: report(built_mart).toArrow() for report in REPORTS.values()]
+    results = dict(zip(REPORTS, run_concurrently(spark, tasks)))
+    assert all(result.num_rows for result in results.values())
+    for name, sql in {
+        "silver-reconciliation": silver_sql.SILVER_BUILD,
+        "calendar": silver_sql.MONTH_CALENDAR_COVERAGE,
+        "elbow": selection_sql.FEATURE_COUNT_ELBOW,
+        "alerts": dashboard_sql.MONITORING_ALERTS,
+    }.items():
+        assert_matches_sql(results[name], sql, data_dir)

@@ -62,7 +62,8 @@ def test_a_file_with_another_column_order_fails_instead_of_shifting_values(spark
         extracts.read_csv(spark, str(tmp_path), ("a", "b")).collect()
 
 
-def test_text_partitions_come_back_as_they_were_spelled(spark, table):
+def test_delivered_dates_come_back_as_they_were_spelled(spark, mart):
+    table = mart.bronze["lms"]
     spellings = {text or None for text in [*DATES, "2023-07-01", "7"]}
     table.overwrite(local_frame(spark, [{"snapshot_date": text} for text in spellings], "snapshot_date string, n int"))
     assert {row.snapshot_date for row in table.read().collect()} == spellings
