@@ -67,7 +67,7 @@ class ModelBank:
         self.versions = Table(spark, f"{root}/versions", ("model_version",))
         self.inputs = Table(spark, f"{root}/inputs", ("model_version",))
         self.pointer_path = f"{root}/champion.json"
-        self.registry_path = f"{root}/model_registry.json"
+        self.registry_path = f"{root}/registry.json"
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "ModelBank":
