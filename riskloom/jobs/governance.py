@@ -27,7 +27,7 @@ def act_on_evidence(
 
     The current evidence is the newest version's latest month with observed performance. ``retrain``
     gets notes for the registry and returns it, which is how the same evidence never triggers twice.
-    The decisions come back with ``is_current``, and with ``refreshed`` and ``promoted`` for that month.
+    The decisions come back with that month marked, what was done about it, and the champion afterwards.
     """
     decisions = materialize(governance.refresh_decisions(monitoring, coverage, sustained_months))
     observed = F.col("observation_status") == OBSERVED
@@ -40,8 +40,14 @@ def act_on_evidence(
         registry = retrain(refresh_evidence=evidence)
 
     is_current = F.concat_ws("/", "model_version", "snapshot_date").eqNullSafe(evidence)
-    promoted = F.when(is_current & refreshed, bool(registry.get("latest_challenger_promoted")))
-    return decisions.withColumns({"is_current": is_current, "refreshed": is_current & refreshed, "promoted": promoted})
+    return decisions.withColumns(
+        {
+            "is_current": is_current,
+            "refreshed": is_current & refreshed,
+            "promoted": F.when(is_current & refreshed, bool(registry.get("latest_challenger_promoted"))),
+            "champion_model": F.lit(registry.get("champion_model")).cast("string"),
+        }
+    )
 
 
 def refresh_on_drift(mart: Datamart, bank: ModelBank, sustained_months: int = policy.SUSTAINED_MONTHS) -> DataFrame:

@@ -9,12 +9,9 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from riskloom import policy
-from riskloom.functions.sql_text import identifier
 from riskloom.models.preprocessing import Preprocessor
-from riskloom.operators.frames import union_all, union_named
 from riskloom.operators.joins import key_filter
 from riskloom.plans import features, loans, silver
 from riskloom.session import run_concurrently
@@ -37,17 +34,17 @@ def _retire(tables: Iterable[Table]) -> None:
 
 
 def build_bronze(mart: Datamart, extract_folder: str, force: bool = False, **csv_options: bool) -> str:
-    """Land the four CSV extracts unchanged, as text. Every header is checked before anything is written."""
+    """Land the CSV extracts unchanged, as text. Every header is checked before anything is written."""
     if not force and _complete(mart.bronze.values()):
         return SKIPPED
-    write_bronze(mart, extracts.read_delivery(mart.spark, extract_folder, **csv_options))
+    write_bronze(mart, extracts.read_delivery(mart.spark, extract_folder, mart.batch_sources(), **csv_options))
     return BUILT
 
 
 def write_bronze(mart: Datamart, delivery: Mapping[str, DataFrame]) -> None:
-    """Write the four Bronze tables."""
-    _retire(mart.bronze.values())
-    run_concurrently(mart.spark, [partial(mart.bronze[source].overwrite, delivery[source]) for source in SOURCES])
+    """Replace the Bronze table of each delivered source."""
+    _retire(mart.bronze[source] for source in delivery)
+    run_concurrently(mart.spark, [partial(mart.bronze[source].overwrite, rows) for source, rows in delivery.items()])
 
 
 def build_silver(mart: Datamart, force: bool = False) -> str:
@@ -137,79 +134,10 @@ def build_layers(
     # The layers above one that will be rebuilt are retired first, in case the job stops before it gets there.
     bronze = SKIPPED
     if force or not _complete(mart.bronze.values()):
-        delivery = extracts.read_delivery(mart.spark, extract_folder, **csv_options)
+        delivery = extracts.read_delivery(mart.spark, extract_folder, mart.batch_sources(), **csv_options)
         _retire([*mart.gold.values(), *mart.silver.values()])
         write_bronze(mart, delivery)
         bronze = BUILT
     elif not _complete(mart.silver.values()):
         _retire(mart.gold.values())
     return {"bronze": bronze, "silver": build_silver(mart), "gold": build_gold(mart, start, end, model_store)}
-
-
-def row_counts(tables: Mapping[str, Table]) -> DataFrame:
-    """The ``row_count`` of each stored table."""
-    counts = {name: table.read().agg(F.count("*").alias("row_count")) for name, table in tables.items()}
-    return union_named(counts, "table_name")
-
-
-def text_volume(bronze: DataFrame) -> DataFrame:
-    """Rows, filled cells and characters per delivered snapshot date, to reconcile a table with its extract."""
-    names = list(map(identifier, bronze.columns))
-    filled = " + ".join(f"int({name} IS NOT NULL)" for name in names)
-    characters = " + ".join(f"coalesce(length({name}), 0L)" for name in names)
-    return bronze.groupBy("snapshot_date").agg(
-        F.count("*").alias("row_count"),
-        F.sum(F.expr(filled)).alias("filled_cells"),
-        F.sum(F.expr(characters)).alias("char_count"),
-    )
-
-
-def bronze_summary(mart: Datamart) -> DataFrame:
-    """The :func:`text_volume` of every Bronze table."""
-    return union_named({source: text_volume(table.read()) for source, table in mart.bronze.items()}, "table_name")
-
-
-def silver_reconciliation(mart: Datamart, bronze: Mapping[str, DataFrame]) -> DataFrame:
-    """Where each source's rows went: dropped for a missing key, dropped as repeats, or written."""
-
-    def counted(source: str, stage: str, rows: DataFrame) -> DataFrame:
-        return rows.agg(F.lit(source).alias("table_name"), F.lit(stage).alias("stage"), F.count("*").alias("count"))
-
-    audit = extracts.read_csv(mart.spark, mart.audit_log_path, silver.AUDIT_COLUMNS)
-    counts = [audit.groupBy(F.col("data_file").alias("table_name"), F.lit("logged").alias("stage")).count()]
-    for source, rows in bronze.items():
-        stages = {"delivered": rows, "keyed": silver.conform(rows, source), "written": mart.silver[source].read()}
-        counts += [counted(source, *stage) for stage in stages.items()]
-    return (
-        union_all(counts)
-        .groupBy("table_name")
-        .pivot("stage", ["delivered", "keyed", "written", "logged"])
-        .sum("count")
-        .selectExpr(
-            "table_name",
-            "delivered AS rows_in",
-            "delivered - keyed AS rows_missing_key",
-            "keyed - written AS rows_repeated",
-            "written AS rows_out",
-            "coalesce(logged, 0) AS audit_rows",
-        )
-    )
-
-
-def gold_summary(mart: Datamart) -> DataFrame:
-    """Loans, labelled loans and defaults in every partition of the Gold stores."""
-
-    def loans_of(table: Table) -> DataFrame:
-        split = F.col("data_split") if "data_split" in table.partition_by else F.lit("all")
-        return table.read().select("loan_id", split.alias("data_split"), "snapshot_date")
-
-    return (
-        union_named({name: loans_of(table) for name, table in mart.gold.items() if table.exists()}, "store_name")
-        .join(mart.label_store.read().select("loan_id", "label"), "loan_id", "left")
-        .groupBy("store_name", "data_split", "snapshot_date")
-        .agg(
-            F.count("*").alias("loan_count"),
-            F.count("label").alias("labelled_count"),
-            F.count_if(F.col("label") == 1).alias("default_count"),
-        )
-    )

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 
-from riskloom.jobs import medallion
+from riskloom.jobs import reconciliation
 from riskloom.plans import loans, monitoring, quality, reports
 from riskloom.sources.datamart import Datamart
 from riskloom.sources.schemas import FEATURE_SOURCES, SOURCES
@@ -30,9 +30,9 @@ def source_coverage(mart: Datamart) -> DataFrame:
 
 REPORTS: dict[str, Callable[[Datamart], DataFrame]] = {
     # The layers.
-    "bronze-volume": medallion.bronze_summary,
-    "silver-reconciliation": lambda mart: medallion.silver_reconciliation(mart, _bronze(mart)),
-    "gold-counts": medallion.gold_summary,
+    "bronze-volume": reconciliation.bronze_summary,
+    "silver-reconciliation": lambda mart: reconciliation.silver_summary(mart, _bronze(mart)),
+    "gold-counts": reconciliation.gold_summary,
     # Data quality.
     "blank-cells": lambda mart: quality.blank_cells(_bronze(mart)),
     "duplicate-keys": lambda mart: quality.duplicate_keys(_bronze(mart)),

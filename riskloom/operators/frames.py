@@ -23,8 +23,13 @@ def collect_bounded(rows: DataFrame, what: str, limit: int = MAX_COLLECTED_ROWS)
     return collected
 
 
-def broadcast_if_small(rows: DataFrame, cells: int) -> DataFrame:
-    """Ask for a broadcast join if the measured size allows it; otherwise leave the join to a shuffle."""
+def broadcast_if_small(rows: DataFrame, cells: int | None = None) -> DataFrame:
+    """Ask for a broadcast join if the measured size allows it; otherwise leave the join to a shuffle.
+
+    The rows are counted, unless the caller knows their ``cells``, as it must when columns hold arrays.
+    """
+    if cells is None:
+        cells = rows.count() * len(rows.columns)
     return F.broadcast(rows) if cells <= MAX_BROADCAST_CELLS else rows
 
 

@@ -7,6 +7,7 @@ from riskloom import policy
 from riskloom.errors import GovernanceError
 from riskloom.functions.classification import comparable, governance_metrics, priority_metrics
 from riskloom.operators import curves
+from riskloom.operators.frames import broadcast_if_small
 from riskloom.operators.ranking import keep_first
 from riskloom.sources.schemas import column_names
 
@@ -27,7 +28,7 @@ def labelled_scores(holdout_scores: DataFrame, candidates: DataFrame, labels: Da
     """One usable score per listed candidate, dataset and labelled loan; of retries, the highest counts."""
     return (
         holdout_scores.where(F.col("default_probability").between(0, 1))
-        .join(candidates, "model_name", "left_semi")
+        .join(broadcast_if_small(candidates.select("model_name")), "model_name", "left_semi")
         .groupBy(*HOLDOUT, "loan_id")
         .agg(F.max("default_probability").alias("default_probability"))
         .join(labels.select("loan_id", "label"), "loan_id")

@@ -51,6 +51,6 @@ def refresh_decisions(
         .join(lost, "snapshot_date", "left")
         .select(
             *(*VERSION_MONTH, "observation_status", "data_drift_status", "performance_drift_status"),
-            *("joint_streak", "lost_sources", decision.alias("decision")),
+            *("drift_streak", "degraded_streak", "joint_streak", "lost_sources", decision.alias("decision")),
         )
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from riskloom.functions import stability
 from riskloom.functions.classification import confusion_counts, decision, decision_metrics
 from riskloom.operators import binning, curves
+from riskloom.operators.frames import broadcast_if_small
 from riskloom.operators.ranking import keep_first
 from riskloom.plans.evaluation import METRICS
 from riskloom.sources.schemas import column_names
@@ -38,9 +39,10 @@ def latest_scores(score_log: DataFrame) -> DataFrame:
 
 def current_predictions(score_log: DataFrame, versions: DataFrame) -> DataFrame:
     """The :func:`latest_scores` of saved versions, with the decision that each leads to."""
+    saved = broadcast_if_small(versions.select("model_version", "model_name", "decision_threshold"))
     return (
         latest_scores(score_log)
-        .join(versions.select("model_version", "model_name", "decision_threshold"), "model_version")
+        .join(saved, "model_version")
         .withColumn("predicted_label", decision(F.col("default_probability"), F.col("decision_threshold")))
         .select(*column_names(PREDICTION_SCHEMA), "prediction_created_at_utc")
     )

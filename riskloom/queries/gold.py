@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.jobs import medallion
+from riskloom.jobs import medallion, reconciliation
 from riskloom.plans import features, governance, loans, quality, reports
 from riskloom.queries.portfolio import Portfolio
 from riskloom.sources.datamart import Datamart
@@ -87,4 +87,4 @@ def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
     mart = Datamart.scratch(spark)
     medallion.write_silver(mart, Portfolio(spark, data_dir).raw_tables())
     medallion.build_gold(mart)
-    return medallion.gold_summary(mart)
+    return reconciliation.gold_summary(mart)

@@ -115,7 +115,8 @@ class Portfolio:
     def features_for(self, models: Sequence[SavedModel]) -> DataFrame:
         """The feature store without the predictors that none of the models reads."""
         used = {model_input.source_column for model in models for model_input in model.inputs}
-        return self.features.drop(*set(self.features.columns) - used - set(features.NON_FEATURES))
+        unused = set(self.features.columns).difference(used, features.NON_FEATURES)
+        return self.features.drop(*unused)
 
     def gold_datamart(self, model_store: bool = True) -> Datamart:
         """A scratch datamart that holds the Gold stores."""

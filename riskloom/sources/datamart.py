@@ -47,6 +47,10 @@ class Datamart:
         self.current_scores = table("live/current_scores", "snapshot_date")
         self.score_stability = table("live/score_stability", "snapshot_date")
 
+    def batch_sources(self) -> list[str]:
+        """The sources that come as extracts: all but those that a stream appends to Bronze."""
+        return [source for source, table in self.bronze.items() if not table.is_streamed()]
+
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Datamart":
         """An empty datamart that lasts as long as the application."""

@@ -52,10 +52,12 @@ def write_json(spark: SparkSession, path: str, document: dict) -> None:
         stream.write(content)
     finally:
         stream.close()
-    if not file_system.rename(draft, location):
+    if file_system.exists(location):
         # HDFS and object stores rename onto an existing file only when told to.
         rename = _hadoop(spark, "Options$Rename")
         options = spark.sparkContext._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE
         context = _hadoop(spark, "FileContext").getFileContext(file_system.getUri(), file_system.getConf())
         context.rename(draft, location, options)
+    elif not file_system.rename(draft, location):
+        raise OSError(f"Could not write {path}.")

@@ -117,6 +117,10 @@ class LandingTable(Table):
         fit = day.rlike(FOLDER_NAME_PATTERN)
         return rows.withColumns({"snapshot_date": F.when(fit, day), "_unfit_date": F.when(~fit, day)})
 
+    def is_streamed(self) -> bool:
+        """Whether a stream appends to the table, in which case readers see only the files in its log."""
+        return files.exists(self.spark, f"{self.path}/_spark_metadata")
+
     def overwrite(self, rows: DataFrame, clustered: bool = False, **notes: object) -> None:
         """Replace the whole table."""
         super().overwrite(self.stored_form(rows), clustered, **notes)

@@ -12,7 +12,6 @@ from riskloom.operators.calendar import on_dates, snapshot_dates
 from riskloom.operators.joins import key_filter
 from riskloom.operators.ranking import keep_first
 from riskloom.plans import features, loans, silver
-from riskloom.sources import files
 from riskloom.sources.scratch import materialize
 from riskloom.sources.tables import LandingTable, Table
 from riskloom.streaming.arrivals import Progress
@@ -23,9 +22,8 @@ DECISION_COLUMNS = ("model_version", "default_probability", "decision_threshold"
 
 def append_to_bronze(rows: DataFrame, table: LandingTable, progress: Progress) -> StreamingQuery:
     """Append arriving rows unchanged to a Bronze table, each file exactly once."""
-    # Readers of a streamed table see only the files in its log, which would hide rows loaded in a batch.
-    if table.exists() and not files.exists(table.spark, f"{table.path}/_spark_metadata"):
-        raise InvalidDataError(f"The table {table.path} was built in a batch; stream into a table of its own.")
+    if table.exists() and not table.is_streamed():
+        raise InvalidDataError(f"The table {table.path} was built in a batch, and a stream would hide its rows.")
     stored = table.stored_form(rows)
     query = progress.writer(stored).partitionBy(*table.partition_by).format("parquet").start(table.path)
     table.declare(stored.schema)

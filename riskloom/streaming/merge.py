@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from riskloom.operators.calendar import on_dates, snapshot_dates
+from riskloom.operators.frames import broadcast_if_small
 from riskloom.sources.scratch import materialize
 from riskloom.sources.tables import Table
 from riskloom.streaming.arrivals import Progress
@@ -48,6 +49,7 @@ class KeyedMerge:
         else:
             # A winning row may move its key away from the date under which it is stored.
             arrived = materialize(self.combine(batch))
-            affected = arrived.unionByName(stored.join(arrived, list(self.keys), "left_semi"))
+            known = stored.join(broadcast_if_small(arrived.select(*self.keys)), list(self.keys), "left_semi")
+            affected = arrived.unionByName(known)
         touched = snapshot_dates(affected)
         return self.combine(on_dates(stored, touched).unionByName(arrived, allowMissingColumns=True)), touched

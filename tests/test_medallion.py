@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.errors import GovernanceError, InvalidDataError, MissingInputError
-from riskloom.jobs import medallion
+from riskloom.jobs import medallion, reconciliation
 from riskloom.plans.silver import AUDIT_COLUMNS
 from riskloom.queries import gold_sql, silver, silver_sql
 from riskloom.sources import extracts
@@ -47,13 +47,13 @@ def test_a_stopped_rebuild_is_never_taken_for_a_complete_one(built_mart, extract
             raise InterruptedError
         overwrite(table, *args, **kwargs)
 
-    counts = medallion.row_counts(built_mart.gold).toArrow()
+    counts = reconciliation.row_counts(built_mart.gold).toArrow()
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
         patched.setattr(Table, "overwrite", stop_in_silver)
         medallion.build_layers(built_mart, extract_folder, force=True)
     actions = medallion.build_layers(built_mart, extract_folder)
     assert actions == {"bronze": "skipped", "silver": "built", "gold": "built"}
-    assert_same_rows(medallion.row_counts(built_mart.gold), counts)
+    assert_same_rows(reconciliation.row_counts(built_mart.gold), counts)
 
 
 def test_a_bad_delivery_changes_nothing(built_mart, extract_folder, tmp_path):

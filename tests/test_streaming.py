@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from riskloom.errors import InvalidDataError
+from riskloom.jobs.medallion import build_bronze
 from riskloom.plans.loans import within_window
 from riskloom.queries import gold_sql, monitoring_sql, scoring_sql, silver_sql
 from riskloom.sources.extracts import write_csv
@@ -55,13 +56,18 @@ def text_rows(source, *rows):
     return pa.Table.from_pylist(list(rows), pa.schema(dict.fromkeys(SOURCE_COLUMNS[source], pa.string())))
 
 
-def test_bronze_takes_each_file_once(spark, mart, portfolio, inbox, progress):
+def test_bronze_takes_each_file_once_and_a_batch_build_leaves_it_alone(
+    spark, mart, portfolio, inbox, progress, extract_folder
+):
     rows, table = portfolio.raw("lms"), mart.bronze["lms"]
     for part in [*rows.randomSplit([0.5, 0.5], seed=1), rows.limit(0)]:
         write_csv(part, str(inbox), "append")
         ledger.append_to_bronze(source_stream(spark, "lms", str(inbox)), table, progress).awaitTermination()
     assert_same_rows(table.read(), rows.replace("", None))
 
+    streamed = files_under(table.path)
+    assert build_bronze(mart, extract_folder) == "built" and files_under(table.path) == streamed
+
 
 def test_a_stream_never_hides_a_bronze_table_that_was_built_in_a_batch(built_mart, arriving, progress):
     with pytest.raises(InvalidDataError, match="built in a batch"):
