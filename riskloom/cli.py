@@ -155,7 +155,8 @@ def _show(result: object) -> None:
     if isinstance(result, DataFrame):
         result.show(100, truncate=False)
     elif isinstance(result, dict) and all(isinstance(report, DataFrame) for report in result.values()):
-        for report in result.values():
+        for name, report in result.items():
+            print(name)
             _show(report)
     elif result is not None:
         print(json.dumps(result, indent=2, default=str))
