@@ -1,4 +1,4 @@
-"""Judging candidate models on hold-out loans, and ranking them under the recall floor."""
+"""Evaluating candidate models on hold-out loans, and ranking them under the recall floor."""
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom import policy
@@ -96,17 +96,21 @@ def labels(book: DataFrame) -> DataFrame:
     )
 
 
+def start_year() -> Column:
+    """The year in which a loan started, or else that of its application."""
+    return F.year(F.coalesce("loan_start_date", "snapshot_date"))
+
+
 def with_split(book: DataFrame, development_year: int = policy.DEVELOPMENT_YEAR) -> DataFrame:
     """Add ``data_split``. The book is read three times, so pass a stored or materialized one.
 
     Loans of the development year are split within each label, unlabelled ones forming a class of their
     own. Later loans are out of time and earlier ones are left out.
     """
-    year = F.year(F.coalesce("loan_start_date", "snapshot_date"))
-    developed = year == development_year
+    developed = start_year() == development_year
     part = stratified_split(book.where(developed), "loan_id", "label", (0, 1, None), policy.SPLIT_PERCENTS)
     split = F.when(developed, part).otherwise(policy.OUT_OF_TIME)
-    return book.where(year >= development_year).withColumn("data_split", split)
+    return book.where(start_year() >= development_year).withColumn("data_split", split)
 
 
 def class_balance(loans: DataFrame) -> DataFrame:

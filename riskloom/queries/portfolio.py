@@ -3,9 +3,10 @@
 from collections.abc import Iterable, Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from riskloom import policy
 from riskloom.jobs.medallion import write_gold
 from riskloom.models.bank import ModelBank, read_champion, read_models
 from riskloom.models.saved import SavedModel
@@ -96,17 +97,36 @@ class Portfolio:
         """The loans that have a split."""
         return loans.with_split(self.book)
 
+    def _feature_sources(self, applications: DataFrame) -> list[DataFrame]:
+        """The feature sources, cleaned only as far as these applications need them."""
+        narrow, keys = key_filter(applications, silver.CUSTOMER_MONTH), list(map(silver.cleaned, silver.CUSTOMER_MONTH))
+        tables = {name: silver.silver_table(narrow(self.raw(name), keys), name) for name in schemas.FEATURE_SOURCES}
+        return features.customer_features(tables)
+
+    def features_of(self, split_loans: DataFrame) -> DataFrame:
+        """The feature store's rows for a materialized selection of the split loans."""
+        return features.feature_store(split_loans, self._feature_sources(split_loans))
+
+    def features_where(self, condition: Column) -> DataFrame:
+        """The feature store's rows for the applications that meet a condition."""
+        wanted = self.book.where(condition)
+        split, sources = run_concurrently(self.spark, [lambda: self.split_loans, lambda: self._feature_sources(wanted)])
+        return features.feature_store(split.where(condition), sources)
+
     @cached_property
     def features(self) -> DataFrame:
         """The feature store."""
-        book = self.book
+        return self.features_where(loans.start_year() >= policy.DEVELOPMENT_YEAR)
 
-        def sources() -> list[DataFrame]:
-            narrow, keys = key_filter(book, silver.CUSTOMER_MONTH), list(map(silver.cleaned, silver.CUSTOMER_MONTH))
-            tables = {name: silver.silver_table(narrow(self.raw(name), keys), name) for name in schemas.FEATURE_SOURCES}
-            return features.customer_features(tables)
+    @cached_property
+    def development_features(self) -> DataFrame:
+        """The feature store's train, validation and test loans."""
+        return self.features_where(loans.start_year() == policy.DEVELOPMENT_YEAR)
 
-        return features.feature_store(*run_concurrently(self.spark, [lambda: self.split_loans, sources]))
+    @cached_property
+    def train_features(self) -> DataFrame:
+        """The feature store's train loans."""
+        return self.development_features.where("data_split = 'train'")
 
     def features_and_models(self, condition: str) -> tuple[DataFrame, list[SavedModel]]:
         """The feature store, and the saved versions that meet a SQL condition."""

@@ -13,11 +13,9 @@ from riskloom.queries.portfolio import Portfolio
 from riskloom.sources.datamart import Datamart
 from riskloom.sources.scratch import materialize
 
-TRAIN = "data_split = 'train'"
-
 
 def _numeric_stats(spark: SparkSession, data_dir: str, exact: bool) -> DataFrame:
-    train = materialize(Portfolio(spark, data_dir).features.where(TRAIN))
+    train = materialize(Portfolio(spark, data_dir).train_features)
     return Preprocessor(numeric_stats=fit_numeric_stats(train, exact)).stats_table(spark)
 
 
@@ -40,21 +38,18 @@ def standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return scaler.transform(features).select("loan_id", "snapshot_date", "data_split", *scaler.scaled_names)
 
 
-def _categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    features = Portfolio(spark, data_dir).features
-    return features.select("loan_id", "data_split", *text_features(features))
-
-
 def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return each text feature's train vocabulary with its column names."""
     table = Datamart.scratch(spark).category_mappings
-    table.overwrite(Preprocessor(vocabulary=fit_vocabulary(_categories(spark, data_dir))).vocabulary_table(spark))
+    encoder = Preprocessor(vocabulary=fit_vocabulary(Portfolio(spark, data_dir).train_features))
+    table.overwrite(encoder.vocabulary_table(spark))
     return table.read()
 
 
 def one_hot_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells that hold 1 in the wide table of indicator columns, four per loan."""
-    categories = materialize(_categories(spark, data_dir))
+    features = Portfolio(spark, data_dir).features
+    categories = materialize(features.select("loan_id", "data_split", *text_features(features)))
     encoder = Preprocessor(vocabulary=fit_vocabulary(categories))
     return encoder.transform(categories).select("loan_id", F.inline(encoder.hot_cells()))
 
@@ -84,13 +79,14 @@ def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _labelled_train(loans: DataFrame, portfolio: Portfolio, *columns: str) -> DataFrame:
-    return materialize(loans.where(TRAIN).join(portfolio.labels, "loan_id", "left_semi").select(*columns))
+    train = loans.where(F.col("data_split") == "train")
+    return materialize(train.join(portfolio.labels, "loan_id", "left_semi").select(*columns))
 
 
 def feature_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the drift bins, shares and moments of every model feature on labelled train loans."""
     portfolio, table = Portfolio(spark, data_dir), Datamart.scratch(spark).feature_baselines
-    loans, names = exact_input_values(portfolio.features.where(TRAIN))
+    loans, names = exact_input_values(portfolio.train_features)
     table.overwrite(drift.baseline_bins(drift.fit_baselines(_labelled_train(loans, portfolio, "input_values"), names)))
     return table.read()
 
@@ -98,8 +94,8 @@ def feature_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_baselines_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched decile cuts of the unscaled numeric features on labelled train loans."""
     portfolio = Portfolio(spark, data_dir)
-    names = numeric_features(portfolio.features)
-    return drift.approximate_deciles(_labelled_train(portfolio.features, portfolio, *names), names)
+    names = numeric_features(portfolio.train_features)
+    return drift.approximate_deciles(_labelled_train(portfolio.train_features, portfolio, *names), names)
 
 
 def feature_csi_against_train(spark: SparkSession, data_dir: str) -> DataFrame:

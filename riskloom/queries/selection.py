@@ -1,4 +1,4 @@
-"""Judging the last challenger search from its stored hold-out scores."""
+"""Evaluating the last challenger search from its stored hold-out scores."""
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -63,11 +63,12 @@ def champion_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _challenger_and_incumbents(portfolio: Portfolio) -> tuple[Row, DataFrame]:
-    features, linear_models = portfolio.features_and_models("intercept IS NOT NULL")
+    split_loans = portfolio.split_loans
     challenger = evaluation.challenger(portfolio.evaluation)
     own_scores = (F.col("model_name") == challenger.model_name) & (F.col("dataset") == "validation")
-    loans = features.join(portfolio.holdout_scores.where(own_scores).select("loan_id", "label"), "loan_id")
-    return challenger, promotion.rescore(linear_models, loans)
+    loans = materialize(split_loans.join(portfolio.holdout_scores.where(own_scores), "loan_id", "left_semi"))
+    labelled = portfolio.features_of(loans).join(loans.select("loan_id", "label"), "loan_id")
+    return challenger, promotion.rescore(portfolio.models("intercept IS NOT NULL"), labelled)
 
 
 def incumbent_rescoring(spark: SparkSession, data_dir: str) -> DataFrame:
