@@ -1,3 +1,5 @@
+"""Runs the command line, as ``python -m riskloom`` or through ``spark-submit``."""
+
 import sys
 
 from riskloom.cli import main

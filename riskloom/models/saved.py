@@ -1,5 +1,6 @@
 """A model version with all it needs to score a feature store and to be monitored."""
 
+import logging
 from dataclasses import dataclass, field
 
 from pyspark.ml import Transformer
@@ -13,6 +14,8 @@ from riskloom.functions.classification import decision
 from riskloom.models.inputs import ModelInput, with_input_values
 from riskloom.plans.features import numeric_features, text_features
 
+log = logging.getLogger(__name__)
+
 
 def with_probability(rows: DataFrame, classifier: Transformer, values: Column, output: str) -> DataFrame:
     """Add an MLlib classifier's probability of default, given the array of its input values."""
@@ -63,6 +66,8 @@ class SavedModel:
         if self.classifier_path is not None:
             raise MissingInputError(f"Load version {self.model_version} from its bank before scoring with it.")
         weights = [model_input.coefficient or 0.0 for model_input in self.inputs]
+        if not any(weights):
+            log.warning("Version %s has no classifier or coefficients; all loans score alike.", self.model_version)
         margin = linear_combination("input_values", weights, self.intercept or 0.0)
         return rows.withColumn(output, 1 / (1 + F.exp(-margin))).drop("input_values")
 

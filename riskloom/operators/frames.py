@@ -1,4 +1,4 @@
-"""Reshaping frames, and the only ways in which rows are collected or broadcast: behind a size check."""
+"""Reshaping frames, and collecting or broadcasting them behind a size check."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
