@@ -1,6 +1,6 @@
 """Acting on the monitoring evidence: a controlled refresh of the challengers, when it is called for."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,6 +11,7 @@ from riskloom.functions.stability import OBSERVED
 from riskloom.jobs.reports import source_coverage
 from riskloom.jobs.training import train_champion
 from riskloom.models.bank import ModelBank
+from riskloom.models.candidates import CANDIDATES, Candidate
 from riskloom.plans import governance
 from riskloom.sources.datamart import Datamart
 from riskloom.sources.scratch import materialize
@@ -50,7 +51,12 @@ def act_on_evidence(
     )
 
 
-def refresh_on_drift(mart: Datamart, bank: ModelBank, sustained_months: int = policy.SUSTAINED_MONTHS) -> DataFrame:
+def refresh_on_drift(
+    mart: Datamart,
+    bank: ModelBank,
+    sustained_months: int = policy.SUSTAINED_MONTHS,
+    candidates: Sequence[Candidate] = CANDIDATES,
+) -> DataFrame:
     """:func:`act_on_evidence` for the stored monitoring table and the coverage of the stored Silver sources."""
-    retrain = partial(train_champion, mart, bank)
+    retrain = partial(train_champion, mart, bank, candidates)
     return act_on_evidence(bank, mart.monitoring.read(), source_coverage(mart), retrain, sustained_months)

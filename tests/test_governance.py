@@ -4,14 +4,31 @@ from datetime import date
 
 import pytest
 
-from riskloom.jobs.governance import act_on_evidence
+from riskloom.jobs.governance import act_on_evidence, refresh_on_drift
+from riskloom.models import candidates
 from riskloom.operators.frames import local_frame
 from riskloom.plans.monitoring import MONITORING_SCHEMA
+from riskloom.queries import gold_sql, monitoring, monitoring_sql
+from tests.support import assert_matches_sql, run_sql
 
 CALM, DRIFTING, DEGRADED = ("stable", "stable"), ("watch", "stable"), ("stable", "watch")
 BOTH, PENDING = ("significant_drift", "watch"), ("watch", "labels_pending")
 
 
+def monitored(statuses):
+    """Monitoring rows from January 2024 on, each given by its data and performance status."""
+    return [
+        {
+            "model_version": "v1",
+            "snapshot_date": date(2024, month, 1),
+            "observation_status": performance if performance == "labels_pending" else "observed",
+            "data_drift_status": data,
+            "performance_drift_status": performance,
+        }
+        for month, (data, performance) in enumerate(statuses, start=1)
+    ]
+
+
 @pytest.fixture
 def review(spark, bank):
     """Review months given by their two statuses; returns the decisions and the retrainings so far."""
@@ -23,16 +40,7 @@ def review(spark, bank):
         return bank.registry()
 
     def run(statuses, matched=None):
-        months = [
-            {
-                "model_version": "v1",
-                "snapshot_date": date(2024, month, 1),
-                "observation_status": performance if performance == "labels_pending" else "observed",
-                "data_drift_status": data,
-                "performance_drift_status": performance,
-            }
-            for month, (data, performance) in enumerate(statuses, start=1)
-        ]
+        months = monitored(statuses)
         coverage = [
             month | {"table_name": "clickstream", "application_count": 100, "matched_count": n, "coverage": n / 100}
             for month, n in zip(months, matched or [90] * len(months))
@@ -69,3 +77,26 @@ def test_a_source_that_lost_coverage_holds_the_refresh_back(review):
 def test_old_evidence_and_no_evidence_do_not_retrain(review):
     assert review([]) == ([], [])
     assert not review([BOTH, BOTH, BOTH, CALM])[1]
+
+
+def test_a_refresh_on_stored_tables_saves_one_challenger(spark, built_mart, adopted_bank):
+    built_mart.monitoring.overwrite(local_frame(spark, monitored([BOTH] * 3), MONITORING_SCHEMA))
+    saved = adopted_bank.versions.read().count()
+    for _ in range(2):
+        decisions = refresh_on_drift(built_mart, adopted_bank, candidates=candidates.of_family(candidates.LOGISTIC)[:1])
+        (acted,), registry = decisions.where("refreshed").collect(), adopted_bank.registry()
+        assert acted.promoted == registry["latest_challenger_promoted"]
+        assert acted.champion_model == adopted_bank.champion().model_name
+        assert adopted_bank.versions.read().count() == saved + 1
+
+
+def test_the_logged_drift_is_put_down_to_the_clickstream_outage(spark, data_dir):
+    decisions = monitoring.drift_triggered_refresh(spark, data_dir)
+    streaks = run_sql(monitoring_sql.DRIFT_STREAKS, data_dir).column_names
+    assert_matches_sql(decisions.select(*streaks), monitoring_sql.DRIFT_STREAKS, data_dir)
+    incidents = f"SELECT DISTINCT snapshot_date FROM ({gold_sql.FEATURE_SOURCE_INCIDENTS}) WHERE incident"
+    in_2024 = "year(snapshot_date) = 2024 AND day(snapshot_date) = 1"
+    held_back = decisions.where(f"decision = 'resolve_source_incident' AND {in_2024}").select("snapshot_date")
+    assert_matches_sql(held_back.distinct(), f"{incidents} AND {in_2024}", data_dir)
+    (current,) = decisions.where("is_current").collect()
+    assert (current.snapshot_date, current.lost_sources, current.refreshed) == (date(2024, 12, 1), "clickstream", False)

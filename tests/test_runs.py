@@ -137,19 +137,27 @@ def test_the_command_line_runs_a_month_from_start_to_dashboard(built_mart, bank,
 
     assert run("score") == 1
     for command in (
+        f"bronze --extracts {extract_folder}",
+        "silver",
+        "gold",
         f"layers --extracts {extract_folder}",
         f"adopt --versions {data_dir}/model_bank.parquet --inputs {data_dir}/model_inputs.parquet",
         "ensure-champion",
+        "backfill --first-month 2024-08-01 --last-month 2024-09-01",
+        f"monthly --extracts {extract_folder} --snapshot-date 2024-10-01",
         "score --snapshot-date 2024-11-01",
         "monitor --snapshot-date 2024-11-01",
         "refresh-labels --known-through 2030-01-01",
         "review",
-        "report banner",
+        f"report banner --output {built_mart.root}/banner",
+        f"stream labels --inbox {extract_folder}/lms_loan_daily.csv --progress {built_mart.root}/progress",
         "dashboard",
     ):
         assert run(command) == 0
     printed = capsys.readouterr().out
     assert '"gold": "skipped"' in printed and '"reused"' in printed and "resolve_source_incident" in printed
+    assert built_mart.spark.read.parquet(f"{built_mart.root}/banner").count() == 4
+    assert not built_mart.label_maturity.read().isEmpty()
     periods = json.loads(Path(built_mart.dashboard_path).read_text())["period_summary"]
     assert periods["selected_month_label"] == "Nov 2024" and periods["development_period"].startswith("Train Jan 2023-")
 
