@@ -30,21 +30,28 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return path
 
 
-def read_json(spark: SparkSession, path: str) -> dict | None:
-    """The document at ``path``, or None if there is none."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        return None
     stream = file_system.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def read_json(spark: SparkSession, path: str) -> dict | None:
+    """The document at ``path``, or None if there is none."""
+    return json.loads(read_bytes(spark, path)) if exists(spark, path) else None
+
+
 def write_json(spark: SparkSession, path: str, document: dict) -> None:
-    """Write a document through a draft and a rename, so that a reader never sees half of it."""
-    content = json.dumps(document, indent=2, allow_nan=False).encode()
+    """Write a document so that a reader never sees half of it."""
+    write_bytes(spark, path, json.dumps(document, indent=2, allow_nan=False).encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file through a draft and a rename."""
     file_system, location = _locate(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft)
