@@ -52,7 +52,7 @@ def dropped_lines(docs: DataFrame, min_length: int, min_documents: int) -> DataF
     occurrences = materialize(_occurrences(docs, min_length))
     run = F.pmod(F.xxhash64("doc_id"), F.coalesce("runs", F.lit(1)))
     order = [F.desc("doc_id"), F.asc("position")]
-    stream = Window.partitionBy(*LINE_HASH, "run").orderBy(*order)
+    stream = Window.partitionBy(*LINE_HASH, "run").orderBy(order[0])
     whole_run = stream.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         occurrences.join(F.broadcast(_crowded_lines(occurrences)), LINE_HASH, "left")
