@@ -9,8 +9,6 @@ from itertools import product
 import numpy as np
 
 TOLERANCE = 1e-9
-# Units fly in blocks of this many, all blocks side by side; what stays undecided forms the next blocks.
-BLOCK = 64
 
 
 def is_undecided(probabilities: np.ndarray) -> np.ndarray:
@@ -18,46 +16,35 @@ def is_undecided(probabilities: np.ndarray) -> np.ndarray:
     return (probabilities > 0) & (probabilities < 1)
 
 
-def _directions(sizes: np.ndarray, free: np.ndarray) -> np.ndarray:
-    """For each block, the unit vector of its largest movable unit projected onto the null space; zero if none moves.
-
-    Settling large units first leaves small ones for the landing, where rounding costs little.
-    """
-    count = np.maximum(free.sum(axis=1, keepdims=True), 1)
-    centred = (sizes - (sizes * free).sum(axis=1, keepdims=True) / count) * free
-    length = np.linalg.norm(centred, axis=1, keepdims=True)
-    # An orthonormal basis of the constraints over the free units.
-    basis = np.stack([free / np.sqrt(count), centred / np.where(length > TOLERANCE, length, np.inf)])
-    movable = free & ((basis**2).sum(axis=0) < 1 - 1e-6)
-    leader = movable & (np.arange(sizes.shape[1]) == np.where(movable, sizes, -1).argmax(axis=1, keepdims=True))
-    return leader - (basis * (basis * leader).sum(axis=2, keepdims=True)).sum(axis=0)
-
-
-def _room(probabilities: np.ndarray, directions: np.ndarray) -> np.ndarray:
-    """How far each block can go in its direction before a unit reaches a face of the cube."""
-    distances, speeds = np.where(directions > 0, 1 - probabilities, probabilities), np.abs(directions)
-    return np.divide(distances, speeds, out=np.full_like(speeds, np.inf), where=speeds > 0).min(axis=1, keepdims=True)
-
-
-def _fly_blocks(probabilities: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> None:
-    while (moving := (directions := _directions(sizes, is_undecided(probabilities))).any(axis=1)).any():
-        current, directions = probabilities[moving], directions[moving]
-        ahead, back = _room(current, directions), _room(current, -directions)
-        current += directions * np.where(random.random(ahead.shape) * (ahead + back) < back, ahead, -back)
-        probabilities[moving] = np.where(np.abs(current - current.round()) < TOLERANCE, current.round(), current)
+def _direction(sizes: np.ndarray) -> np.ndarray | None:
+    """The unit vector of the first unit that can move, projected onto the null space; None if no unit can."""
+    centred = sizes - sizes.mean()
+    spread = centred @ centred or 1.0
+    for leader in range(min(len(sizes), 3)):
+        direction = -1 / len(sizes) - centred * (centred[leader] / spread)
+        direction[leader] += 1
+        if direction[leader] > 1e-7:
+            return direction
+    return None
 
 
 def fly(probabilities: np.ndarray, sizes: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """The probabilities after the flight phase: at most two are undecided."""
-    probabilities = probabilities.astype(float)
-    while True:
-        units = np.flatnonzero(is_undecided(probabilities))
-        padding = 0, -len(units) % BLOCK
-        blocks = [np.pad(values[units], padding).reshape(-1, BLOCK) for values in (probabilities, sizes)]
-        _fly_blocks(*blocks, random)
-        probabilities[units] = blocks[0].ravel()[: len(units)]
-        if len(units) <= BLOCK:
-            return probabilities
+    """The probabilities after the flight phase: at most two are undecided. The work is quadratic in the units.
+
+    Large units are settled first, against all the others at once. That leaves small ones for the landing, where
+    rounding costs little.
+    """
+    probabilities, units = probabilities.astype(float), np.argsort(-sizes, kind="stable")
+    while len(units := units[is_undecided(probabilities[units])]):
+        current, direction = probabilities[units], _direction(sizes[units])
+        if direction is None:
+            break
+        # How far the walk can go either way before a unit reaches a face of the cube.
+        to_one, to_zero = direction / (1 - current), direction / current
+        ahead, back = 1 / max(to_one.max(), -to_zero.min()), 1 / max(to_zero.max(), -to_one.min())
+        current += direction * (ahead if random.random() * (ahead + back) < back else -back)
+        probabilities[units] = np.where(np.abs(current - current.round()) < TOLERANCE, current.round(), current)
+    return probabilities
 
 
 def land(probabilities: np.ndarray, sizes: np.ndarray) -> np.ndarray:

@@ -62,7 +62,7 @@ def _balanced_draw(units: DataFrame, most_units: int, group_rows: int, seed: int
 
 
 def plan_mix(
-    docs: DataFrame, weights: Weights, share: float = 1.0, max_repeats: int = 3, seed: int = 0, group_rows: int = 2048
+    docs: DataFrame, weights: Weights, share: float = 1.0, max_repeats: int = 3, seed: int = 0, group_rows: int = 1024
 ) -> DataFrame:
     """How many ``copies`` of each row the mix takes, with ``size``, ``source_size``, ``target``, ``taken`` and ``key``.
 
