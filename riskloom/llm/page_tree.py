@@ -37,6 +37,7 @@ CHROME_NAMES = re.compile(
     r"|modal|overlay|newsletter|subscri|signup|login|search|pagination|pager|byline|complementary|contentinfo|dialog)"
 )
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+TAG_START = re.compile(r"<[A-Za-z/!?]")
 
 
 @dataclass(slots=True)
@@ -96,6 +97,10 @@ class _TreeBuilder(HTMLParser):
             while self._close_block() != tag:
                 pass
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip ``<![...]>`` as browsers do, where the base class would fail on a keyword that it does not know."""
+        return self.parse_bogus_comment(i, report)
+
     def handle_data(self, data: str) -> None:
         if not self.unread_count:
             self.run.append(data)
@@ -143,7 +148,7 @@ def parse_page(html: str) -> list[Node]:
 
     Character references are decoded, white space in a run becomes one space, and a line break ends a run.
     """
-    builder = _TreeBuilder()
-    builder.feed(html)
+    builder, unfinished_tag = _TreeBuilder(), TAG_START.search(html, html.rfind(">") + 1)
+    builder.feed(html[: unfinished_tag.start()] if unfinished_tag else html)
     builder.close()
     return builder.nodes
