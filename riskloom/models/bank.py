@@ -1,5 +1,6 @@
 """The model bank: every saved version, the pointer to the champion and the registry of the last decision."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, replace
 from datetime import UTC, datetime, timedelta
@@ -16,6 +17,8 @@ from riskloom.sources import files, schemas
 from riskloom.sources.scratch import scratch_folder
 from riskloom.sources.tables import Table
 
+log = logging.getLogger(__name__)
+
 VERSIONS_SCHEMA = f"""
     {schemas.MODEL_VERSIONS}, base_model_name string, feature_set_name string, hyperparameters string,
     random_seed int, baseline_precision double, baseline_roc_auc double, classifier_path string
@@ -48,16 +51,6 @@ def read_champion(versions: DataFrame, inputs: DataFrame) -> SavedModel:
     return models[0]
 
 
-def deployment(model: Mapping) -> dict:
-    """The registry's entries for the model in use."""
-    return {
-        "champion_model": model["model_name"],
-        "champion_model_family": model["model_family"],
-        "model_version": model["model_version"],
-        "decision_threshold": model["decision_threshold"],
-    }
-
-
 class ModelBank:
     """A folder of model versions. A version is written whole before anything points to it."""
 
@@ -79,17 +72,21 @@ class ModelBank:
         models = read_models(versions, inputs)
         self._record(models)
         promoted = [model for model in models if model.promoted]
-        if promoted and not self.has_champion():
+        if promoted and self.working_champion() is None:
             self.point_to(promoted[-1].model_version)
-            self.write_registry(deployment(vars(promoted[-1])))
+            self.write_registry(self.deployment(vars(promoted[-1])))
 
     def next_version(self) -> str:
         """The present UTC time as a version, moved on if need be to sort after every saved one."""
         version = datetime.now(UTC).strftime(VERSION_FORMAT)
         latest = self.versions.read().agg(F.max("model_version")).first()[0] if self.versions.exists() else None
-        if latest is not None and latest >= version:
+        if latest is None or latest < version:
+            return version
+        try:
             return (datetime.strptime(latest, VERSION_FORMAT) + timedelta(seconds=1)).strftime(VERSION_FORMAT)
-        return version
+        except ValueError:
+            # Adopted versions may have any name.
+            return f"{latest}-{version}"
 
     def save(self, model: SavedModel) -> None:
         """Add a version with its classifier, ordered inputs, settings and baselines."""
@@ -99,23 +96,56 @@ class ModelBank:
         self._record([model])
 
     def load(self, version: str) -> SavedModel:
-        """A saved version. Fails if there is none."""
+        """A saved version. Fails if there is none, or if its classifier is gone."""
         models = self.describe(F.col("model_version") == version)
         if not models:
             raise MissingInputError(f"The model bank {self.root} has no version {version}.")
         (model,) = models
         if model.classifier_path is None:
             return model
-        return replace(model, classifier=PipelineModel.load(f"{self.root}/{model.classifier_path}").stages[0])
+        if not files.exists(self.spark, f"{self._path(model)}/metadata"):
+            raise MissingInputError(f"The classifier of version {version} is missing from {self._path(model)}.")
+        return replace(model, classifier=PipelineModel.load(self._path(model)).stages[0])
+
+    def _path(self, model: SavedModel) -> str:
+        return f"{self.root}/{model.classifier_path or f'inputs/model_version={model.model_version}'}"
+
+    def path_of(self, version: str) -> str | None:
+        """Where a version's classifier or coefficients lie, or None if the bank does not hold the version."""
+        saved = self.describe(F.col("model_version") == version) if self.versions.exists() else []
+        return self._path(saved[0]) if saved else None
+
+    def deployment(self, model: Mapping) -> dict:
+        """The registry's entries for the model in use. One that is known only by its scores has no path."""
+        path = self.path_of(model["model_version"])
+        return {
+            "champion_model": model["model_name"],
+            "champion_model_family": model["model_family"],
+            "model_version": model["model_version"],
+            "decision_threshold": model["decision_threshold"],
+            "champion_model_path": path,
+            "champion_is_scores_only": path is None,
+        }
 
     def describe(self, condition: Column) -> list[SavedModel]:
         """The versions that meet a condition, with their inputs and baselines but without their classifiers."""
         return read_models(self.versions.read().where(condition), self.inputs.read())
 
-    def has_champion(self) -> bool:
-        """Whether some version has been made champion."""
+    def has_pointer(self) -> bool:
+        """Whether some version has been named champion."""
         return files.exists(self.spark, self.pointer_path)
 
+    def working_champion(self) -> SavedModel | None:
+        """The champion if there is one that can be loaded and can score, else None."""
+        if not self.has_pointer():
+            return None
+        try:
+            champion = self.champion()
+        except MissingInputError as error:
+            log.warning("The champion cannot be loaded. %s", error)
+            return None
+        return champion if champion.can_score else None
+
     def champion_version(self) -> str:
         """The version that the pointer names. Fails if there is no pointer."""
         pointer = files.read_json(self.spark, self.pointer_path)

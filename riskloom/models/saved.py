@@ -52,6 +52,12 @@ class SavedModel:
     baseline_precision: float | None = None
     baseline_roc_auc: float | None = None
 
+    @property
+    def can_score(self) -> bool:
+        """Whether the version has a classifier or is a scorecard, rather than being only a description."""
+        is_scorecard = self.intercept is not None or any(own.coefficient is not None for own in self.inputs)
+        return is_scorecard or self.classifier is not None
+
     def is_comparable(self, features: DataFrame) -> bool:
         """Whether the version was saved under governance and the store still has all its features."""
         available = {*numeric_features(features), *text_features(features)}

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from riskloom.jobs.training import publish_decision
 from riskloom.models import promotion
-from riskloom.models.bank import latest_promoted
+from riskloom.models.bank import ModelBank, latest_promoted
 from riskloom.plans import evaluation, reports
 from riskloom.queries.portfolio import Portfolio
 from riskloom.sources.datamart import Datamart
@@ -77,16 +77,20 @@ def incumbent_rescoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return incumbents.select("model_version", "usable", *promotion.RESCORED)
 
 
-def champion_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The challenger against each saved linear model. The outcome against the champion goes into a registry."""
+def champion_promotion(spark: SparkSession, data_dir: str, bank: ModelBank | None = None) -> DataFrame:
+    """The challenger against each saved linear model. The outcome against the champion goes into a bank's registry.
+
+    The tables hold only the challenger's scores, so if it wins, the registry marks it as scores-only, and the next
+    champion step trains instead of reusing it. By default the bank is a scratch copy of the saved versions.
+    """
     portfolio = Portfolio(spark, data_dir)
     challenger, incumbents = _challenger_and_incumbents(portfolio)
     duels = materialize(promotion.decide(challenger, incumbents))
 
-    bank, candidate_count = portfolio.working_bank(), portfolio.candidates.count()
-    is_current = F.col("model_version").eqNullSafe(bank.champion_version() if bank.has_champion() else None)
+    bank, candidate_count = bank or portfolio.working_bank(), portfolio.candidates.count()
+    is_current = F.col("model_version").eqNullSafe(bank.champion_version() if bank.has_pointer() else None)
     duel = duels.where(is_current).first()
-    if duel is not None or not bank.has_champion():
+    if duel is not None or not bank.has_pointer():
         versioned = challenger.asDict() | {"model_version": bank.next_version()}
         publish_decision(bank, versioned, duel, candidate_count=candidate_count)
 

@@ -1,5 +1,7 @@
 """Fitted models are judged on loans they never saw, and promoted only by the governance rule."""
 
+from pathlib import Path
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -13,7 +15,7 @@ from riskloom.models.candidates import Candidate
 from riskloom.models.training import Trainer, TrainingData, feature_sets
 from riskloom.operators.frames import local_frame
 from riskloom.plans import evaluation
-from riskloom.queries import gold_sql, preprocessing_sql, training
+from riskloom.queries import gold_sql, preprocessing_sql, selection, selection_sql, training
 from tests.support import assert_same_rows, files_under, roc_auc, run_sql
 
 SMALL_FOREST = Candidate(candidates.FOREST, "small", {"numTrees": 8, "maxDepth": 4})
@@ -57,15 +59,23 @@ def fitted_to_few_loans(spark, large_dir):
     return trainer, {model.candidate.model_family: model for model in trainer.fit(deepest)}
 
 
-@pytest.mark.slow
-def test_boosted_trees_keep_their_leaf_limit(fitted_to_few_loans):
-    _, models = fitted_to_few_loans
-    for model in models.values():
-        leaves = max((tree.numNodes + 1) // 2 for tree in model.classifier.trees)
-        assert leaves <= model.candidate.hyperparameters["maxLeaves"]
+def test_tree_estimators_have_the_approved_settings_and_no_others(spark):
+    def settings(family):
+        estimators = [candidate.estimator(1000) for candidate in candidates.of_family(family)]
+        return [{param.name: own.getOrDefault(param) for param in own.params if own.isSet(param)} for own in estimators]
+
+    def grid(names, *rows, **shared):
+        return [dict(zip(names.split(), row), seed=42, weightCol="weight", **shared) for row in rows]
 
+    rounds, sampling = "maxIter maxDepth stepSize", {"subsamplingRate": 0.85, "featureSubsetStrategy": "0.85"}
+    forests = grid("numTrees maxDepth minInstancesPerNode", (40, 8, 10), (60, 10, 5), (80, 12, 5))
+    assert settings(candidates.FOREST) == forests
+    assert settings(candidates.BOOSTING) == grid(rounds, (30, 4, 0.08), (45, 5, 0.08), (60, 5, 0.05))
+    subsampled = grid(rounds, (40, 3, 0.05), (55, 4, 0.05), (70, 4, 0.03), **sampling)
+    assert settings(candidates.SUBSAMPLED_BOOSTING) == subsampled
 
-JUST_SHORT = pytest.mark.xfail(reason="ROC-AUC is 0.698 on this sample; MLlib does not shrink its first tree.")
+
+JUST_SHORT = pytest.mark.xfail(reason="ROC-AUC is 0.69 on this sample; MLlib does not shrink its first tree.")
 
 
 @pytest.mark.slow
@@ -157,6 +167,41 @@ def test_a_first_champion_is_saved_whole_and_an_equal_challenger_does_not_replac
     assert not bank.load(second["latest_challenger_version"]).promoted
 
 
+def test_a_champion_that_cannot_be_loaded_or_cannot_score_is_never_reused(built_mart, adopted_bank):
+    only_described = adopted_bank.describe(F.isnull("intercept"))[0].model_version
+    for version in (only_described, "never saved"):
+        adopted_bank.point_to(version)
+        assert adopted_bank.working_champion() is None
+    assert ensure_champion(built_mart, adopted_bank, candidates=[SMALL_FOREST]) == "trained"
+    assert adopted_bank.working_champion().classifier is not None
+
+    classifier = Path(adopted_bank.registry()["champion_model_path"])
+    classifier.rename(classifier.with_name("elsewhere"))
+    assert adopted_bank.working_champion() is None
+
+
+def test_a_new_version_sorts_after_an_adopted_one_of_any_name(bank, portfolio):
+    bank.adopt(portfolio.versions.withColumn("model_version", F.concat(F.lit("v"), "model_version")), portfolio.inputs)
+    assert bank.next_version() > bank.versions.read().agg(F.max("model_version")).first()[0]
+
+
+@pytest.mark.parametrize("outcome", ["promoted", "retained", "first"])
+def test_a_promotion_from_stored_scores_is_recorded_and_moves_the_pointer(spark, data_dir, bank, portfolio, outcome):
+    duels = run_sql(selection_sql.CHAMPION_PROMOTION, data_dir).to_pylist()
+    duel = next(duel for duel in duels if duel["promoted"] == (outcome != "retained"))
+    if outcome != "first":
+        bank.adopt(portfolio.versions, portfolio.inputs)
+        bank.point_to(duel["incumbent_version"])
+    selection.champion_promotion(spark, data_dir, bank)
+
+    registry = bank.registry()
+    assert (registry["champion_model"], registry["model_version"]) == (duel["deployed_model"], bank.champion_version())
+    assert (registry["incumbent_current_validation"] is None) == (outcome == "first")
+    moved = bank.champion_version() != duel["incumbent_version"]
+    assert registry["latest_challenger_promoted"] == registry["champion_is_scores_only"] == moved == duel["promoted"]
+    assert (bank.working_champion() is None) == moved
+
+
 def test_an_incumbent_without_governance_metadata_is_replaced(built_mart, adopted_bank):
     (ungoverned,) = adopted_bank.describe(F.isnull("model_family"))
     adopted_bank.point_to(ungoverned.model_version)
