@@ -47,8 +47,8 @@ def histogram(values: DataFrame, baselines: DataFrame, on: Sequence[str], by: Se
     """Bin the column ``value`` by the baseline that matches ``on``, separately for each group of ``by``.
 
     Returns the baseline's columns with ``by``, ``value_count``, ``mean``, ``stddev`` (of the population) and
-    ``bin_counts``, an array that includes empty bins. Nulls are left out. Everything comes from one
-    aggregate, so a task sends one row per group however many values it holds.
+    ``bin_counts``, an array that includes empty bins. Nulls count only in ``row_count``. Everything comes from
+    one aggregate, so a task sends one row per group however many values it holds.
     """
     size, width = baselines.agg(F.count("*"), F.coalesce(F.max(F.size("cuts")), F.lit(0))).first()
     baselines = broadcast_if_small(baselines, size * (2 * width + len(baselines.columns)))
@@ -58,6 +58,7 @@ def histogram(values: DataFrame, baselines: DataFrame, on: Sequence[str], by: Se
         values.join(baselines, list(on))
         .groupBy(*on, *by)
         .agg(
+            F.count("*").alias("row_count"),
             F.count("value").alias("value_count"),
             F.avg("value").alias("mean"),
             F.stddev_pop("value").alias("stddev"),

@@ -1,6 +1,8 @@
 """Joining large tables by key: reading only the keys that are wanted, and staying balanced under hot keys."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,16 +13,34 @@ ROWS_PER_SALT = 50_000
 MAX_HOT_KEYS = 10_000
 
 
+def _extent(rows: DataFrame, keys: Sequence[str]) -> tuple[int, Callable[[Sequence[Column | str]], Column]]:
+    """The number of rows, and a test of whether key values lie between those rows' smallest and largest."""
+    count, *bounds = rows.agg(F.count("*"), *[F.array(F.min(key), F.max(key)) for key in keys]).first()
+
+    def covers(key_values: Sequence[Column | str]) -> Column:
+        values = [F.col(value) if isinstance(value, str) else value for value in key_values]
+        return reduce(and_, [value.between(*own) for value, own in zip(values, bounds)])
+
+    return count, covers
+
+
+def range_filter(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A condition that every key of ``rows`` meets, and by which a Parquet scan can skip files."""
+    return _extent(rows, keys)[1](keys)
+
+
 def key_filter(
     rows: DataFrame, keys: Sequence[str], max_rows: int = MAX_BROADCAST_CELLS
 ) -> Callable[[DataFrame, Sequence[Column | str]], DataFrame]:
     """A function that, given a table and its key values, drops rows that a join with ``rows`` could not use.
 
     It lets a large table shed most rows before they are parsed, aggregated or shuffled. The hashes of
-    the wanted keys are broadcast, so with more than ``max_rows`` rows the table is passed on whole.
+    the wanted keys are broadcast. With more than ``max_rows`` rows, only the range of each key is applied,
+    which for a date leaves out whole months.
     """
-    if rows.count() > max_rows:
-        return lambda table, key_values: table
+    count, covers = _extent(rows, keys)
+    if count > max_rows:
+        return lambda table, key_values: table.where(covers(key_values))
     wanted = F.broadcast(rows.select(F.xxhash64(*keys).alias("_wanted")))
     return lambda table, key_values: table.join(wanted, F.xxhash64(*key_values) == F.col("_wanted"), "left_semi")
 

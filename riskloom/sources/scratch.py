@@ -6,6 +6,7 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.errors import MissingInputError
+from riskloom.functions.sql_text import identifier
 from riskloom.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -33,3 +34,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint, for results that are read more than once."""
     checkpoint_root(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Compute ``rows`` once into a scratch table, for results whose readers each need only some columns or parts."""
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark, 'staged')}/rows"
+    rows.write.partitionBy(*partition_by).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).select(*map(identifier, rows.columns))

@@ -102,7 +102,8 @@ def test_look_up_spreads_a_hot_key_without_changing_the_join(frame, many_slices,
 def test_key_filter_broadcasts_only_below_its_limit(frame):
     wanted, table = frame([("a",), ("a",), ("b",)], "key string"), frame([(" a",), ("b ",), ("c",)], "raw string")
     assert {row.raw for row in key_filter(wanted, ["key"])(table, [F.trim("raw")]).collect()} == {" a", "b "}
-    assert key_filter(wanted, ["key"], max_rows=2)(table, [F.trim("raw")]) is table
+    in_range = key_filter(wanted, ["key"], max_rows=2)(table.union(frame([("ab",)], "raw string")), [F.trim("raw")])
+    assert {row.raw for row in in_range.collect()} == {" a", "ab", "b "} and "Join" not in final_plan(in_range)
 
 
 def test_collecting_and_broadcasting_are_bounded(spark, no_auto_broadcast):
