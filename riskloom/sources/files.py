@@ -21,6 +21,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def count_larger(spark: SparkSession, path: str, size: int) -> int:
+    """How many files at or below a path have more than ``size`` bytes. None is opened."""
+    file_system, location = _locate(spark, path)
+    if file_system.getContentSummary(location).getLength() <= size:
+        return 0
+    listing = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    return listing.where(listing["length"] > size).count()
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a folder with a fresh name under ``parent``. It is removed when the application ends."""
     path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
