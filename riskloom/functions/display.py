@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from riskloom.functions.stability import SIGNIFICANT, STABLE, WATCH
+
 
 def finite(value: Column) -> Column:
     """The value, or null if it is NaN or infinite."""
@@ -24,6 +26,16 @@ def period_label(start: Column, end: Column) -> Column:
     return F.array_join(F.array_distinct(F.array(month_label(start), month_label(end))), "-")
 
 
+def status_tone(status: Column) -> Column:
+    """How a drift status or a gate's ``pass`` or ``fail`` is highlighted; anything else is ``neutral``."""
+    return (
+        F.when(status.isin(STABLE, "pass"), STABLE)
+        .when(status == WATCH, WATCH)
+        .when(status.isin(SIGNIFICANT, "fail"), "alert")
+        .otherwise("neutral")
+    )
+
+
 def display_name(code: Column) -> Column:
     """A code as a title, as in ``Random Forest``."""
     words = F.trim(F.translate(code, "_", " "))

@@ -12,6 +12,7 @@ from riskloom.models.saved import SavedModel
 from riskloom.operators import binning
 from riskloom.operators.frames import local_frame, melt, slot_name
 from riskloom.operators.ordered import approximate_percentiles
+from riskloom.plans.features import numeric_features, text_features
 from riskloom.plans.monitoring import VERSION_MONTH
 from riskloom.sources.schemas import column_names
 from riskloom.sources.scratch import materialize
@@ -68,7 +69,7 @@ def approximate_deciles(train: DataFrame, columns: Sequence[str]) -> DataFrame:
 def monthly_drift(loans: DataFrame, baselines: DataFrame) -> DataFrame:
     """CSI and moments of all ``input_values`` in all months from one scan, beside each one's baseline."""
     values = melt(loans, ["snapshot_date"], F.col("input_values"))
-    baselines = baselines.drop("value_count", "bin_counts").withColumnRenamed("baseline_cuts", "cuts")
+    baselines = baselines.drop("row_count", "value_count", "bin_counts").withColumnRenamed("baseline_cuts", "cuts")
     csi = stability.stability_index(F.col("bin_counts"), F.col("value_count"), F.col("baseline_shares"))
     return (
         binning.histogram(values, baselines, ["slot"], ["snapshot_date"])
@@ -90,6 +91,47 @@ def model_input_drift(features: DataFrame, models: Sequence[SavedModel]) -> Data
     return drift.select(*column_names(DRIFT_SCHEMA))
 
 
+def root_causes(features: DataFrame, model: SavedModel) -> DataFrame:
+    """Whether each input's monthly drift comes from missing, imputed values or from a change in those delivered.
+
+    Against the train loans, ``missing_csi`` measures the share of missing values and ``present_csi`` the
+    distribution of the others; the larger names the ``cause``. Pass a stored feature store, which is read twice.
+    """
+    is_present = {name: F.isnotnull(name) for name in [*numeric_features(features), *text_features(features)]}
+    present = F.array(*[is_present.get(own.source_column, F.lit(False)) for own in model.inputs]).cast("array<boolean>")
+    delivered = F.zip_with("input_values", present, lambda value, kept: F.when(kept, value))
+    names = [own.feature_name for own in model.inputs]
+    loans = with_input_values(features, model.inputs)
+    # Every loan counts in its own month, and a train loan also in the month null.
+    groups = F.array_append(F.array("snapshot_date"), F.lit(None))
+    loans = loans.withColumn("month", F.explode(F.slice(groups, 1, 1 + (F.col("data_split") == "train").cast("int"))))
+
+    cuts = [{"slot": slot, "cuts": own.baseline_cuts} for slot, own in enumerate(model.inputs)]
+    cuts = local_frame(features.sparkSession, cuts, "slot int, cuts array<double>")
+    counted = binning.histogram(melt(loans, ["month"], delivered), cuts, ["slot"], ["month"])
+    counted = materialize(counted.withColumn("missing_share", F.expr("(row_count - value_count) / row_count")))
+    train = counted.where(F.isnull("month")).select(
+        "slot",
+        F.col("missing_share").alias("train_missing_share"),
+        F.expr("if(value_count > 0, transform(bin_counts, count -> count / value_count), NULL)").alias("train_shares"),
+    )
+
+    now, then = F.col("missing_share"), F.col("train_missing_share")
+    present_csi = stability.stability_index(F.col("bin_counts"), F.col("value_count"), F.col("train_shares"))
+    compared = counted.join(train, "slot").select(
+        *(F.col("month").alias("snapshot_date"), slot_name(names).alias("feature_name"), now, then),
+        (stability.stability_term(now, then) + stability.stability_term(1 - now, 1 - then)).alias("missing_csi"),
+        F.when(F.col("value_count") > 0, present_csi).alias("present_csi"),
+    )
+    cause = (
+        F.when(F.col("drift_status") == stability.STABLE, "none")
+        .when(F.round("present_csi", 9) >= F.round("missing_csi", 9), "changed_values")
+        .otherwise("missing_values")
+    )
+    statuses = model_input_drift(features, [model]).select("snapshot_date", "feature_name", "drift_status")
+    return statuses.join(compared, ["snapshot_date", "feature_name"]).withColumn("cause", cause)
+
+
 def with_drift_counts(monitoring: DataFrame, drift: DataFrame) -> DataFrame:
     """Add to each monitored month how many of its version's inputs drift significantly or are on watch."""
     statuses = {"significant_feature_count": stability.SIGNIFICANT, "watch_feature_count": stability.WATCH}

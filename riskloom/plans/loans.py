@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom import policy
@@ -69,7 +69,12 @@ def loan_book(ledger: DataFrame, start: date | None = None, end: date | None = p
 
     One aggregate picks both rows, so there is no self-join, and the ledger may still hold repeated keys.
     """
-    loans = first_milestones(milestone_rows(ledger)).select(
+    return book_of(first_milestones(milestone_rows(ledger)), start, end)
+
+
+def book_of(milestones: DataFrame, start: date | None, end: date | None) -> DataFrame:
+    """The :func:`loan_book` that follows from each loan's :func:`first_milestones`."""
+    loans = milestones.select(
         "loan_id",
         *[f"application.{name}" for name in APPLICATION_COLUMNS[1:]],
         "label",
@@ -134,6 +139,43 @@ def class_balance(loans: DataFrame) -> DataFrame:
     )
 
 
+def vintage_curves(ledger: DataFrame, end: date | None = policy.MODELLING_END) -> DataFrame:
+    """For each application date and month on book, how many loans are bad, ever were, first are, and have cured.
+
+    A loan is bad while it is far enough past due to count as a default. Months without a ledger row are not filled
+    in, and the ledger may still hold repeated keys. It is read once, with no join.
+    """
+    missed = credit.installments_missed(F.col("row.overdue_amt"), F.col("row.due_amt"))
+    mob, bad, history = F.col("mob"), F.col("bad"), Window.partitionBy("loan_id").orderBy("mob")
+    months = (
+        ledger.where(F.col("installment_num") >= 0)
+        .groupBy("loan_id", F.col("installment_num").alias("mob"))
+        .agg(F.min(nulls_last_struct(OUTCOME_ORDER)).alias("row"))
+        .withColumn("bad", credit.days_past_due(F.col("row.snapshot_date"), missed) >= policy.DEFAULT_DPD)
+        .select(
+            *("mob", "bad"),
+            F.first(F.when(mob == 0, F.col("row.snapshot_date"))).over(history).alias("snapshot_date"),
+            F.count_if(bad).over(history).alias("bad_months"),
+            F.lag(bad).over(history).alias("was_bad"),
+        )
+    )
+    counts = {
+        "observed_count": F.count("*"),
+        "bad_count": F.count_if(bad),
+        "ever_bad_count": F.count_if(F.col("bad_months") > 0),
+        "first_bad_count": F.count_if(bad & (F.col("bad_months") == 1)),
+        "cured_count": F.count_if(~bad & F.col("was_bad")),
+    }
+    cohort = F.first("observed_count").over(Window.partitionBy("application_date").orderBy("mob"))
+    return (
+        within_window(months, end=end)
+        .groupBy(F.col("snapshot_date").alias("application_date"), "mob")
+        .agg(*[count.alias(name) for name, count in counts.items()])
+        .select("application_date", "mob", cohort.alias("cohort_count"), *counts)
+        .withColumn("bad_rate", F.col("bad_count") / F.col("observed_count"))
+    )
+
+
 def default_rate_by_occupation(label_store: DataFrame, attributes: DataFrame) -> DataFrame:
     """Observed default rates by application month and occupation."""
     # Counting per customer first leaves a broker with many loans just one row in the join.

@@ -62,11 +62,11 @@ def _score_histograms(predictions: DataFrame, versions: DataFrame, keys: Sequenc
     return binning.histogram(scores, baselines, ["model_version"], [key for key in keys if key != "model_version"])
 
 
-def score_distribution(predictions: DataFrame, versions: DataFrame) -> DataFrame:
+def score_distribution(predictions: DataFrame, versions: DataFrame, keys: Sequence[str] = VERSION_MONTH) -> DataFrame:
     """Each month's scores in the version's saved bins, with every bin's part of the PSI."""
     actual, expected = F.col("share"), F.element_at("score_shares", F.col("bin_number"))
-    return binning.bin_rows(_score_histograms(predictions, versions, VERSION_MONTH)).select(
-        *VERSION_MONTH,
+    return binning.bin_rows(_score_histograms(predictions, versions, keys)).select(
+        *keys,
         "bin_number",
         F.col("bin_count").alias("record_count"),
         actual.alias("actual_share"),
@@ -90,8 +90,13 @@ def performance(predictions: DataFrame, labels: DataFrame, keys: Sequence[str] =
 
     Unlabelled loans count as predictions but never as non-defaults.
     """
+    return labelled_performance(predictions.join(labels.select("loan_id", "label"), "loan_id", "left"), keys)
+
+
+def labelled_performance(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`performance` of predictions that already have their ``label``, null if there is none yet."""
     label, flagged = F.col("label"), F.col("predicted_label") == 1
-    scores = predictions.join(labels.select("loan_id", "label"), "loan_id", "left").withColumns(
+    scores = predictions.withColumns(
         {
             # The scores of unlabelled loans are not ranked, so they all fold into one point of the curve.
             "score": F.when(label.isNotNull(), F.col("default_probability")),
@@ -173,18 +178,16 @@ def monitor(predictions: DataFrame, labels: DataFrame, versions: DataFrame, by_s
     )
 
 
-def with_streaks(monitoring: DataFrame) -> DataFrame:
-    """Add for how many monitored months in a row scores have drifted, performance has been degraded, and both."""
+def streak(condition: Column) -> Column:
+    """In how many of a version's monitored months in a row, up to the row's own, a condition has held."""
     months = Window.partitionBy("model_version").orderBy("snapshot_date")
+    so_far = F.collect_list(condition.eqNullSafe(True)).over(months)
+    return F.aggregate(so_far, F.lit(0), lambda run, held: F.when(held, run + 1).otherwise(0))
 
-    def streak(status: str) -> Column:
-        calm = ~F.col(status).isin(stability.WATCH, stability.SIGNIFICANT)
-        return F.col("_month") - F.coalesce(F.max(F.when(calm, F.col("_month"))).over(months), F.lit(0))
 
-    return (
-        monitoring.withColumn("_month", F.row_number().over(months))
-        .withColumn("drift_streak", streak("data_drift_status"))
-        .withColumn("degraded_streak", streak("performance_drift_status"))
-        .withColumn("joint_streak", F.least("drift_streak", "degraded_streak"))
-        .drop("_month")
-    )
+def with_streaks(monitoring: DataFrame) -> DataFrame:
+    """Add for how many monitored months in a row scores have drifted, performance has been degraded, and both."""
+    statuses = {"drift_streak": "data_drift_status", "degraded_streak": "performance_drift_status"}
+    alarming = (stability.WATCH, stability.SIGNIFICANT)
+    streaks = monitoring.withColumns({name: streak(F.col(status).isin(*alarming)) for name, status in statuses.items()})
+    return streaks.withColumn("joint_streak", F.least(*statuses))
