@@ -1,7 +1,13 @@
 """Where each table of the datamart lives and how it is partitioned."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Callable
+from functools import partial
 
+from pyspark.sql import DataFrame, SparkSession
+
+from riskloom.plans.loans import first_milestones
+from riskloom.plans.silver import deduplicate
+from riskloom.sources.merging import MergingTable
 from riskloom.sources.schemas import SOURCES
 from riskloom.sources.scratch import scratch_folder
 from riskloom.sources.tables import LandingTable, Table
@@ -17,9 +23,15 @@ class Datamart:
         self.spark = spark
         self.root = root
 
-        self.bronze = {source: LandingTable(spark, f"{root}/bronze/{source}", ("snapshot_date",)) for source in SOURCES}
-        self.silver = {source: table(f"silver/{source}", "snapshot_date") for source in SOURCES}
+        by_date = ("snapshot_date",)
+        self.bronze = {source: LandingTable(spark, f"{root}/bronze/{source}", by_date) for source in SOURCES}
+        self.silver = {
+            name: MergingTable(spark, f"{root}/silver/{name}", by_date, combine=partial(deduplicate, source=name))
+            for name in SOURCES
+        }
         self.audit_log_path = f"{root}/silver/cleaning_audit_log"
+        self.loan_milestones = MergingTable(spark, f"{root}/silver/loan_milestones", combine=first_milestones)
+        self.journal_path = f"{root}/load_journal.json"
 
         self.feature_store = table("gold/feature_store", "data_split", "snapshot_date")
         self.label_store = table("gold/label_store", "snapshot_date")
@@ -37,15 +49,14 @@ class Datamart:
         self.predictions = table("gold/model_predictions", "snapshot_date")
         self.monitoring = table("gold/model_monitoring", "snapshot_date")
         self.feature_drift = table("gold/feature_drift_monitoring", "snapshot_date")
+        self.governance_review = table("gold/governance_review")
         self.score_baseline = table("gold/baselines/scores")
         self.feature_baselines = table("gold/baselines/features")
         self.dashboard_path = f"{root}/reports/dashboard.json"
 
-        self.behaviour_means = table("live/clickstream_features", "snapshot_date")
-        self.label_maturity = table("live/label_maturity", "snapshot_date")
-        self.application_scores = table("live/application_scores", "snapshot_date")
-        self.current_scores = table("live/current_scores", "snapshot_date")
-        self.score_stability = table("live/score_stability", "snapshot_date")
+    def live_table(self, name: str, combine: Callable[[DataFrame], DataFrame]) -> MergingTable:
+        """A table that a stream keeps current."""
+        return MergingTable(self.spark, f"{self.root}/live/{name}", combine=combine)
 
     def batch_sources(self) -> list[str]:
         """The sources that come as extracts: all but those that a stream appends to Bronze."""

@@ -4,20 +4,19 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.errors import MissingInputError
 from riskloom.functions.sql_text import identifier
-from riskloom.operators.calendar import snapshot_dates
-from riskloom.operators.frames import local_frame
+from riskloom.operators.frames import collect_bounded, local_frame
 from riskloom.sources import files
 
 # The folder name that Spark gives to a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-# Short printable ASCII, without the ending that makes Spark skip a folder as an unfinished copy.
-FOLDER_NAME_PATTERN = r"\A[ -~]{0,64}(?<!\._COPYING_)\z"
+# Short printable ASCII other than that name, without the ending that makes Spark skip a folder as an unfinished copy.
+FOLDER_NAME_PATTERN = rf"\A(?!{NULL_PARTITION}\z)[ -~]{{0,64}}(?<!\._COPYING_)\z"
 
 
 @dataclass(frozen=True)
@@ -75,15 +74,23 @@ class Table:
         else:
             self.overwrite(rows)
 
+    def replace_content(self, rows: DataFrame, partitions: Collection[tuple]) -> None:
+        """Make ``rows``, which are read twice, the whole content of some partitions, emptying those that they lack."""
+        self.replace_partitions(rows)
+        filled = collect_bounded(rows.select(*self.partition_by).distinct(), "partitions")
+        for values in set(partitions) - set(map(tuple, filled)):
+            folder = "/".join(f"{name}={value or NULL_PARTITION}" for name, value in zip(self.partition_by, values))
+            rows.drop(*self.partition_by).limit(0).write.mode("overwrite").parquet(f"{self.path}/{folder}")
+
     def replace_dates(self, rows: DataFrame, days: Collection[date | None]) -> None:
-        """Make ``rows`` the whole content of some snapshot dates, emptying those that they lack.
+        """:meth:`replace_content` for a table that is partitioned by its snapshot date alone."""
+        self.replace_content(rows, [(day,) for day in days])
 
-        The table must be partitioned by the date alone, and ``rows`` are read twice.
-        """
-        self.replace_partitions(rows)
-        for day in set(days) - snapshot_dates(rows):
-            nothing = rows.drop("snapshot_date").limit(0)
-            nothing.write.mode("overwrite").parquet(f"{self.path}/snapshot_date={day or NULL_PARTITION}")
+    def create(self, schema: StructType) -> None:
+        """Make the table complete and empty, replacing what an unfinished or retired one left."""
+        if files.exists(self.spark, self.path):
+            self._write(local_frame(self.spark, [], schema.toDDL()), "static")
+        self.declare(schema)
 
     def declare(self, schema: StructType, **notes: object) -> None:
         """Mark the folder as a complete table with this schema."""
@@ -107,7 +114,8 @@ class LandingTable(Table):
     """A table partitioned by its snapshot date as that was delivered, which can be any text.
 
     A spelling that is unfit for a folder name would stop the whole write. Such rows are stored in the
-    null partition, with the spelling in a column of its own, and read back as they were.
+    null partition, with the spelling in a column of its own, and read back as they were. Deliveries that
+    are added later each get a folder of their own, so adding one never rewrites another.
     """
 
     @staticmethod
@@ -125,7 +133,28 @@ class LandingTable(Table):
         """Replace the whole table."""
         super().overwrite(self.stored_form(rows), clustered, **notes)
 
-    def read(self) -> DataFrame:
-        """The rows as they were delivered."""
-        rows = super().read()
-        return rows.withColumn("snapshot_date", F.coalesce("snapshot_date", "_unfit_date")).drop("_unfit_date")
+    def deliveries(self) -> list[str]:
+        """The names of the deliveries that were added."""
+        return self.manifest().get("deliveries", [])
+
+    def _delivery(self, name: str) -> Table:
+        return Table(self.spark, f"{self.path}/_deliveries/{name}", self.partition_by)
+
+    def add(self, rows: DataFrame, name: str, clustered: bool = False) -> None:
+        """Add a delivery, unless one of that name is there. It becomes visible whole or not at all."""
+        if name in self.deliveries():
+            return
+        stored = self.stored_form(rows)
+        if not self.exists():
+            self.create(stored.schema)
+        self._delivery(name).overwrite(stored, clustered)
+        self.declare(self.schema(), deliveries=[*self.deliveries(), name])
+
+    def read(self, date_condition: Column | None = None) -> DataFrame:
+        """The rows as they were delivered: all, or those whose date meets a condition, which prunes partitions."""
+        rows, wanted = super().read(), F.lit(True) if date_condition is None else date_condition
+        for name in self.deliveries():
+            rows = rows.unionByName(self._delivery(name).read(), allowMissingColumns=True)
+        rows = rows.where(wanted | F.isnull("snapshot_date"))
+        rows = rows.withColumn("snapshot_date", F.coalesce("snapshot_date", "_unfit_date"))
+        return rows.drop("_unfit_date").where(wanted)

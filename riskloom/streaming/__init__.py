@@ -1 +1,5 @@
-"""Structured Streaming jobs that keep stored tables current as files arrive."""
+"""Structured Streaming jobs that keep stored tables current as files arrive.
+
+No row is ever too late for these jobs, so a state store could never forget a key. Their state is the stored table
+instead, into which each batch is merged at the cost of its own size.
+"""

@@ -5,30 +5,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.plans.silver import CUSTOMER_MONTH, conform
+from riskloom.sources.datamart import Datamart
+from riskloom.sources.merging import MergingTable
 from riskloom.sources.schemas import BEHAVIOUR_MEASURES
-from riskloom.sources.tables import Table
 from riskloom.streaming.arrivals import Progress
-from riskloom.streaming.merge import KeyedMerge
 
 _TOTALS = ("row_count", *[f"{name}_{total}" for name in BEHAVIOUR_MEASURES for total in ("sum", "count")])
 
 
 def _add_up(rows: DataFrame) -> DataFrame:
-    totals = rows.groupBy(*CUSTOMER_MONTH).agg(*[F.sum(name).alias(name) for name in _TOTALS])
-    return totals.withColumns({name: F.try_divide(f"{name}_sum", f"{name}_count") for name in BEHAVIOUR_MEASURES})
+    return rows.groupBy(*CUSTOMER_MONTH).agg(*[F.sum(name).alias(name) for name in _TOTALS])
 
 
-def track_behaviour(clickstream: DataFrame, table: Table, progress: Progress) -> StreamingQuery:
-    """Keep each customer's monthly means. Sums and counts are stored too, so a mean covers all batches."""
+def behaviour_table(mart: Datamart) -> MergingTable:
+    """Each customer's monthly sums and counts, from which a mean over all batches follows."""
+    return mart.live_table("clickstream_features", _add_up)
+
+
+def track_behaviour(clickstream: DataFrame, mart: Datamart, progress: Progress) -> StreamingQuery:
+    """Add arriving rows to the :func:`behaviour_table`."""
     contributions = conform(clickstream, "clickstream").selectExpr(
         *CUSTOMER_MONTH,
         "1L AS row_count",
         *[f"{name} AS {name}_sum" for name in BEHAVIOUR_MEASURES],
         *[f"bigint({name} IS NOT NULL) AS {name}_count" for name in BEHAVIOUR_MEASURES],
     )
-    return progress.writer(contributions).foreachBatch(KeyedMerge(table, CUSTOMER_MONTH, _add_up, progress)).start()
+    return progress.for_each_batch(contributions, behaviour_table(mart).merge)
 
 
-def behaviour_means(table: Table) -> DataFrame:
-    """The means in the table that :func:`track_behaviour` keeps."""
-    return table.read().select(*CUSTOMER_MONTH, "row_count", *BEHAVIOUR_MEASURES)
+def behaviour_means(mart: Datamart) -> DataFrame:
+    """The mean of each measure per customer and month, over all rows that have arrived."""
+    means = [F.try_divide(f"{name}_sum", f"{name}_count").alias(name) for name in BEHAVIOUR_MEASURES]
+    return behaviour_table(mart).read().select(*CUSTOMER_MONTH, "row_count", *means)

@@ -12,10 +12,11 @@ from riskloom.operators.calendar import on_dates, snapshot_dates
 from riskloom.operators.joins import key_filter
 from riskloom.operators.ranking import keep_first
 from riskloom.plans import features, loans, silver
+from riskloom.sources.datamart import Datamart
+from riskloom.sources.merging import MergingTable
 from riskloom.sources.scratch import materialize
-from riskloom.sources.tables import LandingTable, Table
+from riskloom.sources.tables import LandingTable
 from riskloom.streaming.arrivals import Progress
-from riskloom.streaming.merge import KeyedMerge
 
 DECISION_COLUMNS = ("model_version", "default_probability", "decision_threshold", "predicted_label")
 
@@ -30,49 +31,51 @@ def append_to_bronze(rows: DataFrame, table: LandingTable, progress: Progress) -
     return query
 
 
-def upsert_silver(rows: DataFrame, source: str, table: Table, progress: Progress) -> StreamingQuery:
+def upsert_silver(rows: DataFrame, source: str, mart: Datamart, progress: Progress) -> StreamingQuery:
     """Clean arriving rows of a keyed source and merge them into its Silver table."""
-    key = silver.RULES[source].key
-    if not key:
+    if not silver.RULES[source].key:
         raise InvalidDataError(f"The {source} source has no key to merge by.")
-    merge = KeyedMerge(table, key, lambda both: silver.deduplicate(both, source), progress)
-    return progress.writer(silver.conform(rows, source)).foreachBatch(merge).start()
+    return progress.for_each_batch(silver.conform(rows, source), mart.silver[source].merge)
 
 
-def track_labels(ledger: DataFrame, table: Table, progress: Progress) -> StreamingQuery:
-    """Keep one row per loan with its winning application and outcome, whichever of them arrives first."""
+def label_table(mart: Datamart) -> MergingTable:
+    """One row per loan with its winning application and outcome, whichever of them arrived first, and its label."""
+    return mart.live_table("label_maturity", loans.first_milestones)
 
-    def combine(rows: DataFrame) -> DataFrame:
-        return loans.first_milestones(rows).withColumns(
-            {
-                "snapshot_date": F.col("application.snapshot_date"),
-                "label_status": F.when(F.isnull("label"), "pending").otherwise("matured"),
-                "label_observation_date": F.col("outcome.snapshot_date"),
-            }
-        )
 
-    milestones = loans.milestone_rows(silver.conform(ledger, "lms"))
-    return progress.writer(milestones).foreachBatch(KeyedMerge(table, ["loan_id"], combine, progress)).start()
+def track_labels(ledger: DataFrame, mart: Datamart, progress: Progress) -> StreamingQuery:
+    """Merge arriving applications and outcomes into the :func:`label_table`."""
+    return progress.for_each_batch(loans.milestone_rows(silver.conform(ledger, "lms")), label_table(mart).merge)
 
 
-def label_maturity(table: Table) -> DataFrame:
-    """The label status of each application in the table that :func:`track_labels` keeps."""
-    applied = table.read().where(F.isnotnull("snapshot_date"))
-    return applied.select("loan_id", "snapshot_date", "label_status", "label", "label_observation_date")
+def label_maturity(mart: Datamart) -> DataFrame:
+    """The label status of each application that has arrived."""
+    applied = label_table(mart).read().where(F.isnotnull("application"))
+    return applied.select(
+        "loan_id",
+        "application.snapshot_date",
+        F.when(F.isnull("label"), "pending").otherwise("matured").alias("label_status"),
+        "label",
+        F.col("outcome.snapshot_date").alias("label_observation_date"),
+    )
+
+
+def prediction_table(mart: Datamart) -> MergingTable:
+    """The prediction for each loan's winning application."""
+    order = [F.asc_nulls_last(name) for name in loans.APPLICATION_ORDER] + [F.desc("model_version")]
+    return mart.live_table("application_scores", lambda rows: keep_first(rows, ["loan_id"], order))
 
 
 def score_applications(
-    ledger: DataFrame, silver_tables: Mapping[str, DataFrame], champion: SavedModel, table: Table, progress: Progress
+    ledger: DataFrame, silver_tables: Mapping[str, DataFrame], champion: SavedModel, mart: Datamart, progress: Progress
 ) -> StreamingQuery:
-    """Score arriving applications against static Silver tables and keep each loan's current prediction."""
-    order = [F.asc_nulls_last(name) for name in loans.APPLICATION_ORDER]
-    merge = KeyedMerge(table, ["loan_id"], lambda both: keep_first(both, ["loan_id"], order), progress)
+    """Score arriving applications against static Silver tables and merge them into the :func:`prediction_table`."""
 
-    def score(batch: DataFrame, batch_id: int) -> None:
+    def score(batch: DataFrame, stream: str, batch_id: int) -> None:
         arrived = materialize(loans.applications(batch, end=None))
         months, narrow = snapshot_dates(arrived), key_filter(arrived, silver.CUSTOMER_MONTH)
         relevant = {name: narrow(on_dates(rows, months), silver.CUSTOMER_MONTH) for name, rows in silver_tables.items()}
         scored = champion.predict(features.with_features(arrived, features.customer_features(relevant)))
-        merge(scored.select(*loans.APPLICATION_COLUMNS, *DECISION_COLUMNS), batch_id)
+        prediction_table(mart).merge(scored.select(*loans.APPLICATION_COLUMNS, *DECISION_COLUMNS), stream, batch_id)
 
-    return progress.writer(silver.conform(ledger, "lms")).foreachBatch(score).start()
+    return progress.for_each_batch(silver.conform(ledger, "lms"), score)

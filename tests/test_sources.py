@@ -7,12 +7,15 @@ from types import SimpleNamespace
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from riskloom.errors import InvalidDataError, MissingInputError
 from riskloom.operators.frames import local_frame
-from riskloom.sources import extracts, files
+from riskloom.sources import extracts, files, merging
+from riskloom.sources.merging import MergingTable
+from riskloom.sources.schemas import SOURCE_COLUMNS
 from riskloom.sources.scratch import checkpoint_root, materialize
-from riskloom.sources.tables import Table
+from riskloom.sources.tables import NULL_PARTITION, Table
 from tests.awkward_tables import DATES, TEXTS
 from tests.support import files_under
 
@@ -55,6 +58,29 @@ def test_headers_are_judged_before_any_row_is_read(spark, tmp_path):
         extracts.Extract.open(spark, "attributes", str(tmp_path / "absent.csv"))
 
 
+def test_the_header_report_counts_the_rows_of_accepted_extracts_only(spark, tmp_path):
+    headers = dict(SOURCE_COLUMNS, lms=SOURCE_COLUMNS["lms"][1:], attributes=[*SOURCE_COLUMNS["attributes"], "note"])
+    for source, header in headers.items():
+        lines = [header, ["1"] * len(header), [("1", "")[name == "customer_id"] for name in header]]
+        Path(extracts.extract_path(str(tmp_path), source)).write_text("\n".join(map(",".join, lines)))
+    assert sorted(extracts.header_report(spark, {"may": str(tmp_path)}).collect()) == [
+        ("attributes", "may", "warning", "", "note", 2, 1),
+        ("clickstream", "may", "ok", "", "", 2, 1),
+        ("financials", "may", "ok", "", "", 2, 1),
+        ("lms", "may", "rejected", "loan_id", "", None, None),
+    ]
+
+
+def test_a_large_file_is_split_over_tasks_or_else_warned_about(spark, tmp_path, monkeypatch, caplog):
+    path = tmp_path / "attributes.csv"
+    path.write_text(",".join(SOURCE_COLUMNS["attributes"]) + "\nC1,N,30,,Cook,2024-01-01" * 50_000)
+    monkeypatch.setattr(extracts, "LARGE_FILE_BYTES", 1_000_000)
+    extract = extracts.Extract.open(spark, "attributes", str(path))
+    by_task = extract.read(multiline=False).groupBy(F.spark_partition_id()).count().collect()
+    assert len(by_task) > 1 and sum(count for _, count in by_task) == 50_000 and not caplog.text
+    assert extract.read().count() == 50_000 and "--single-line" in caplog.text
+
+
 def test_a_file_with_another_column_order_fails_instead_of_shifting_values(spark, tmp_path):
     (tmp_path / "one.csv").write_text("a,b\n1,2\n")
     (tmp_path / "two.csv").write_text("b,a\n2,1\n")
@@ -64,7 +90,7 @@ def test_a_file_with_another_column_order_fails_instead_of_shifting_values(spark
 
 def test_delivered_dates_come_back_as_they_were_spelled(spark, mart):
     table = mart.bronze["lms"]
-    spellings = {text or None for text in [*DATES, "2023-07-01", "7"]}
+    spellings = {text or None for text in [*DATES, "2023-07-01", "7", NULL_PARTITION]}
     table.overwrite(local_frame(spark, [{"snapshot_date": text} for text in spellings], "snapshot_date string, n int"))
     assert {row.snapshot_date for row in table.read().collect()} == spellings
 
@@ -79,6 +105,25 @@ def test_replacing_a_partition_leaves_the_others_untouched(spark, table):
     assert files_under(f"{table.path}/snapshot_date={JANUARY}") == january
 
 
+def test_merged_batches_count_once_through_every_level_of_compaction(spark, tmp_path, monkeypatch):
+    def add_up(rows):
+        return rows.groupBy("snapshot_date").agg(F.sum("n").cast("int").alias("n"))
+
+    monkeypatch.setattr(merging, "FAN_IN", 2)
+    table = MergingTable(spark, str(tmp_path / "sums"), ("snapshot_date",), combine=add_up)
+    table.overwrite(dated(spark, (JANUARY, 1), (FEBRUARY, 5)))
+    for batch in range(11):
+        for replayed in (batch, batch, 0):
+            table.merge(dated(spark, (JANUARY, 1 << replayed)), "writer", replayed)
+        assert stored(table) == [(JANUARY, 2 << batch), (FEBRUARY, 5)]
+        assert len({Path(file).parent for file in table.read().inputFiles()}) == 2 + (batch + 1).bit_count()
+    table.merge(dated(spark, (FEBRUARY, 1)), "another writer", 0)
+    assert stored(table)[1] == (FEBRUARY, 6)
+    table.retire()
+    table.merge(dated(spark, (None, 7)), "writer", 0)
+    assert stored(table) == [(None, 7)]
+
+
 def test_an_empty_table_is_complete_and_readable(spark, table):
     table.overwrite(dated(spark))
     assert (table.exists(), table.read().columns, stored(table)) == (True, ["snapshot_date", "n"], [])

@@ -3,6 +3,7 @@
 import random
 from datetime import UTC, date, datetime
 from functools import partial
+from itertools import count
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -11,11 +12,12 @@ from pyspark.errors import StreamingQueryException
 
 from riskloom.errors import InvalidDataError
 from riskloom.jobs.medallion import build_bronze
+from riskloom.operators.calendar import snapshot_dates
 from riskloom.plans.loans import within_window
 from riskloom.queries import gold_sql, monitoring_sql, scoring_sql, silver_sql
 from riskloom.sources.extracts import write_csv
 from riskloom.sources.schemas import FEATURE_SOURCES, SOURCE_COLUMNS
-from riskloom.sources.tables import Table
+from riskloom.sources.tables import NULL_PARTITION, Table
 from riskloom.streaming import clickstream, ledger, scores
 from riskloom.streaming.arrivals import Progress, score_stream, source_stream
 from tests.support import assert_matches_sql, assert_same_rows, files_under, run_sql
@@ -59,7 +61,8 @@ def text_rows(source, *rows):
 def test_bronze_takes_each_file_once_and_a_batch_build_leaves_it_alone(
     spark, mart, portfolio, inbox, progress, extract_folder
 ):
-    rows, table = portfolio.raw("lms"), mart.bronze["lms"]
+    reserved_spelling = spark.createDataFrame(text_rows("lms", {"snapshot_date": NULL_PARTITION}))
+    rows, table = portfolio.raw("lms").union(reserved_spelling), mart.bronze["lms"]
     for part in [*rows.randomSplit([0.5, 0.5], seed=1), rows.limit(0)]:
         write_csv(part, str(inbox), "append")
         ledger.append_to_bronze(source_stream(spark, "lms", str(inbox)), table, progress).awaitTermination()
@@ -75,28 +78,26 @@ def test_a_stream_never_hides_a_bronze_table_that_was_built_in_a_batch(built_mar
 
 
 def test_silver_ledger_equals_the_batch_result(mart, data_dir, inbox, arriving, progress):
-    table = mart.silver["lms"]
-    replay_shuffled(data_dir, "raw_lms", inbox, lambda: ledger.upsert_silver(arriving("lms"), "lms", table, progress))
-    assert_matches_sql(table.read(), silver_sql.SILVER_LMS, data_dir)
+    replay_shuffled(data_dir, "raw_lms", inbox, lambda: ledger.upsert_silver(arriving("lms"), "lms", mart, progress))
+    assert_matches_sql(mart.silver["lms"].read(), silver_sql.SILVER_LMS, data_dir)
 
 
 def test_behaviour_means_equal_the_batch_result(mart, data_dir, inbox, arriving, progress):
-    table, rows = mart.behaviour_means, arriving("clickstream")
-    replay_shuffled(data_dir, "raw_clickstream", inbox, lambda: clickstream.track_behaviour(rows, table, progress))
-    assert_matches_sql(clickstream.behaviour_means(table), gold_sql.CLICKSTREAM_FEATURES, data_dir)
+    rows = arriving("clickstream")
+    replay_shuffled(data_dir, "raw_clickstream", inbox, lambda: clickstream.track_behaviour(rows, mart, progress))
+    assert_matches_sql(clickstream.behaviour_means(mart), gold_sql.CLICKSTREAM_FEATURES, data_dir)
 
 
 def test_label_maturity_equals_the_batch_result(mart, data_dir, inbox, arriving, progress):
-    table = mart.label_maturity
-    replay_shuffled(data_dir, "raw_lms", inbox, lambda: ledger.track_labels(arriving("lms"), table, progress))
-    assert_matches_sql(within_window(ledger.label_maturity(table)), gold_sql.LABEL_MATURITY, data_dir)
+    replay_shuffled(data_dir, "raw_lms", inbox, lambda: ledger.track_labels(arriving("lms"), mart, progress))
+    assert_matches_sql(within_window(ledger.label_maturity(mart)), gold_sql.LABEL_MATURITY, data_dir)
 
 
 def test_application_scores_equal_the_batch_result(mart, portfolio, data_dir, inbox, arriving, progress):
-    table, static, champion = mart.application_scores, portfolio.silver_tables(FEATURE_SOURCES), portfolio.champion()
-    start = partial(ledger.score_applications, arriving("lms"), static, champion, table, progress)
+    static, champion = portfolio.silver_tables(FEATURE_SOURCES), portfolio.champion()
+    start = partial(ledger.score_applications, arriving("lms"), static, champion, mart, progress)
     replay_shuffled(data_dir, "raw_lms", inbox, start)
-    scored = within_window(table.read())
+    scored = within_window(ledger.prediction_table(mart).read())
     applications = run_sql(gold_sql.LOAN_APPLICATIONS, data_dir)
     assert_same_rows(scored.select(*applications.column_names), applications)
     batch = run_sql(scoring_sql.BATCH_INFERENCE, data_dir).select(["loan_id", *ledger.DECISION_COLUMNS])
@@ -105,13 +106,12 @@ def test_application_scores_equal_the_batch_result(mart, portfolio, data_dir, in
 
 @pytest.fixture
 def track_stability(spark, mart, portfolio, inbox, progress):
-    tables = (mart.current_scores, mart.score_stability)
-    return lambda: scores.track_stability(score_stream(spark, str(inbox), 1), portfolio.versions, *tables, progress)
+    return lambda: scores.track_stability(score_stream(spark, str(inbox), 1), portfolio.versions, mart, progress)
 
 
 def test_score_stability_equals_the_batch_result(mart, data_dir, inbox, track_stability):
     replay_shuffled(data_dir, "score_log", inbox, track_stability)
-    assert_matches_sql(mart.score_stability.read(), monitoring_sql.SCORE_PSI_BY_MONTH, data_dir)
+    assert_matches_sql(scores.live_stability(mart), monitoring_sql.SCORE_PSI_BY_MONTH, data_dir)
 
 
 def test_a_re_score_withdraws_the_last_prediction_of_a_month(mart, data_dir, inbox, track_stability):
@@ -121,16 +121,16 @@ def test_a_re_score_withdraws_the_last_prediction_of_a_month(mart, data_dir, inb
         changes = {"snapshot_date": date(2024, month, 1), "prediction_created_at_utc": datetime(year, 1, 1, tzinfo=UTC)}
         deliver(inbox, pa.Table.from_pylist([loan | changes], log.schema))
         track_stability().awaitTermination()
-        stored = mart.score_stability.read().collect()
+        stored = scores.live_stability(mart).collect()
         assert [(row.snapshot_date.month, row.record_count) for row in stored] == [(expected_month, 1)]
 
 
 def test_an_outcome_waits_for_its_application_and_a_correction_moves_the_loan(mart, inbox, arriving, progress):
     def after(**row):
         deliver(inbox, text_rows("lms", {"loan_id": "L1", "customer_id": "C1", "due_amt": "10"} | row))
-        ledger.track_labels(arriving("lms"), mart.label_maturity, progress).awaitTermination()
-        assert mart.label_maturity.read().count() == 1
-        return [(str(row.snapshot_date), row.label) for row in ledger.label_maturity(mart.label_maturity).collect()]
+        ledger.track_labels(arriving("lms"), mart, progress).awaitTermination()
+        assert ledger.label_table(mart).read().count() == 1
+        return [(str(row.snapshot_date), row.label) for row in ledger.label_maturity(mart).collect()]
 
     assert after(installment_num="6", snapshot_date="2023-09-01", overdue_amt="20") == []
     assert after(installment_num="0", snapshot_date="2023-03-01") == [("2023-03-01", 1)]
@@ -139,27 +139,51 @@ def test_an_outcome_waits_for_its_application_and_a_correction_moves_the_loan(ma
     assert after(installment_num="6", snapshot_date="2023-08-01", overdue_amt="0") == [("2023-02-01", 0)]
 
 
-@pytest.mark.parametrize("partition_lost", [False, True])
-def test_a_batch_that_fails_while_publishing_counts_once(mart, inbox, arriving, progress, monkeypatch, partition_lost):
-    table, replace_dates = mart.behaviour_means, Table.replace_dates
+def failing_at(commit, monkeypatch, before):
+    """Make the given commit of a batch fail, just before or just after it takes effect."""
+    declare, commits = Table.declare, count(1)
 
-    def run():
-        clickstream.track_behaviour(arriving("clickstream"), table, progress).awaitTermination()
+    def fail(table, schema, **notes):
+        doomed = "batches" in notes and next(commits) == commit
+        if not (doomed and before):
+            declare(table, schema, **notes)
+        if doomed:
+            raise ConnectionError
+
+    monkeypatch.setattr(Table, "declare", fail)
+    return pytest.raises(StreamingQueryException)
 
-    def fail(target, rows, days):
-        replace_dates(target, rows.limit(0) if partition_lost else rows, days)
-        raise ConnectionError
+
+@pytest.mark.parametrize("before_commit", [False, True])
+def test_a_batch_that_fails_while_publishing_counts_once(mart, inbox, arriving, progress, monkeypatch, before_commit):
+    def run():
+        clickstream.track_behaviour(arriving("clickstream"), mart, progress).awaitTermination()
 
     january, february = ({"customer_id": "C1", "snapshot_date": f"2024-0{month}", "fe_1": "1"} for month in (1, 2))
     deliver(inbox, text_rows("clickstream", january, february, february))
     run()
-    untouched = files_under(f"{table.path}/snapshot_date=2024-01-01")
-
     deliver(inbox, text_rows("clickstream", february | {"fe_1": "7"}))
-    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
-        patched.setattr(Table, "replace_dates", fail)
+    with failing_at(1, monkeypatch, before_commit):
         run()
     run()
-    means = clickstream.behaviour_means(table).orderBy("snapshot_date").collect()
+    means = clickstream.behaviour_means(mart).orderBy("snapshot_date").collect()
     assert [(row.row_count, row.fe_1, row.fe_2) for row in means] == [(1, 1.0, None), (3, 3.0, None)]
-    assert files_under(f"{table.path}/snapshot_date=2024-01-01") == untouched
+
+
+def test_a_stop_between_bins_and_scores_counts_no_score_twice(mart, data_dir, inbox, track_stability, monkeypatch):
+    for _ in range(2):
+        deliver(inbox, pq.read_table(f"{data_dir}/score_log.parquet"))
+    with failing_at(2, monkeypatch, before=True):
+        track_stability().awaitTermination()
+    track_stability().awaitTermination()
+    assert_matches_sql(scores.live_stability(mart), monitoring_sql.SCORE_PSI_BY_MONTH, data_dir)
+
+
+def test_one_late_row_per_date_writes_no_more_rows_than_the_batch_has(built_mart, inbox, arriving, progress):
+    table = built_mart.silver["lms"]
+    before, stored, days = files_under(built_mart.root), table.read().count(), snapshot_dates(table.read())
+    deliver(inbox, text_rows("lms", *[{"loan_id": "L", "customer_id": "C", "snapshot_date": str(day)} for day in days]))
+    ledger.upsert_silver(arriving("lms"), "lms", built_mart, progress).awaitTermination()
+    written = [path for path, _ in files_under(built_mart.root).items() ^ before.items() if path.endswith(".parquet")]
+    assert sum(pq.read_metadata(path).num_rows for path in written) == len(days) < stored / 100
+    assert table.read().count() == stored + len(days)
