@@ -24,32 +24,38 @@ from riskloom.sources.tables import Table
 BUILT, SKIPPED = "built", "skipped"
 
 
-def _complete(tables: Iterable[Table]) -> bool:
+def complete(tables: Iterable[Table]) -> bool:
+    """Whether all the tables are complete."""
     return all(table.exists() for table in tables)
 
 
-def _retire(tables: Iterable[Table]) -> None:
+def retire(tables: Iterable[Table]) -> None:
+    """Mark all the tables as out of date."""
     for table in tables:
         table.retire()
 
 
-def build_bronze(mart: Datamart, extract_folder: str, force: bool = False, **csv_options: bool) -> str:
+def build_bronze(
+    mart: Datamart, extract_folder: str, force: bool = False, monthly_files: bool = False, **csv_options: bool
+) -> str:
     """Land the CSV extracts unchanged, as text. Every header is checked before anything is written."""
-    if not force and _complete(mart.bronze.values()):
+    if not force and complete(mart.bronze.values()):
         return SKIPPED
-    write_bronze(mart, extracts.read_delivery(mart.spark, extract_folder, mart.batch_sources(), **csv_options))
+    delivery = extracts.read_delivery(mart.spark, extract_folder, mart.batch_sources(), **csv_options)
+    write_bronze(mart, delivery, monthly_files)
     return BUILT
 
 
-def write_bronze(mart: Datamart, delivery: Mapping[str, DataFrame]) -> None:
-    """Replace the Bronze table of each delivered source."""
-    _retire(mart.bronze[source] for source in delivery)
-    run_concurrently(mart.spark, [partial(mart.bronze[source].overwrite, rows) for source, rows in delivery.items()])
+def write_bronze(mart: Datamart, delivery: Mapping[str, DataFrame], monthly_files: bool = False) -> None:
+    """Replace the Bronze table of each delivered source. ``monthly_files`` hold few dates each and need no shuffle."""
+    retire(mart.bronze[source] for source in delivery)
+    writes = [partial(mart.bronze[source].overwrite, rows, monthly_files) for source, rows in delivery.items()]
+    run_concurrently(mart.spark, writes)
 
 
 def build_silver(mart: Datamart, force: bool = False) -> str:
     """Clean the stored Bronze tables into Silver."""
-    if not force and _complete(mart.silver.values()):
+    if not force and complete(mart.silver.values()):
         return SKIPPED
     write_silver(mart, {source: table.read() for source, table in mart.bronze.items()})
     return BUILT
@@ -66,7 +72,7 @@ def write_silver(mart: Datamart, bronze: Mapping[str, DataFrame]) -> None:
         in_date_order = not silver.RULES[source].key
         mart.silver[source].overwrite(silver.silver_table(bronze[source], source), clustered=in_date_order)
 
-    _retire(mart.silver.values())
+    retire([*mart.silver.values(), mart.loan_milestones])
     run_concurrently(mart.spark, [partial(write, source) for source in SOURCES])
 
 
@@ -82,22 +88,26 @@ def build_gold(
     force: bool = False,
 ) -> str:
     """Build the feature and label stores from stored Silver and, with ``model_store``, the model-ready store."""
-    if not force and _complete(_gold_tables(mart, model_store)):
+    if not force and complete(_gold_tables(mart, model_store)):
         return SKIPPED
     tables = {source: table.read() for source, table in mart.silver.items()}
     book = materialize(loans.loan_book(tables["lms"], start, end))
-    narrow = key_filter(book, silver.CUSTOMER_MONTH)
-    sources = features.customer_features(
-        {name: narrow(loans.within_window(tables[name], start, end), silver.CUSTOMER_MONTH) for name in FEATURE_SOURCES}
-    )
-    write_gold(mart, features.feature_store(loans.with_split(book), sources), loans.labels(book), model_store)
+    sources = {source: loans.within_window(tables[source], start, end) for source in FEATURE_SOURCES}
+    write_gold(mart, features_from_silver(loans.with_split(book), sources), loans.labels(book), model_store)
     return BUILT
 
 
+def features_from_silver(split_loans: DataFrame, sources: Mapping[str, DataFrame]) -> DataFrame:
+    """The feature store's rows for some loans of a materialized book, from only the Silver rows that they need."""
+    narrow = key_filter(split_loans, silver.CUSTOMER_MONTH)
+    needed = {name: narrow(rows, silver.CUSTOMER_MONTH) for name, rows in sources.items()}
+    return features.feature_store(split_loans, features.customer_features(needed))
+
+
 def write_gold(mart: Datamart, feature_store: DataFrame, labels: DataFrame, model_store: bool = True) -> None:
     """Write the feature and label stores and, with ``model_store``, the model-ready store that follows from them."""
     stores = [(mart.feature_store, features.forbid_outcomes(feature_store)), (mart.label_store, labels)]
-    _retire([*mart.gold.values(), mart.numeric_stats, mart.category_mappings])
+    retire([*mart.gold.values(), mart.numeric_stats, mart.category_mappings])
     run_concurrently(mart.spark, [partial(table.overwrite, rows) for table, rows in stores])
     if model_store:
         write_model_store(mart, mart.feature_store.read(), clustered=True)
@@ -128,16 +138,17 @@ def build_layers(
     end: date | None = policy.MODELLING_END,
     model_store: bool = True,
     force: bool = False,
+    monthly_files: bool = False,
     **csv_options: bool,
 ) -> dict[str, str]:
     """Build the unfinished layers in order, or all with ``force``, and tell what was done for each."""
     # The layers above one that will be rebuilt are retired first, in case the job stops before it gets there.
     bronze = SKIPPED
-    if force or not _complete(mart.bronze.values()):
+    if force or not complete(mart.bronze.values()):
         delivery = extracts.read_delivery(mart.spark, extract_folder, mart.batch_sources(), **csv_options)
-        _retire([*mart.gold.values(), *mart.silver.values()])
-        write_bronze(mart, delivery)
+        retire([*mart.gold.values(), *mart.silver.values()])
+        write_bronze(mart, delivery, monthly_files)
         bronze = BUILT
-    elif not _complete(mart.silver.values()):
-        _retire(mart.gold.values())
+    elif not complete(mart.silver.values()):
+        retire(mart.gold.values())
     return {"bronze": bronze, "silver": build_silver(mart), "gold": build_gold(mart, start, end, model_store)}

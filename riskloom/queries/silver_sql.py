@@ -42,7 +42,8 @@ def _between(value: str, low: int, high: int) -> str:
     return f"CASE WHEN {_number(value)} BETWEEN {low} AND {high} THEN {_number(value)} END"
 
 
-def _date(value: str) -> str:
+def date(value: str) -> str:
+    """The date rule."""
     pattern = rf"(?s)^{SPACE}*([0-9]{{4}})(?:-([0-9][0-9]?)(?:-([0-9][0-9]?)(?:[ T].*)?)?)?{SPACE}*$"
     year, month, day = (f"try_cast(regexp_extract({value}, '{pattern}', {part}) AS INTEGER)" for part in (1, 2, 3))
     spelled = f"printf('%04d-%d-%d', nullif({year}, 0), coalesce({month}, 1), coalesce({day}, 1))"
@@ -64,7 +65,7 @@ def _cleaned(name: str) -> str:
     if name in ("loan_id", "customer_id", "name", *CREDIT_TEXTS):
         return text(name)
     if name in ("snapshot_date", "loan_start_date"):
-        return _date(name)
+        return date(name)
     return _integer(name) if name in ("tenure", "installment_num") else _number(name)
 
 
@@ -80,7 +81,7 @@ def _smallest(source: str, key: str) -> str:
 
 def _logged(source: str, name: str, test: str, rationale: str) -> str:
     return f"""
-        SELECT '{source}' AS data_file, {_date("snapshot_date")}::VARCHAR AS snapshot_date,
+        SELECT '{source}' AS data_file, {date("snapshot_date")}::VARCHAR AS snapshot_date,
             {text("customer_id")} AS customer_id, NULL::VARCHAR AS loan_id, '{name}' AS column_name,
             {name} AS original_value, coalesce(({_cleaned(name)})::VARCHAR, 'NULL') AS changed_to,
             '{rationale}' AS rationale
@@ -130,7 +131,7 @@ NULL_BLANK_PROFILE = union(
     f"""
     SELECT '{source}' AS table_name, day AS snapshot_date, column_name, count(*) AS row_count,
         count(*) FILTER (value IS NULL OR trim(value, ' ') = '') AS null_or_blank_count
-    FROM ({long_form(f"raw_{source}", f"{_date('snapshot_date')} AS day", columns, "column_name", "VARCHAR")})
+    FROM ({long_form(f"raw_{source}", f"{date('snapshot_date')} AS day", columns, "column_name", "VARCHAR")})
     GROUP BY ALL"""
     for source, columns in SOURCE_COLUMNS.items()
 )

@@ -13,7 +13,7 @@ from riskloom.plans.silver import AUDIT_COLUMNS
 from riskloom.queries import gold_sql, silver, silver_sql
 from riskloom.sources import extracts
 from riskloom.sources.tables import Table
-from tests.support import assert_matches_sql, assert_same_rows, files_under
+from tests.support import assert_matches_sql, assert_same_rows, files_under, final_plan
 
 
 def test_bronze_keeps_every_delivered_cell(built_mart, portfolio):
@@ -33,6 +33,13 @@ def test_layers_built_from_csv_hold_the_right_rows(spark, built_mart, data_dir):
     assert Path(built_mart.model_feature_store.path, "data_split=oot", "snapshot_date=2024-12-01").is_dir()
 
 
+def test_monthly_files_land_without_a_shuffle(mart, extract_folder, monkeypatch):
+    plans = []
+    monkeypatch.setattr(Table, "_write", lambda table, rows, mode: plans.append(final_plan(rows)))
+    medallion.build_bronze(mart, extract_folder, monthly_files=True)
+    assert len(plans) == 4 and not any("Exchange" in plan for plan in plans)
+
+
 def test_complete_layers_are_left_untouched(built_mart, extract_folder):
     before = files_under(built_mart.root)
     assert set(medallion.build_layers(built_mart, extract_folder).values()) == {"skipped"}
