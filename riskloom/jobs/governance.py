@@ -1,51 +1,59 @@
-"""Acting on the monitoring evidence: a controlled refresh of the challengers, when it is called for."""
+"""Reviewing the monitoring evidence, and a controlled refresh of the challengers when it is called for."""
 
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskloom import policy
-from riskloom.functions.stability import OBSERVED
+from riskloom.functions.stability import IN_SAMPLE, LABELS_PENDING
 from riskloom.jobs.reports import source_coverage
 from riskloom.jobs.training import train_champion
 from riskloom.models.bank import ModelBank
 from riskloom.models.candidates import CANDIDATES, Candidate
 from riskloom.plans import governance
+from riskloom.plans.drift import DRIFT_SCHEMA
 from riskloom.sources.datamart import Datamart
-from riskloom.sources.scratch import materialize
 
 
-def act_on_evidence(
-    bank: ModelBank,
-    monitoring: DataFrame,
-    coverage: DataFrame,
-    retrain: Callable[..., dict],
-    sustained_months: int = policy.SUSTAINED_MONTHS,
-) -> DataFrame:
-    """Decide every monitored month, and call ``retrain`` if the current evidence asks for a refresh.
+def write_review(mart: Datamart, sustained_months: int = policy.SUSTAINED_MONTHS) -> DataFrame:
+    """Write and return the review of every stored monitoring month. Nothing is trained or promoted."""
+    evidence = mart.monitoring.read(), mart.feature_drift.read_or_empty(DRIFT_SCHEMA), source_coverage(mart)
+    mart.governance_review.overwrite(governance.review(*evidence, sustained_months))
+    return mart.governance_review.read()
+
 
-    The current evidence is the newest version's latest month with observed performance. ``retrain``
-    gets notes for the registry and returns it, which is how the same evidence never triggers twice.
-    The decisions come back with that month marked, what was done about it, and the champion afterwards.
+def _current_month(bank: ModelBank, review: DataFrame) -> Row | None:
+    """The latest observed month of the champion or, if it has not been monitored, of the last one that has."""
+    champion = bank.champion_version() if bank.has_pointer() else None
+    promoted = [model.model_version for model in bank.describe(F.col("promoted"))] if bank.versions.exists() else []
+    version, unobserved = F.col("model_version"), F.col("performance_drift_status").isin(IN_SAMPLE, LABELS_PENDING)
+    order = [version.eqNullSafe(champion).desc(), version.desc(), unobserved, F.desc("snapshot_date")]
+    return review.where(version.isin(champion, *promoted)).orderBy(*order).first()
+
+
+def act_on_review(bank: ModelBank, review: DataFrame, retrain: Callable[..., dict]) -> DataFrame:
+    """Call ``retrain`` if the current month of a stored or materialized review asks for a refresh.
+
+    ``retrain`` gets notes for the registry and returns it, which is how the same month never triggers twice. The
+    review comes back with that month marked ``is_current``, and as ``refreshed`` if this call trained or as
+    ``refreshed_before`` if an earlier one did, along with the outcome and the champion afterwards.
     """
-    decisions = materialize(governance.refresh_decisions(monitoring, coverage, sustained_months))
-    observed = F.col("observation_status") == OBSERVED
-    current = decisions.orderBy(F.desc("model_version"), observed.desc(), F.desc("snapshot_date")).first()
+    current, registry = _current_month(bank, review), bank.registry() or {}
     evidence = current and f"{current.model_version}/{current.snapshot_date}"
-    refreshed = current is not None and current.decision == governance.REFRESH
-
-    registry = bank.registry() or {}
-    if refreshed and registry.get("refresh_evidence") != evidence:
+    called_for = current is not None and current.action == governance.REFRESH
+    done_before = called_for and registry.get("refresh_evidence") == evidence
+    if called_for and not done_before:
         registry = retrain(refresh_evidence=evidence)
 
     is_current = F.concat_ws("/", "model_version", "snapshot_date").eqNullSafe(evidence)
-    return decisions.withColumns(
+    return review.withColumns(
         {
             "is_current": is_current,
-            "refreshed": is_current & refreshed,
-            "promoted": F.when(is_current & refreshed, bool(registry.get("latest_challenger_promoted"))),
+            "refreshed": is_current & (called_for and not done_before),
+            "refreshed_before": is_current & done_before,
+            "promoted": F.when(is_current & called_for, bool(registry.get("latest_challenger_promoted"))),
             "champion_model": F.lit(registry.get("champion_model")).cast("string"),
         }
     )
@@ -57,6 +65,5 @@ def refresh_on_drift(
     sustained_months: int = policy.SUSTAINED_MONTHS,
     candidates: Sequence[Candidate] = CANDIDATES,
 ) -> DataFrame:
-    """:func:`act_on_evidence` for the stored monitoring table and the coverage of the stored Silver sources."""
-    retrain = partial(train_champion, mart, bank, candidates)
-    return act_on_evidence(bank, mart.monitoring.read(), source_coverage(mart), retrain, sustained_months)
+    """:func:`write_review`, then :func:`act_on_review`."""
+    return act_on_review(bank, write_review(mart, sustained_months), partial(train_champion, mart, bank, candidates))

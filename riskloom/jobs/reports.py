@@ -3,9 +3,12 @@
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from riskloom import policy
 from riskloom.jobs import reconciliation
-from riskloom.plans import loans, monitoring, quality, reports
+from riskloom.models.bank import ModelBank
+from riskloom.plans import drift, governance, loans, monitoring, quality, reports, shadows
 from riskloom.sources.datamart import Datamart
 from riskloom.sources.schemas import FEATURE_SOURCES, SOURCES
 
@@ -40,12 +43,14 @@ REPORTS: dict[str, Callable[[Datamart], DataFrame]] = {
     "outliers": lambda mart: quality.numeric_outliers(_silver(mart)),
     "calendar": lambda mart: quality.calendar_coverage(_silver(mart)),
     "source-coverage": source_coverage,
+    "source-incidents": lambda mart: governance.coverage_incidents(source_coverage(mart)),
     "feature-profile": lambda mart: quality.feature_profile(mart.feature_store.read()),
     # The loan book.
     "split-periods": lambda mart: reports.split_periods(mart.feature_store.read()),
     "default-rates": lambda mart: loans.default_rate_by_occupation(
         mart.label_store.read(), mart.silver["attributes"].read()
     ),
+    "vintages": lambda mart: loans.vintage_curves(mart.silver["lms"].read(), end=None),
     # The last model search.
     "elbow": lambda mart: reports.feature_count_elbow(mart.evaluation.read()),
     "leaderboard": lambda mart: reports.family_leaderboard(mart.evaluation.read()),
@@ -59,3 +64,17 @@ REPORTS: dict[str, Callable[[Datamart], DataFrame]] = {
     "alerts": lambda mart: reports.alerts(_summary(mart)),
     "banner": lambda mart: reports.decision_banner(_summary(mart)),
 }
+
+
+def shadow_comparison(mart: Datamart, bank: ModelBank) -> DataFrame:
+    """Every saved version that can score against the champion, on the stored out-of-time loans."""
+    champion, saved = bank.champion(), [bank.load(model.model_version) for model in bank.describe(F.lit(True))]
+    later = mart.feature_store.read().where(F.col("data_split") == policy.OUT_OF_TIME)
+    return shadows.compare(later, mart.label_store.read(), champion, [model for model in saved if model.can_score])
+
+
+# Reports that also need the saved models.
+MODEL_REPORTS: dict[str, Callable[[Datamart, ModelBank], DataFrame]] = {
+    "shadows": shadow_comparison,
+    "drift-causes": lambda mart, bank: drift.root_causes(mart.feature_store.read(), bank.champion()),
+}

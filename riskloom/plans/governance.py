@@ -4,19 +4,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom import policy
-from riskloom.plans.monitoring import VERSION_MONTH, with_streaks
+from riskloom.functions import display
+from riskloom.functions.stability import SIGNIFICANT, STABLE, WATCH, worst_status
+from riskloom.plans.drift import with_drift_counts
+from riskloom.plans.monitoring import VERSION_MONTH, streak
 
-SOURCE_INCIDENT = "resolve_source_incident"
-REFRESH = "refresh_challengers"
-REVIEW_PERFORMANCE = "review_performance"
-INVESTIGATE_DRIFT = "investigate_drift"
-CONTINUE = "continue_monitoring"
+REPAIR_SOURCE, REFRESH = "repair_source", "refresh"
+REVIEW_PERFORMANCE, REVIEW_DRIFT, CONTINUE = "review_performance", "review_drift", "continue"
 
 
 def coverage_incidents(coverage: DataFrame, material_loss: float = policy.MATERIAL_COVERAGE_LOSS) -> DataFrame:
-    """Compare each source's monthly coverage with its coverage of all earlier applications."""
-    earlier = Window.partitionBy("table_name").orderBy("snapshot_date").rowsBetween(Window.unboundedPreceding, -1)
-    usual = F.try_divide(F.sum("matched_count").over(earlier), F.sum("application_count").over(earlier))
+    """Compare each source's monthly coverage with its coverage of the development year, on which models learn.
+
+    That level never moves, so an outage stays an incident however long it lasts. Earlier months have no usual level.
+    """
+    year, source = F.year("snapshot_date"), Window.partitionBy("table_name")
+    matched, applications = (
+        F.sum(F.when(year == policy.DEVELOPMENT_YEAR, F.col(count))).over(source)
+        for count in ("matched_count", "application_count")
+    )
+    usual = F.when(year >= policy.DEVELOPMENT_YEAR, F.try_divide(matched, applications))
     incident = F.coalesce(F.col("coverage") < usual * (1 - material_loss), F.lit(False))
     return coverage.select(
         *("snapshot_date", "table_name", "application_count", "coverage"),
@@ -25,32 +32,38 @@ def coverage_incidents(coverage: DataFrame, material_loss: float = policy.MATERI
     )
 
 
-def refresh_decisions(
-    monitoring: DataFrame, coverage: DataFrame, sustained_months: int = policy.SUSTAINED_MONTHS
+def review(
+    monitoring: DataFrame, drift: DataFrame, coverage: DataFrame, sustained_months: int = policy.SUSTAINED_MONTHS
 ) -> DataFrame:
-    """The ``decision`` for each monitored month, with the evidence behind it.
+    """The ``action`` for each monitored month, with the evidence behind it.
 
-    Challengers are refreshed only when score drift and degraded performance have both lasted. A source
-    that lost coverage comes first: imputed values look like drift, and retraining would learn the outage.
+    A month is adverse if performance is degraded while scores or features drift, and challengers are refreshed
+    after enough such months in a row. A source incident comes first and ends the run: imputed values look like drift,
+    and retraining would learn the outage. Recall below the floor is escalated whatever its cause.
     """
-    lost = (
-        coverage_incidents(coverage)
-        .where("incident")
-        .groupBy("snapshot_date")
-        .agg(F.array_join(F.array_sort(F.collect_set("table_name")), ",").alias("lost_sources"))
-    )
-    decision = (
-        F.when(F.isnotnull("lost_sources"), SOURCE_INCIDENT)
-        .when(F.col("joint_streak") >= sustained_months, REFRESH)
-        .when(F.col("degraded_streak") > 0, REVIEW_PERFORMANCE)
-        .when(F.col("drift_streak") > 0, INVESTIGATE_DRIFT)
+    incidents = coverage_incidents(coverage).groupBy("snapshot_date").agg(F.bool_or("incident").alias("incident"))
+    features = F.when(F.col("significant_feature_count") > 0, SIGNIFICANT).when(F.col("watch_feature_count") > 0, WATCH)
+    status, incident = F.col("drift_status"), F.col("incident").eqNullSafe(True)
+    degraded = F.col("performance_drift_status").isin(WATCH, SIGNIFICANT)
+    action = (
+        F.when(incident, REPAIR_SOURCE)
+        .when(F.col("adverse_streak") >= sustained_months, REFRESH)
+        .when(degraded, REVIEW_PERFORMANCE)
+        .when(status == SIGNIFICANT, REVIEW_DRIFT)
+        .when(status == WATCH, WATCH)
         .otherwise(CONTINUE)
     )
     return (
-        with_streaks(monitoring)
-        .join(lost, "snapshot_date", "left")
+        with_drift_counts(monitoring, drift)
+        .join(incidents, "snapshot_date", "left")
+        .withColumn("drift_status", worst_status(F.col("data_drift_status"), features))
+        .withColumn("adverse_streak", streak(degraded & (status != STABLE) & ~incident))
         .select(
-            *(*VERSION_MONTH, "observation_status", "data_drift_status", "performance_drift_status"),
-            *("drift_streak", "degraded_streak", "joint_streak", "lost_sources", decision.alias("decision")),
+            *(*VERSION_MONTH, "recall", "performance_drift_status", "drift_status"),
+            display.status_tone(status).alias("tone"),
+            incident.alias("source_incident"),
+            (F.col("recall") < policy.RECALL_FLOOR).eqNullSafe(True).alias("escalate"),
+            "adverse_streak",
+            action.alias("action"),
         )
     )

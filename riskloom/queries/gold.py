@@ -6,7 +6,6 @@ from riskloom.jobs import medallion, reconciliation
 from riskloom.plans import features, governance, loans, quality, reports
 from riskloom.queries.portfolio import Portfolio
 from riskloom.sources.datamart import Datamart
-from riskloom.sources.schemas import FEATURE_SOURCES
 from riskloom.sources.scratch import materialize
 
 
@@ -58,6 +57,11 @@ def default_rate_by_occupation(spark: SparkSession, data_dir: str) -> DataFrame:
     return loans.default_rate_by_occupation(portfolio.labels, portfolio.silver("attributes"))
 
 
+def vintage_default_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each application month's arrears and cures by month on book, which show what the month-six label misses."""
+    return loans.vintage_curves(Portfolio(spark, data_dir).conformed("lms"))
+
+
 def feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return each loan's application-time predictors."""
     table = Datamart.scratch(spark).feature_store
@@ -67,13 +71,11 @@ def feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each month's applications that each feature source covers."""
-    portfolio = Portfolio(spark, data_dir)
-    sources = {source: portfolio.conformed(source) for source in FEATURE_SOURCES}
-    return quality.source_coverage(loans.applications(portfolio.conformed("lms")), sources)
+    return Portfolio(spark, data_dir).coverage()
 
 
 def feature_source_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each source's monthly coverage against its usual level, flagging material losses."""
+    """Each source's monthly coverage against its level in the development year, flagging material losses."""
     return governance.coverage_incidents(feature_source_coverage(spark, data_dir))
 
 

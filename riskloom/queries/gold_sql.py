@@ -101,6 +101,18 @@ STEPS = silver_sql.STEPS | {
         ) GROUP BY snapshot_date"""
         for source in FEATURE_SOURCES
     ),
+    "source_incidents": """
+        SELECT *, coalesce(coverage < usual_coverage * 0.8, false) AS incident FROM (
+            SELECT snapshot_date, table_name, application_count, coverage, (
+                SELECT sum(matched_count) / sum(application_count) FROM source_coverage AS usual
+                WHERE usual.table_name = month.table_name AND year(usual.snapshot_date) = 2023
+                    AND year(month.snapshot_date) >= 2023
+            ) AS usual_coverage
+            FROM source_coverage AS month
+        )""",
+    "months_on_book": """
+        SELECT loan_id, mob, arg_min(dpd, snapshot_date) >= 30 AS bad FROM repayment_status WHERE mob >= 0
+        GROUP BY ALL""",
     "split_periods": """
         SELECT data_split, min(snapshot_date) AS start_date, max(snapshot_date) AS end_date,
             count(DISTINCT snapshot_date) AS month_count, count(*) AS loan_count,
@@ -118,6 +130,7 @@ LOAN_SPLIT = statement(STEPS, "SELECT * FROM loan_split")
 SPLIT_PERIOD_SUMMARY = statement(STEPS, "SELECT * FROM split_periods")
 FEATURE_STORE = statement(STEPS, "SELECT * FROM feature_store")
 FEATURE_SOURCE_COVERAGE = statement(STEPS, "SELECT * FROM source_coverage")
+FEATURE_SOURCE_INCIDENTS = statement(STEPS, "SELECT * FROM source_incidents")
 
 LABEL_MATURITY = statement(
     STEPS,
@@ -127,16 +140,22 @@ LABEL_MATURITY = statement(
     FROM applications AS loan LEFT JOIN label_store USING (loan_id)""",
 )
 
-FEATURE_SOURCE_INCIDENTS = statement(
+VINTAGE_DEFAULT_CURVES = statement(
     STEPS,
     """
-    SELECT *, coalesce(coverage < usual_coverage * 0.8, false) AS incident FROM (
-        SELECT snapshot_date, table_name, application_count, coverage, (
-            SELECT sum(matched_count) / sum(application_count) FROM source_coverage AS earlier
-            WHERE earlier.table_name = month.table_name AND earlier.snapshot_date < month.snapshot_date
-        ) AS usual_coverage
-        FROM source_coverage AS month
-    )""",
+    SELECT application_date, mob, any_value(cohort_count) AS cohort_count, count(*) AS observed_count,
+        count(*) FILTER (bad) AS bad_count, count(*) FILTER (first_bad <= mob) AS ever_bad_count,
+        count(*) FILTER (first_bad = mob) AS first_bad_count, count(*) FILTER (was_bad AND NOT bad) AS cured_count,
+        bad_count / observed_count AS bad_rate
+    FROM (
+        SELECT month.*, earlier.bad AS was_bad,
+            min(month.mob) FILTER (month.bad) OVER (PARTITION BY month.loan_id) AS first_bad
+        FROM months_on_book AS month
+        ASOF LEFT JOIN months_on_book AS earlier ON month.loan_id = earlier.loan_id AND month.mob > earlier.mob
+    ) JOIN (
+        SELECT loan_id, snapshot_date AS application_date, count(*) OVER (PARTITION BY snapshot_date) AS cohort_count
+        FROM applications
+    ) USING (loan_id) GROUP BY 1, 2""",
 )
 
 SPLIT_CLASS_BALANCE = statement(

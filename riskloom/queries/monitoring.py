@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.jobs import monitoring as jobs
-from riskloom.jobs.governance import act_on_evidence
+from riskloom.jobs.governance import act_on_review
 from riskloom.jobs.training import train_champion
-from riskloom.plans import loans, monitoring, quality
+from riskloom.plans import drift, governance, monitoring
 from riskloom.plans.monitoring import MONITORING_SCHEMA, VERSION_MONTH
 from riskloom.queries.portfolio import Portfolio
 from riskloom.sources.datamart import Datamart
-from riskloom.sources.schemas import FEATURE_SOURCES, column_names
+from riskloom.sources.schemas import column_names
 from riskloom.sources.scratch import materialize
 
 
@@ -94,12 +94,31 @@ def drift_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def drift_root_cause(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each of the champion's inputs and months, whether its drift is due to missing or to changed values."""
+    portfolio = Portfolio(spark, data_dir)
+    champion = portfolio.champion()
+    return drift.root_causes(materialize(portfolio.features_for([champion])), champion)
+
+
+def _review(portfolio: Portfolio, score_log: DataFrame, coverage: DataFrame) -> DataFrame:
+    """The governance review of the months that a score log has for versions that were ever champion."""
+    versions = portfolio.versions.where("promoted")
+    predictions = materialize(monitoring.current_predictions(score_log, versions))
+    feature_drift = portfolio.feature_drift
+    return governance.review(monitoring.monitor(predictions, portfolio.labels, versions), feature_drift, coverage)
+
+
+def governance_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return the escalation flag and the action for every logged month of every past and present champion."""
+    portfolio, table = Portfolio(spark, data_dir), Datamart.scratch(spark).governance_review
+    table.overwrite(_review(portfolio, portfolio.score_log.union(portfolio.champion_score_log), portfolio.coverage()))
+    return table.read()
+
+
 def drift_triggered_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The governance decision for every monitored month, retraining challengers if the current one asks for it."""
+    """The governance review of the score log, retraining challengers if its current month asks for it."""
     portfolio = Portfolio(spark, data_dir)
+    review = materialize(_review(portfolio, portfolio.score_log, portfolio.coverage(end=None)))
     bank = portfolio.working_bank()
-    sources = {source: portfolio.conformed(source) for source in FEATURE_SOURCES}
-    coverage = quality.source_coverage(loans.applications(portfolio.conformed("lms"), end=None), sources)
-    return act_on_evidence(
-        bank, portfolio.monitoring, coverage, lambda **notes: train_champion(portfolio.gold_datamart(), bank, **notes)
-    )
+    return act_on_review(bank, review, lambda **notes: train_champion(portfolio.gold_datamart(), bank, **notes))

@@ -75,20 +75,27 @@ def monitoring_steps(name: str, predictions: str, keys: str, labels: str = "labe
     }
 
 
-STEPS = gold_sql.STEPS | {
-    "current_predictions": """
+def current_scores(log: str) -> str:
+    """A select of each version's last usable score of each loan in a log."""
+    return f"""
         SELECT loan_id, customer_id, snapshot_date, data_split, model_name, model_version, default_probability,
             decision_threshold, (default_probability >= decision_threshold)::INTEGER AS predicted_label
-        FROM score_log JOIN model_bank USING (model_version) WHERE default_probability BETWEEN 0 AND 1
+        FROM {log} JOIN model_bank USING (model_version) WHERE default_probability BETWEEN 0 AND 1
         QUALIFY row_number() OVER (
             PARTITION BY model_version, loan_id ORDER BY prediction_created_at_utc DESC, default_probability DESC,
                 snapshot_date DESC, data_split DESC, customer_id DESC
-        ) = 1""",
+        ) = 1"""
+
+
+STEPS = gold_sql.STEPS | {
+    "current_predictions": current_scores("score_log"),
+    "served_predictions": current_scores("(FROM score_log UNION ALL FROM champion_score_log)"),
     "score_bins": bins("(SELECT model_version, score_cuts AS cuts, score_shares FROM model_bank)"),
     "early_labels": "SELECT * FROM label_store WHERE label_observation_date <= DATE '2024-09-01'",
     **monitoring_steps("monitoring", "current_predictions", "model_version, snapshot_date"),
     **monitoring_steps("split_monitoring", "current_predictions", "model_version, snapshot_date, data_split"),
     **monitoring_steps("early_monitoring", "current_predictions", "model_version, snapshot_date", "early_labels"),
+    **monitoring_steps("served_monitoring", "served_predictions", "model_version, snapshot_date"),
     "train_scores": """
         SELECT model_version, default_probability AS value FROM current_predictions WHERE data_split = 'train'""",
     "train_score_cuts": decile_cuts("train_scores", "model_version"),
@@ -148,6 +155,32 @@ MATURED_LABEL_REFRESH = statement(
     FROM monitoring AS latest JOIN early_monitoring AS earlier USING (model_version, snapshot_date)""",
 )
 
+GOVERNANCE_REVIEW = statement(
+    STEPS,
+    """
+    SELECT * EXCLUDE (degraded, marks), len(regexp_extract(marks, '1*$'))::INTEGER AS adverse_streak,
+        CASE WHEN source_incident THEN 'repair_source' WHEN adverse_streak >= 3 THEN 'refresh'
+            WHEN degraded THEN 'review_performance' WHEN tone = 'alert' THEN 'review_drift'
+            WHEN tone = 'watch' THEN 'watch' ELSE 'continue' END AS action
+    FROM (
+        SELECT *, string_agg((degraded AND tone <> 'stable' AND NOT source_incident)::INTEGER, '') OVER (
+            PARTITION BY model_version ORDER BY snapshot_date
+        ) AS marks
+        FROM (
+            SELECT model_version, snapshot_date, recall, performance_drift_status,
+                CASE WHEN significant_feature_count > 0 THEN 'significant_drift'
+                    WHEN watch_feature_count > 0 AND data_drift_status = 'stable' THEN 'watch'
+                    ELSE data_drift_status END AS drift_status,
+                replace(drift_status, 'significant_drift', 'alert') AS tone,
+                snapshot_date IN (SELECT snapshot_date FROM source_incidents WHERE incident) AS source_incident,
+                coalesce(recall < 0.70, false) AS escalate,
+                performance_drift_status IN ('watch', 'significant_drift') AS degraded
+            FROM served_monitoring LEFT JOIN drift_counts USING (model_version, snapshot_date)
+            WHERE model_version IN (SELECT model_version FROM model_bank WHERE promoted)
+        )
+    )""",
+)
+
 DRIFT_STREAKS = statement(
     STEPS,
     """

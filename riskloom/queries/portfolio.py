@@ -1,6 +1,7 @@
 """A lender's folder of Parquet tables, and what the queries derive from it."""
 
 from collections.abc import Iterable, Sequence
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,23 +11,38 @@ from riskloom import policy
 from riskloom.jobs.medallion import write_gold
 from riskloom.models.bank import ModelBank, read_champion, read_models
 from riskloom.models.saved import SavedModel
+from riskloom.operators.frames import MAX_BROADCAST_CELLS
 from riskloom.operators.joins import key_filter
-from riskloom.plans import drift, evaluation, features, loans, monitoring, silver
+from riskloom.plans import drift, evaluation, features, loans, monitoring, quality, silver
 from riskloom.session import run_concurrently
-from riskloom.sources import schemas
+from riskloom.sources import files, schemas
 from riskloom.sources.datamart import Datamart
 from riskloom.sources.scratch import materialize
 
 
 class Portfolio:
-    """The tables ``<name>.parquet`` of one folder. Derived frames are built on first use, once per instance."""
-
-    def __init__(self, spark: SparkSession, data_dir: str):
+    """The tables ``<name>.parquet`` of one folder. Derived frames are built on first use, once per instance.
+
+    A missing table is an error, unless it is to count as empty. The keys of at most ``max_broadcast_keys``
+    applications are broadcast to thin the sources.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        missing_as_empty: bool = False,
+        max_broadcast_keys: int = MAX_BROADCAST_CELLS,
+    ):
         self.spark = spark
         self.data_dir = data_dir
+        self.missing_as_empty = missing_as_empty
+        self.max_broadcast_keys = max_broadcast_keys
 
     def _table(self, name: str, schema: StructType | str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.data_dir}/{name}.parquet")
+        path = f"{self.data_dir}/{name}.parquet"
+        absent = self.missing_as_empty and not files.exists(self.spark, path)
+        return self.spark.read.schema(schema).parquet(*([] if absent else [path]))
 
     def raw(self, source: str) -> DataFrame:
         """A source as it was delivered, all text."""
@@ -53,6 +69,11 @@ class Portfolio:
         """The scores that deployed models have logged."""
         return self._table("score_log", schemas.SCORE_LOG)
 
+    @cached_property
+    def champion_score_log(self) -> DataFrame:
+        """The scores that the serving system has logged for the champion."""
+        return self._table("champion_score_log", schemas.SCORE_LOG)
+
     @cached_property
     def candidates(self) -> DataFrame:
         """The candidates of the last challenger search."""
@@ -97,9 +118,15 @@ class Portfolio:
         """The loans that have a split."""
         return loans.with_split(self.book)
 
+    def coverage(self, end: date | None = policy.MODELLING_END) -> DataFrame:
+        """How many of each month's applications, up to a date, each feature source covers."""
+        sources = {source: self.conformed(source) for source in schemas.FEATURE_SOURCES}
+        return quality.source_coverage(loans.applications(self.conformed("lms"), end=end), sources)
+
     def _feature_sources(self, applications: DataFrame) -> list[DataFrame]:
         """The feature sources, cleaned only as far as these applications need them."""
-        narrow, keys = key_filter(applications, silver.CUSTOMER_MONTH), list(map(silver.cleaned, silver.CUSTOMER_MONTH))
+        narrow = key_filter(applications, silver.CUSTOMER_MONTH, self.max_broadcast_keys)
+        keys = list(map(silver.cleaned, silver.CUSTOMER_MONTH))
         tables = {name: silver.silver_table(narrow(self.raw(name), keys), name) for name in schemas.FEATURE_SOURCES}
         return features.customer_features(tables)
 

@@ -62,7 +62,7 @@ def _loans_with_long_ids(template: dict) -> list[dict]:
 
 
 def _extra_rows(name: str, rows: list[dict], chance: random.Random) -> list[dict]:
-    if name.startswith("model_"):
+    if name.startswith(("model_", "champion_")):
         return []
     if name == "holdout_scores":
         added = [chance.choice(rows) | {"default_probability": value} for value in PROBABILITIES * 20]
@@ -83,7 +83,7 @@ def _extra_rows(name: str, rows: list[dict], chance: random.Random) -> list[dict
 
 def write_awkward_tables(source_dir: str, target: Path) -> None:
     chance = random.Random(7)
-    for pattern in ("raw_*", "score_log*", "holdout_scores*", "model_*"):
+    for pattern in ("raw_*", "*score_log*", "holdout_scores*", "model_*"):
         for path in sorted(Path(source_dir).glob(pattern)):
             table = pq.read_table(path)
             rows = table.to_pylist()

@@ -4,24 +4,29 @@ from datetime import date
 
 import pytest
 
-from riskloom.jobs.governance import act_on_evidence, refresh_on_drift
+from riskloom.jobs.governance import act_on_review, refresh_on_drift, write_review
 from riskloom.models import candidates
 from riskloom.operators.frames import local_frame
+from riskloom.plans import governance
+from riskloom.plans.drift import DRIFT_SCHEMA
 from riskloom.plans.monitoring import MONITORING_SCHEMA
-from riskloom.queries import gold_sql, monitoring, monitoring_sql
-from tests.support import assert_matches_sql, run_sql
+from riskloom.queries import monitoring, monitoring_sql
+from riskloom.sources.scratch import materialize
+from tests.support import assert_matches_sql, files_under
 
 CALM, DRIFTING, DEGRADED = ("stable", "stable"), ("watch", "stable"), ("stable", "watch")
 BOTH, PENDING = ("significant_drift", "watch"), ("watch", "labels_pending")
+COVERAGE_SCHEMA = "snapshot_date date, table_name string, application_count long, matched_count long, coverage double"
 
 
-def monitored(statuses):
+def monitored(statuses, version="v1", recall=0.8):
     """Monitoring rows from January 2024 on, each given by its data and performance status."""
     return [
         {
-            "model_version": "v1",
+            "model_version": version,
             "snapshot_date": date(2024, month, 1),
             "observation_status": performance if performance == "labels_pending" else "observed",
+            "recall": None if performance == "labels_pending" else recall,
             "data_drift_status": data,
             "performance_drift_status": performance,
         }
@@ -31,60 +36,89 @@ def monitored(statuses):
 
 @pytest.fixture
 def review(spark, bank):
-    """Review months given by their two statuses; returns the decisions and the retrainings so far."""
+    """Review months with v1 as champion, given the percentage that a source covers in each; it is usually 90.
+
+    Returns the reviewed months and the retrainings so far.
+    """
     retrained = []
+    bank.point_to("v1")
 
     def retrain(**notes):
         retrained.append(notes)
         bank.write_registry(notes | {"latest_challenger_promoted": True})
         return bank.registry()
 
-    def run(statuses, matched=None):
-        months = monitored(statuses)
-        coverage = [
-            month | {"table_name": "clickstream", "application_count": 100, "matched_count": n, "coverage": n / 100}
-            for month, n in zip(months, matched or [90] * len(months))
-        ]
-        schema = "snapshot_date date, table_name string, application_count long, matched_count long, coverage double"
-        frames = local_frame(spark, months, MONITORING_SCHEMA), local_frame(spark, coverage, schema)
-        return act_on_evidence(bank, *frames, retrain).orderBy("snapshot_date").collect(), retrained
+    def run(months, matched=(), drift=()):
+        covered = {date(2023, 6, 1): 90} | {date(2024, month, 1): n for month, n in enumerate(matched, start=1)}
+        source = {"table_name": "clickstream", "application_count": 100}
+        coverage = [dict(source, snapshot_date=day, matched_count=n, coverage=n / 100) for day, n in covered.items()]
+        tables = [(months, MONITORING_SCHEMA), (drift, DRIFT_SCHEMA), (coverage, COVERAGE_SCHEMA)]
+        reviewed = materialize(governance.review(*[local_frame(spark, *table) for table in tables]))
+        return act_on_review(bank, reviewed, retrain).orderBy("model_version", "snapshot_date").collect(), retrained
 
     return run
 
 
 def test_sustained_drift_with_degraded_performance_retrains_once(review):
-    for _ in range(2):
-        months, retrained = review([CALM, BOTH, BOTH, BOTH, PENDING])
+    for first_call in (True, False):
+        months, retrained = review(monitored([CALM, BOTH, BOTH, BOTH, PENDING]))
         assert retrained == [{"refresh_evidence": "v1/2024-04-01"}]
-        assert [(row.is_current, row.promoted) for row in months if row.refreshed] == [(True, True)]
-        assert months[3].decision == "refresh_challengers"
+        assert [row for row in months if row.is_current or row.refreshed or row.refreshed_before] == [months[3]]
+        assert (months[3].action, months[3].promoted) == ("refresh", True)
+        assert (months[3].refreshed, months[3].refreshed_before) == (first_call, not first_call)
 
 
 def test_either_signal_alone_or_a_broken_streak_does_not_retrain(review):
-    months, retrained = review([DRIFTING] * 3 + [DEGRADED] * 3 + [BOTH, BOTH, CALM, BOTH])
+    statuses = [DRIFTING] * 3 + [("significant_drift", "stable")] + [DEGRADED] * 3 + [BOTH, BOTH, CALM, BOTH]
+    months, retrained = review(monitored(statuses))
     assert not retrained
-    assert [row.decision for row in months] == (
-        ["investigate_drift"] * 3 + ["review_performance"] * 5 + ["continue_monitoring", "review_performance"]
+    assert [row.action for row in months] == (
+        ["watch"] * 3 + ["review_drift"] + ["review_performance"] * 5 + ["continue", "review_performance"]
     )
+    assert [row.tone for row in months[2:5]] == ["watch", "alert", "stable"]
+
+
+def test_feature_drift_counts_like_score_drift(review):
+    months = monitored([DEGRADED] * 3)
+    reviewed, retrained = review(months, drift=[month | {"drift_status": "watch"} for month in months])
+    assert [row.adverse_streak for row in reviewed] == [1, 2, 3] and retrained
 
 
 def test_a_source_that_lost_coverage_holds_the_refresh_back(review):
-    months, retrained = review([CALM, BOTH, BOTH, BOTH], matched=[90, 88, 80, 40])
+    months, retrained = review(monitored([CALM, BOTH, BOTH, BOTH]), matched=[90, 88, 80, 40])
     assert not retrained
-    assert (months[-1].decision, months[-1].lost_sources) == ("resolve_source_incident", "clickstream")
+    assert (months[-1].action, months[-1].source_incident, months[-1].escalate) == ("repair_source", True, False)
+
+
+def test_a_lasting_outage_never_becomes_the_usual_level_and_low_recall_is_still_escalated(review):
+    months, retrained = review(monitored([BOTH] * 11 + [PENDING], recall=0.69), matched=[60] * 12)
+    assert not retrained and {row.action for row in months} == {"repair_source"}
+    assert [row.escalate for row in months] == [True] * 11 + [False]
+
+
+def test_an_outage_inside_the_streak_ends_it(review):
+    months, retrained = review(monitored([BOTH] * 5), matched=[90, 90, 10, 10, 90])
+    assert not retrained and [row.adverse_streak for row in months] == [1, 2, 0, 0, 1]
+
+
+def test_the_champion_decides_rather_than_a_newer_undeployed_version(review):
+    assert not review(monitored([CALM] * 3) + monitored([BOTH] * 3, "v2"))[1]
+    assert review(monitored([BOTH] * 3) + monitored([CALM] * 3, "v2"))[1] == [{"refresh_evidence": "v1/2024-03-01"}]
 
 
 def test_old_evidence_and_no_evidence_do_not_retrain(review):
     assert review([]) == ([], [])
-    assert not review([BOTH, BOTH, BOTH, CALM])[1]
+    assert not review(monitored([BOTH, BOTH, BOTH, CALM]))[1]
 
 
 def test_a_refresh_on_stored_tables_saves_one_challenger(spark, built_mart, adopted_bank):
-    built_mart.monitoring.overwrite(local_frame(spark, monitored([BOTH] * 3), MONITORING_SCHEMA))
-    saved = adopted_bank.versions.read().count()
+    months = monitored([BOTH] * 3, adopted_bank.champion_version())
+    built_mart.monitoring.overwrite(local_frame(spark, months, MONITORING_SCHEMA))
+    saved, untouched = adopted_bank.versions.read().count(), files_under(adopted_bank.root)
+    assert write_review(built_mart).count() == 3 and files_under(adopted_bank.root) == untouched
     for _ in range(2):
         decisions = refresh_on_drift(built_mart, adopted_bank, candidates=candidates.of_family(candidates.LOGISTIC)[:1])
-        (acted,), registry = decisions.where("refreshed").collect(), adopted_bank.registry()
+        (acted,), registry = decisions.where("refreshed OR refreshed_before").collect(), adopted_bank.registry()
         assert acted.promoted == registry["latest_challenger_promoted"]
         assert acted.champion_model == adopted_bank.champion().model_name
         assert adopted_bank.versions.read().count() == saved + 1
@@ -92,11 +126,9 @@ def test_a_refresh_on_stored_tables_saves_one_challenger(spark, built_mart, adop
 
 def test_the_logged_drift_is_put_down_to_the_clickstream_outage(spark, data_dir):
     decisions = monitoring.drift_triggered_refresh(spark, data_dir)
-    streaks = run_sql(monitoring_sql.DRIFT_STREAKS, data_dir).column_names
-    assert_matches_sql(decisions.select(*streaks), monitoring_sql.DRIFT_STREAKS, data_dir)
-    incidents = f"SELECT DISTINCT snapshot_date FROM ({gold_sql.FEATURE_SOURCE_INCIDENTS}) WHERE incident"
-    in_2024 = "year(snapshot_date) = 2024 AND day(snapshot_date) = 1"
-    held_back = decisions.where(f"decision = 'resolve_source_incident' AND {in_2024}").select("snapshot_date")
-    assert_matches_sql(held_back.distinct(), f"{incidents} AND {in_2024}", data_dir)
+    in_window = "snapshot_date <= DATE '2024-12-01'"
+    logged = "model_version NOT IN (SELECT model_version FROM champion_score_log)"
+    expected = f"FROM ({monitoring_sql.GOVERNANCE_REVIEW}) WHERE {in_window} AND {logged}"
+    assert_matches_sql(decisions.where(in_window).select(*decisions.columns[:10]), expected, data_dir)
     (current,) = decisions.where("is_current").collect()
-    assert (current.snapshot_date, current.lost_sources, current.refreshed) == (date(2024, 12, 1), "clickstream", False)
+    assert (current.snapshot_date, current.action, current.refreshed) == (date(2024, 12, 1), "repair_source", False)
