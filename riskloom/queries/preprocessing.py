@@ -11,7 +11,7 @@ from riskloom.plans import drift
 from riskloom.plans.features import numeric_features, text_features
 from riskloom.queries.portfolio import Portfolio
 from riskloom.sources.datamart import Datamart
-from riskloom.sources.scratch import materialize
+from riskloom.sources.scratch import materialize, stage
 
 
 def _numeric_stats(spark: SparkSession, data_dir: str, exact: bool) -> DataFrame:
@@ -33,7 +33,7 @@ def numeric_stats_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardized_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every loan's numeric features, imputed, capped and standardised with exact train statistics."""
-    features = materialize(Portfolio(spark, data_dir).features)
+    features = stage(Portfolio(spark, data_dir).features, "data_split")
     scaler = Preprocessor(numeric_stats=fit_numeric_stats(features, exact=True))
     return scaler.transform(features).select("loan_id", "snapshot_date", "data_split", *scaler.scaled_names)
 
@@ -57,7 +57,8 @@ def one_hot_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the model-ready store with its metadata, and return its scaled values and set indicators."""
     mart = Datamart.scratch(spark)
-    preprocessor = medallion.write_model_store(mart, materialize(Portfolio(spark, data_dir).features))
+    mart.feature_store.overwrite(Portfolio(spark, data_dir).features)
+    preprocessor = medallion.write_model_store(mart, mart.feature_store.read(), clustered=True)
     hot_columns = F.array_join(F.sort_array(preprocessor.hot_cells()["encoded_column_name"]), ",")
     return mart.model_feature_store.read().select(
         "loan_id", "snapshot_date", "data_split", hot_columns.alias("hot_columns"), *preprocessor.scaled_names
@@ -66,7 +67,7 @@ def model_feature_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_input_values(features: DataFrame) -> tuple[DataFrame, list[str]]:
     """A feature store with the ``input_values`` of exactly fitted preprocessing, and the inputs' names."""
-    features = materialize(features)
+    features = stage(features, "data_split")
     preprocessor = Preprocessor.fit(features, exact=True)
     return with_input_values(features, preprocessor.inputs), preprocessor.feature_names
 

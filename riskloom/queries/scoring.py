@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom import policy
 from riskloom.jobs import runs, scoring
 from riskloom.operators.calendar import on_dates
+from riskloom.plans import loans, shadows
 from riskloom.plans.monitoring import PREDICTION_SCHEMA
 from riskloom.queries.portfolio import Portfolio
 from riskloom.sources.datamart import Datamart
@@ -25,10 +26,17 @@ def batch_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the champion's prediction for every loan."""
     portfolio, mart = Portfolio(spark, data_dir), Datamart.scratch(spark)
     champion = portfolio.champion()
-    scoring.write_predictions(mart, champion, materialize(portfolio.features_for([champion])))
+    scoring.write_predictions(mart, champion, portfolio.features, book=portfolio.split_loans)
     return mart.predictions.read().select(*column_names(PREDICTION_SCHEMA))
 
 
+def shadow_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each other usable scorecard would decide differently from the champion on out-of-time loans, by month."""
+    portfolio = Portfolio(spark, data_dir)
+    champion, later = portfolio.champion(), portfolio.features_where(loans.start_year() > policy.DEVELOPMENT_YEAR)
+    return shadows.compare(later, portfolio.labels, champion, portfolio.models("intercept IS NOT NULL"))
+
+
 def monthly_inference_upsert(
     spark: SparkSession, data_dir: str, months: tuple[date, ...] = (policy.MODELLING_END, policy.MODELLING_END)
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """DuckDB statements of scoring with a linear champion."""
 
-from riskloom.queries import monitoring_sql
+from riskloom.queries import gold_sql, monitoring_sql
+from riskloom.queries.preprocessing_sql import IN_BIN, stability_term
 from riskloom.queries.sql_steps import statement
 
 STEPS = monitoring_sql.STEPS | {
@@ -18,6 +19,24 @@ STEPS = monitoring_sql.STEPS | {
         SELECT month.*, coalesce(significant_feature_count, 0) AS significant_feature_count,
             coalesce(watch_feature_count, 0) AS watch_feature_count
         FROM champion_monitoring AS month LEFT JOIN drift_counts USING (model_version, snapshot_date)""",
+    "later_scores": "SELECT * FROM linear_scores WHERE data_split = 'oot'",
+    **monitoring_sql.monitoring_steps("later", "later_scores", "model_version, snapshot_date"),
+    "champion_cells": """
+        SELECT feature_name, input_values.snapshot_date, data_split,
+            CASE WHEN filled.loan_id IS NOT NULL THEN input_values.value END AS value
+        FROM input_values SEMI JOIN champion USING (model_version)
+        JOIN model_inputs USING (model_version, feature_name) JOIN loan_split USING (loan_id)
+        LEFT JOIN (
+            SELECT loan_id, feature_name AS source_column FROM numeric_cells WHERE value IS NOT NULL
+            UNION ALL SELECT loan_id, feature_name FROM text_cells WHERE value IS NOT NULL
+        ) AS filled USING (loan_id, source_column)""",
+    "present_shares": f"""
+        SELECT feature_name, snapshot_date, bin_number, avg((value IS NULL)::INTEGER) AS missing_share,
+            count(value) FILTER ({IN_BIN}) / nullif(count(value), 0) AS share
+        FROM (
+            SELECT feature_name, snapshot_date, value FROM champion_cells
+            UNION ALL SELECT feature_name, NULL, value FROM champion_cells WHERE data_split = 'train'
+        ) JOIN (FROM input_bins SEMI JOIN champion USING (model_version)) USING (feature_name) GROUP BY ALL""",
 }
 
 CURRENT_PREDICTIONS = statement(STEPS, "SELECT * FROM current_predictions")
@@ -30,6 +49,47 @@ MONTHLY_INFERENCE_UPSERT = statement(
     UNION ALL SELECT * FROM champion_scores WHERE snapshot_date = DATE '2024-12-01'""",
 )
 
+SHADOW_MODEL_COMPARISON = statement(
+    STEPS,
+    f"""
+    SELECT changes.*, own.recall, own.pr_auc, deployed.recall AS champion_recall, deployed.pr_auc AS champion_pr_auc
+    FROM (
+        SELECT shadow.model_version, shadow.snapshot_date, count(*) AS loan_count,
+            count(*) FILTER (shadow.predicted_label > live.predicted_label) AS newly_flagged,
+            count(*) FILTER (shadow.predicted_label < live.predicted_label) AS newly_cleared,
+            count(*) FILTER (shadow.predicted_label > live.predicted_label AND label = 1) AS defaults_gained,
+            count(*) FILTER (shadow.predicted_label < live.predicted_label AND label = 1) AS defaults_lost,
+            avg(abs(shadow.default_probability - live.default_probability)) AS mean_score_gap
+        FROM later_outcomes AS shadow JOIN champion_scores AS live USING (loan_id)
+        WHERE shadow.model_version <> live.model_version AND shadow.model_version IN (
+            SELECT model_version FROM model_bank
+            WHERE intercept IS NOT NULL AND model_family IS NOT NULL AND governance_score IS NOT NULL
+            EXCEPT SELECT model_version FROM model_inputs
+            WHERE source_column NOT IN {(*gold_sql.NUMERIC_FEATURES, *gold_sql.TEXT_FEATURES)}
+        ) GROUP BY ALL
+    ) AS changes JOIN later_performance AS own USING (model_version, snapshot_date)
+    JOIN (FROM later_performance SEMI JOIN champion USING (model_version)) AS deployed USING (snapshot_date)""",
+)
+
+DRIFT_ROOT_CAUSE = statement(
+    STEPS,
+    f"""
+    SELECT snapshot_date, feature_name, drift_status, missing_share, train_missing_share,
+        {stability_term("missing_share", "train_missing_share")}
+            + {stability_term("(1 - missing_share)", "(1 - train_missing_share)")} AS missing_csi,
+        present_csi,
+        CASE WHEN drift_status = 'stable' THEN 'none'
+            WHEN present_csi IS NULL OR round(present_csi, 9) < round(missing_csi, 9) THEN 'missing_values'
+            ELSE 'changed_values' END AS cause
+    FROM (
+        SELECT feature_name, month.snapshot_date, month.missing_share, train.missing_share AS train_missing_share,
+            sum({stability_term("month.share", "train.share")}) FILTER (month.share + train.share IS NOT NULL)
+                AS present_csi
+        FROM present_shares AS month JOIN present_shares AS train USING (feature_name, bin_number)
+        WHERE train.snapshot_date IS NULL GROUP BY ALL
+    ) JOIN (FROM feature_drift SEMI JOIN champion USING (model_version)) USING (snapshot_date, feature_name)""",
+)
+
 MONTHLY_BACKFILL = statement(
     STEPS, "SELECT * FROM champion_months WHERE year(snapshot_date) = 2024 AND day(snapshot_date) = 1"
 )

@@ -5,10 +5,16 @@ from datetime import date
 
 import pytest
 
+from riskloom.models import preprocessing
 from riskloom.operators.calendar import on_dates
+from riskloom.operators.frames import collect_bounded
 from riskloom.plans import loans
-from riskloom.sources.schemas import SOURCES
-from tests.support import final_plan
+from riskloom.plans.monitoring import PREDICTION_SCHEMA
+from riskloom.queries import gold_sql, scoring_sql
+from riskloom.queries.portfolio import Portfolio
+from riskloom.sources.schemas import SOURCES, column_names
+from riskloom.sources.scratch import stage
+from tests.support import assert_matches_sql, final_plan
 
 JIT_METHOD_LIMIT = 8000
 
@@ -40,6 +46,28 @@ def test_scoring_a_month_prunes_partitions_and_does_not_shuffle(built_mart, port
     assert re.search(r"PartitionFilters: \[[^]]*2024-12-01", plan) and "Exchange" not in plan
 
 
+def test_features_and_scores_are_the_same_when_the_applications_are_too_many_to_broadcast(
+    spark, data_dir, no_auto_broadcast
+):
+    large = Portfolio(spark, data_dir, max_broadcast_keys=0)
+    assert_matches_sql(large.features, gold_sql.FEATURE_STORE, data_dir)
+    assert "Broadcast" not in final_plan(large.features)
+    predictions = large.champion().predict(large.features).select(*column_names(PREDICTION_SCHEMA))
+    assert_matches_sql(predictions, scoring_sql.BATCH_INFERENCE, data_dir)
+
+
+def test_the_preprocessing_fit_reads_only_train_partitions(built_mart, monkeypatch):
+    plans = []
+
+    def recorded(rows, *args):
+        plans.append(final_plan(rows))
+        return collect_bounded(rows, *args)
+
+    monkeypatch.setattr(preprocessing, "collect_bounded", recorded)
+    preprocessing.Preprocessor.fit(stage(built_mart.feature_store.read(), "data_split"))
+    assert plans and all(re.search(r"PartitionFilters: \[[^]]*data_split#\d+ = train", plan) for plan in plans)
+
+
 def test_generated_code_stays_short_enough_for_the_jit(portfolio, capsys):
     scored = portfolio.champion().predict(portfolio.features)
     for rows in [*map(portfolio.silver, SOURCES), scored, portfolio.feature_drift]:
