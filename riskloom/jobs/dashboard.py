@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom import policy
-from riskloom.functions.display import finite
+from riskloom.functions.display import finite, status_tone
 from riskloom.models.bank import ModelBank
 from riskloom.operators.frames import collect_bounded, local_frame, union_named
 from riskloom.plans import reports
@@ -21,6 +21,8 @@ from riskloom.sources.schemas import column_names
 
 SECTION_SCHEMA = "section string, selected_month date, item_count bigint, content string"
 LIMITS = {
+    "p0_name": policy.PRIORITY_METRICS[0],
+    "p1_name": policy.PRIORITY_METRICS[1],
     "p0_minimum": policy.RECALL_FLOOR,
     "thresholds": {"stable_upper": policy.STABLE_BELOW, "watch_upper": policy.WATCH_UP_TO},
 }
@@ -87,5 +89,8 @@ def publish_dashboard(mart: Datamart, bank: ModelBank, month: date | None = None
         document = {"ready": True, "selected_month": shown.snapshot_date.isoformat()}
         document |= {row.section: json.loads(row.content) for row in sections}
         document["period_summary"] = _period_summary(document)
+        statuses = [name for name in shown.asDict() if name.endswith("_status")]
+        tones = mart.spark.range(1).select(*[status_tone(F.lit(shown[name])).alias(name) for name in statuses])
+        document |= {"tones": tones.first().asDict(), "model_registry": bank.registry() or {}}
     files.write_json(mart.spark, mart.dashboard_path, document | LIMITS)
     return local_frame(mart.spark, [row.asDict() for row in sections], SECTION_SCHEMA)

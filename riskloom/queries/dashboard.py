@@ -50,8 +50,11 @@ def decision_banner(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_document(spark: SparkSession, data_dir: str, month: date | None = policy.MODELLING_END) -> DataFrame:
-    """Fill a datamart with the logged results, publish its dashboard document and return the sections."""
-    portfolio = Portfolio(spark, data_dir)
+    """Fill a datamart with the logged results, publish its dashboard document and return the sections.
+
+    An input table that is missing counts as empty.
+    """
+    portfolio = Portfolio(spark, data_dir, missing_as_empty=True)
     mart = portfolio.gold_datamart(model_store=False)
     bank, *_ = run_concurrently(
         spark,
