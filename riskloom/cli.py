@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom import policy
 from riskloom.errors import RiskloomError
-from riskloom.jobs import dashboard, governance, medallion, monitoring, reports, runs, scoring, training
+from riskloom.jobs import dashboard, deliveries, governance, medallion, monitoring, reports, runs, scoring, training
 from riskloom.models.bank import ModelBank
 from riskloom.session import build_session, local_session
 from riskloom.sources import schemas
@@ -20,12 +21,15 @@ from riskloom.streaming import arrivals, clickstream, ledger, scores
 
 log = logging.getLogger(__name__)
 
+SHOWN_ROWS = 100
+
 _DATE = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _FLAG = {"action": "store_true"}
 OPTIONS = {
     "--extracts": {"required": True, "help": "folder with the four CSV extracts"},
     "--fold-case": _FLAG | {"help": "accept header names in any case"},
     "--single-line": _FLAG | {"help": "no value spans lines, so large files can be split between tasks"},
+    "--monthly-files": _FLAG | {"help": "each file holds one month or few, so Bronze needs no shuffle"},
     "--force": _FLAG | {"help": "rebuild even what is complete"},
     "--start-date": _DATE | {"help": "first application date to keep"},
     "--end-date": _DATE | {"default": policy.MODELLING_END, "help": "last application date to keep (%(default)s)"},
@@ -33,6 +37,7 @@ OPTIONS = {
     "--skip-training": _FLAG | {"help": "leave out training, scoring and monitoring"},
     "--profile": _FLAG | {"help": "show row counts per table and split, and ten labels"},
     "--force-refresh": _FLAG | {"help": "train challengers even if there is a champion"},
+    "--no-refresh": _FLAG | {"help": "only write the review table, and train nothing"},
     "--snapshot-date": _DATE | {"help": "the one month to work on"},
     "--past-champions": _FLAG | {"help": "also measure the inputs of earlier champions"},
     "--first-month": _DATE | {"required": True},
@@ -40,14 +45,14 @@ OPTIONS = {
     "--known-through": _DATE | {"required": True, "help": "last label date that monitoring has already seen"},
     "--versions": {"required": True, "help": "Parquet table of model versions"},
     "--inputs": {"required": True, "help": "Parquet table of their inputs"},
-    "name": {"choices": list(reports.REPORTS)},
-    "--output": {"help": "new folder to write the whole report to, as Parquet, instead of showing its first rows"},
+    "name": {"choices": [*reports.REPORTS, *reports.MODEL_REPORTS]},
+    "--output": {"help": "new folder to write the whole report to, as Parquet; only its first rows are ever shown"},
     "job": {"choices": ["bronze", "silver", "labels", "scoring", "clickstream", "stability"]},
     "--inbox": {"required": True, "help": "folder in which the files arrive"},
     "--progress": {"required": True, "help": "shared folder for the job's saved progress"},
     "--interval": {"help": "keep running and look for files this often, as in '1 minute'"},
 }
-_CSV = ("--extracts", "--fold-case", "--single-line")
+_CSV = ("--extracts", "--fold-case", "--single-line", "--monthly-files")
 _GOLD = ("--start-date", "--end-date", "--skip-model-store")
 COMMANDS = {
     "run": ("rebuild everything, train, score and monitor", *_CSV, *_GOLD, "--skip-training", "--profile"),
@@ -55,6 +60,7 @@ COMMANDS = {
     "silver": ("clean Bronze into Silver", "--force"),
     "gold": ("build the feature, label and model-ready stores", *_GOLD, "--force"),
     "layers": ("build the unfinished layers in order", *_CSV, *_GOLD, "--force"),
+    "load": ("add a new delivery to the stored layers", *_CSV, "--start-date", "--end-date"),
     "adopt": ("take linear scorecards into the model bank", "--versions", "--inputs"),
     "train": ("train the candidates and promote the winner if it outranks the champion",),
     "ensure-champion": ("train only if there is no champion", "--force-refresh"),
@@ -63,7 +69,7 @@ COMMANDS = {
     "monthly": ("the scheduled run for a month, by default the end date", *_CSV, "--snapshot-date", "--end-date"),
     "backfill": ("score and monitor a range of months", "--first-month", "--last-month"),
     "refresh-labels": ("monitor again the months whose labels have matured", "--known-through"),
-    "review": ("decide from the monitoring evidence whether to retrain, and do so",),
+    "review": ("decide from the monitoring evidence whether to retrain, and do so", "--no-refresh", "--output"),
     "dashboard": ("publish the dashboard document, by default for the latest month", "--snapshot-date"),
     "report": ("show a quality, selection or monitoring report on the stored tables", "name", "--output"),
     "stream": ("keep a table current from arriving files", "job", "--inbox", "--progress", "--interval"),
@@ -88,23 +94,37 @@ def _start_stream(args: argparse.Namespace, mart: Datamart, bank: ModelBank) ->
     progress = arrivals.Progress(args.progress, args.interval)
     if args.job == "stability":
         logged = arrivals.score_stream(mart.spark, args.inbox)
-        return scores.track_stability(logged, bank.versions.read(), mart.current_scores, mart.score_stability, progress)
+        return scores.track_stability(logged, bank.versions.read(), mart, progress)
     if args.job == "clickstream":
         rows = arrivals.source_stream(mart.spark, "clickstream", args.inbox)
-        return clickstream.track_behaviour(rows, mart.behaviour_means, progress)
+        return clickstream.track_behaviour(rows, mart, progress)
     rows = arrivals.source_stream(mart.spark, "lms", args.inbox)
     if args.job == "bronze":
         return ledger.append_to_bronze(rows, mart.bronze["lms"], progress)
     if args.job == "silver":
-        return ledger.upsert_silver(rows, "lms", mart.silver["lms"], progress)
+        return ledger.upsert_silver(rows, "lms", mart, progress)
     if args.job == "labels":
-        return ledger.track_labels(rows, mart.label_maturity, progress)
+        return ledger.track_labels(rows, mart, progress)
     sources = {name: mart.silver[name].read() for name in schemas.FEATURE_SOURCES}
-    return ledger.score_applications(rows, sources, bank.champion(), mart.application_scores, progress)
+    return ledger.score_applications(rows, sources, bank.champion(), mart, progress)
+
+
+def _review(args: argparse.Namespace, mart: Datamart, bank: ModelBank) -> DataFrame:
+    """The review with the deciding month first, then the newest versions and months."""
+    order = [F.desc("model_version"), F.desc("snapshot_date")]
+    if args.no_refresh:
+        review = governance.write_review(mart).orderBy(*order)
+    else:
+        review = governance.refresh_on_drift(mart, bank).orderBy(F.desc("is_current"), *order)
+    if args.output:
+        review.write.parquet(args.output)
+    return review
 
 
 def _run(args: argparse.Namespace, mart: Datamart, bank: ModelBank) -> object:
-    csv = {"fold_case": args.fold_case, "multiline": not args.single_line} if "extracts" in args else {}
+    csv = {}
+    if "extracts" in args:
+        csv = {"fold_case": args.fold_case, "multiline": not args.single_line, "monthly_files": args.monthly_files}
     months = [args.snapshot_date] if getattr(args, "snapshot_date", None) else None
     match args.command:
         case "run":
@@ -120,6 +140,8 @@ def _run(args: argparse.Namespace, mart: Datamart, bank: ModelBank) -> object:
         case "layers":
             gold = (args.start_date, args.end_date, not args.skip_model_store)
             return medallion.build_layers(mart, args.extracts, *gold, args.force, **csv)
+        case "load":
+            return deliveries.load_delivery(mart, args.extracts, args.start_date, args.end_date, **csv)
         case "adopt":
             versions = mart.spark.read.schema(schemas.MODEL_VERSIONS).parquet(args.versions)
             return bank.adopt(versions, mart.spark.read.schema(schemas.MODEL_INPUTS).parquet(args.inputs))
@@ -141,11 +163,12 @@ def _run(args: argparse.Namespace, mart: Datamart, bank: ModelBank) -> object:
             stored = (mart.predictions.read(), mart.label_store.read(), bank.versions.read())
             return {"refreshed_months": monitoring.refresh_matured_months(mart, *stored, args.known_through)}
         case "review":
-            return governance.refresh_on_drift(mart, bank).orderBy("model_version", "snapshot_date")
+            return _review(args, mart, bank)
         case "dashboard":
             return dashboard.publish_dashboard(mart, bank, args.snapshot_date).drop("content")
         case "report":
-            report = reports.REPORTS[args.name](mart)
+            with_models = reports.MODEL_REPORTS.get(args.name)
+            report = with_models(mart, bank) if with_models else reports.REPORTS[args.name](mart)
             return report.write.parquet(args.output) if args.output else report
         case "stream":
             return _start_stream(args, mart, bank).awaitTermination()
@@ -153,7 +176,7 @@ def _run(args: argparse.Namespace, mart: Datamart, bank: ModelBank) -> object:
 
 def _show(result: object) -> None:
     if isinstance(result, DataFrame):
-        result.show(100, truncate=False)
+        result.show(SHOWN_ROWS, truncate=False)
     elif isinstance(result, dict) and all(isinstance(report, DataFrame) for report in result.values()):
         for name, report in result.items():
             print(name)

@@ -1,6 +1,7 @@
 """Scoring, monitoring and reporting on a stored datamart, from Python and from the command line."""
 
 import json
+import shutil
 from datetime import UTC, date, datetime
 from pathlib import Path
 
@@ -11,11 +12,12 @@ from riskloom import cli
 from riskloom.errors import InvalidDataError, MissingInputError
 from riskloom.jobs import monitoring, runs, scoring
 from riskloom.jobs.dashboard import publish_dashboard
-from riskloom.jobs.reports import REPORTS
+from riskloom.jobs.reports import MODEL_REPORTS, REPORTS
 from riskloom.models import candidates
 from riskloom.operators.calendar import snapshot_dates
 from riskloom.queries import dashboard, dashboard_sql, gold_sql, scoring_sql, selection_sql, silver_sql
 from riskloom.session import run_concurrently
+from riskloom.streaming.ledger import label_maturity
 from tests.support import assert_matches_sql, assert_same_rows, files_under, run_sql
 
 DECEMBER = date(2024, 12, 1)
@@ -131,6 +133,13 @@ def test_the_dashboard_copes_with_missing_tables_and_unknown_months(mart, bank,
     assert (document["drift"], document["evaluation"], document["registry"]) == ([], [], [])
 
 
+@pytest.mark.parametrize(("absent", "sections"), [("holdout_scores*", 8), ("*", 0)])
+def test_the_dashboard_query_takes_absent_inputs_as_empty(spark, data_root, tmp_path, absent, sections):
+    folder = shutil.copytree(f"{data_root}/sf0.001", tmp_path / "tables", ignore=shutil.ignore_patterns(absent))
+    sizes = dict(dashboard.dashboard_document(spark, str(folder)).select("section", "item_count").collect())
+    assert len(sizes) == sections and all((size == 0) == (name == "evaluation") for name, size in sizes.items())
+
+
 def test_the_command_line_runs_a_month_from_start_to_dashboard(built_mart, bank, extract_folder, data_dir, capsys):
     def run(command):
         return cli.main(["--datamart", built_mart.root, "--model-bank", bank.root, *command.split()])
@@ -148,17 +157,22 @@ def test_the_command_line_runs_a_month_from_start_to_dashboard(built_mart, bank,
         "score --snapshot-date 2024-11-01",
         "monitor --snapshot-date 2024-11-01",
         "refresh-labels --known-through 2030-01-01",
-        "review",
+        "review --no-refresh",
+        f"review --output {built_mart.root}/review",
         f"report banner --output {built_mart.root}/banner",
         f"stream labels --inbox {extract_folder}/lms_loan_daily.csv --progress {built_mart.root}/progress",
         "dashboard",
     ):
         assert run(command) == 0
     printed = capsys.readouterr().out
-    assert '"gold": "skipped"' in printed and '"reused"' in printed and "resolve_source_incident" in printed
-    assert built_mart.spark.read.parquet(f"{built_mart.root}/banner").count() == 4
-    assert not built_mart.label_maturity.read().isEmpty()
-    periods = json.loads(Path(built_mart.dashboard_path).read_text())["period_summary"]
+    assert '"gold": "skipped"' in printed and '"reused"' in printed and "repair_source" in printed
+    for report in ("banner", "review"):
+        assert built_mart.spark.read.parquet(f"{built_mart.root}/{report}").count() == 4
+    assert not label_maturity(built_mart).isEmpty()
+    document = json.loads(Path(built_mart.dashboard_path).read_text())
+    assert document["model_registry"] == bank.registry() and Path(bank.registry()["champion_model_path"]).is_dir()
+    assert (document["p0_name"], document["p1_name"], len(document["tones"])) == ("recall", "pr_auc", 4)
+    periods = document["period_summary"]
     assert periods["selected_month_label"] == "Nov 2024" and periods["development_period"].startswith("Train Jan 2023-")
 
 
@@ -177,3 +191,5 @@ def test_reports_on_the_stored_tables_agree_with_the_queries(spark, built_mart,
         "alerts": dashboard_sql.MONITORING_ALERTS,
     }.items():
         assert_matches_sql(results[name], sql, data_dir)
+    for report, sql in zip(MODEL_REPORTS.values(), [scoring_sql.SHADOW_MODEL_COMPARISON, scoring_sql.DRIFT_ROOT_CAUSE]):
+        assert_matches_sql(report(built_mart, adopted_bank), sql, data_dir)
