@@ -17,41 +17,42 @@ from riskloom.sources.scratch import materialize
 FULL_WEIGHT_LENGTH = 12
 
 
-def _weighted_terms(text: Column) -> Column:
-    """The ``hash`` and ``weight`` of each distinct lower-cased word.
+def _term_runs(text: Column) -> Column:
+    """Each distinct lower-cased word as a ``term``, with the ``start`` and ``end`` of its run in the sorted words."""
 
-    The weight is the word's length times the number of binary digits of its count. Frequent words are short, so
-    length stands in for rarity without tying a fingerprint to a corpus. Whole numbers add up alike in any order.
-    """
-
-    def weigh(ordered: Column, last_positions: Column) -> Column:
-        def term(last: Column, i: Column) -> Column:
-            count = last - F.coalesce(F.get(last_positions, i - 1), F.lit(-1))
-            weight = F.least(F.length(ordered[last]), F.lit(FULL_WEIGHT_LENGTH)) * F.length(F.bin(count))
-            return F.struct(F.xxhash64(ordered[last]).alias("hash"), weight.cast("long").alias("weight"))
+    def runs(ordered: Column) -> Column:
+        def with_ends(ends: Column) -> Column:
+            return F.arrays_zip(F.array_distinct(ordered), F.concat(F.lit([0]), ends), ends)
 
-        return F.transform(last_positions, term)
+        places = F.sequence(F.lit(1), F.size(ordered))
+        return let(F.filter(places, lambda end: ~F.get(ordered, end - 1).eqNullSafe(F.get(ordered, end))), with_ends)
 
-    def from_sorted(ordered: Column) -> Column:
-        marks = F.transform(ordered, lambda word, i: F.when(~word.eqNullSafe(F.get(ordered, i + 1)), i))
-        return let(F.array_compact(marks), lambda last_positions: weigh(ordered, last_positions))
-
-    return let(F.sort_array(words(F.lower(text))), from_sorted)
+    return let(F.sort_array(words(F.lower(text))), runs)
 
 
 def fingerprint_texts(docs: DataFrame, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
     """``keys`` and the ``fingerprint`` of the whole ``text``, as a long. Equal texts get equal fingerprints.
 
+    A term weighs its length times the number of binary digits of its count. Frequent words are short, so length
+    stands in for rarity without tying a fingerprint to a corpus, and whole numbers add up alike in any order.
+
     Votes are summed inside the task that reads a text, so one row per document is shuffled. A bit is set if its
     votes sum to more than zero; a tie leaves it clear, and a null or empty text has the fingerprint zero. Rows that
     are equal in keys and text give one row, and keys may be null. Other columns are ignored, and no rows give no rows.
     """
     slots = [f"key_{i}" for i in range(len(keys))]
     texts = docs.select(*keys, F.xxhash64("text"), "text").toDF(*slots, "digest", "text")
-    votes = texts.select(*slots, "digest", F.inline_outer(_weighted_terms(F.col("text"))))
-    sums = [F.expr(f"sum(weight * ((shiftright(hash, {bit}) & 1) * 2 - 1)) AS bit_{bit}") for bit in range(BITS)]
-    fingerprint = " | ".join(f"if(bit_{bit} > 0, shiftleft(1L, {bit}), 0L)" for bit in range(BITS))
-    return votes.groupBy(*slots, "digest").agg(*sums).selectExpr(*slots, fingerprint).toDF(*keys, "fingerprint")
+    terms = texts.select(*slots, "digest", F.inline_outer(_term_runs(F.col("text"))).alias("term", "start", "end"))
+    weight = f"least(length(term), {FULL_WEIGHT_LENGTH}) * length(bin(end - start))"
+    votes = terms.selectExpr(*slots, "digest", "xxhash64(term) AS hash", f"coalesce({weight}, 0) AS weight")
+
+    # The weights of a text add up to no more than its length, so one sum has room for the votes for two bits.
+    half = BITS // 2
+    sums = [F.expr(f"sum(weight * (shiftright(hash, {bit}) & {1 << half | 1})) AS for_{bit}") for bit in range(half)]
+    in_favour = [f"(shiftright(for_{bit % half}, {bit - bit % half}) & {(1 << half) - 1})" for bit in range(BITS)]
+    bits = [f"if(2 * {sum_for} - total > 0, shiftleft(1L, {bit}), 0L)" for bit, sum_for in enumerate(in_favour)]
+    tallies = votes.groupBy(*slots, "digest").agg(F.sum("weight").alias("total"), *sums)
+    return tallies.selectExpr(*slots, " | ".join(bits)).toDF(*keys, "fingerprint")
 
 
 def likeness(fingerprint: Column, other: Column) -> Column:

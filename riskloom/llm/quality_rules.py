@@ -33,7 +33,10 @@ def _with_equal_neighbour(entries: Column, key: Callable[[Column], Column]) -> C
     """The entries of an array that share their key with another. The key must lead their sort order."""
 
     def repeated(ordered: Column) -> Column:
-        return F.filter(ordered, lambda one, i: key(one).isin(key(F.get(ordered, i - 1)), key(F.get(ordered, i + 1))))
+        def has_twin(entry: Column, i: Column) -> Column:
+            return (key(entry) == key(F.get(ordered, i - 1))) | (key(entry) == key(F.get(ordered, i + 1)))
+
+        return F.filter(ordered, has_twin)
 
     return let(F.sort_array(entries), repeated)
 
