@@ -3,6 +3,7 @@
 Nodes are in page order, so a subtree is a range of them, and sums over descendants or ancestors are running totals.
 """
 
+import re
 from collections.abc import Sequence
 
 import numpy as np
@@ -14,6 +15,18 @@ from riskloom.llm.tree_crf import Forest
 
 ROLE_NUMBERS = {role: number for number, role in enumerate(["text", *ROLES])}
 SENTENCE_ENDS = (".", "!", "?", "。")
+# Phrases of page furniture, which are looked for in runs up to the length of a notice.
+STOCK_PHRASES = re.compile(
+    r"©|\b(copyright|rights reserved|cookies|privacy|subscribe|newsletter|log in|sign up|advertisement|sponsored"
+    r"|comments|reply|related|read more|share)\b"
+)
+NOTICE_LENGTH = 200
+# A run up to this length could be a name or a date.
+BYLINE_LENGTH = 40
+
+
+def _is_stock(text: str) -> bool:
+    return 0 < len(text) <= NOTICE_LENGTH and bool(STOCK_PHRASES.search(text.lower()))
 
 
 class PageBatch:
@@ -59,14 +72,16 @@ class PageBatch:
     def _landmarks(self, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Two guesses that features are measured against: the element richest in paragraphs, and the headline."""
         trust = 0.02 ** np.minimum(self.above(self.is_chrome()), 4) * 1.5 ** np.minimum(self.above(self.hint > 0), 2)
-        trust *= 4.0 ** (self.above(self.has_role("article")) > 0) * 2.0 ** (self.above(self.has_role("main")) > 0)
+        trust *= 4.0 ** (self.above(self.has_role("article")) == 1) * 2.0 ** (self.above(self.has_role("main")) > 0)
         prose = self.length - self.link_length
         titles = trust * self.has_role("headline") * np.minimum(self.below(prose), 80)
         headline = self._best(titles)
 
         is_holder = (blocks > 1) & ~self.has_role("paragraph", "list")
         is_holder |= self.has_role("article", "main") | (self.hint > 0)
-        holder = np.where(is_holder[self.parent], self.parent, self.parent[self.parent])
+        holder = np.where(is_holder, self.number, self.parent)
+        while not np.array_equal(further := holder[holder], holder):
+            holder = further
         richness = np.bincount(holder, trust * np.sqrt(prose), len(prose))
         by_headline = (self.parent == self.parent[headline]) & (self.number > headline)
         by_headline |= self.number == self.parent[headline]
@@ -85,8 +100,14 @@ class PageBatch:
 
         styles = pd.factorize(np.array([node.style for node in self.nodes], object))[0]
         siblings = pd.factorize(self.parent * (styles.max() + 1) + styles)[0]
-        is_card = (np.bincount(siblings)[siblings] > 1) & (blocks > 1) & self.has_role("box", "item", "article")
-        is_headed = self.has_role("heading", "headline")[np.minimum(self.number + 1, self.end - 1)]
+        is_card = (np.bincount(siblings)[siblings] > 1) & (blocks > 1)
+        first_run = np.minimum.accumulate(np.where(is_text, self.number, self.number[-1])[::-1])[::-1]
+        is_headed = self.has_role("heading", "headline")[self.parent[first_run]]
+        is_signed = (self.length[first_run] <= BYLINE_LENGTH) & (self.ends_sentence[first_run] == 0) & ~is_headed
+        is_part = (blocks > 1) & self.has_role("box", "item", "article") & ~holds_core
+        is_twin = (styles == styles[core]) & (self.depth == self.depth[core]) & (self.number != core)
+        has_class = np.array([" " in node.style.strip() for node in self.nodes])
+        is_stock = np.array([_is_stock(node.text) for node in self.nodes])
         in_chrome = self.above(is_chrome & ~holds_core) > 0
 
         features = [
@@ -111,12 +132,17 @@ class PageBatch:
             holds_headline | (self.parent == headline) & (headline != core),
             (self.number >= headline) & (self.number < core),
             self.number >= self.end[core],
-            self.above((siblings == siblings[core]) & (self.number != core) & is_headed & is_headed[core]) > 0,
-            self.above(is_card & ~is_headed & ~holds_core) > 0,
+            self.above(is_twin & is_headed & is_headed[core]) > 0,
+            self.above(is_twin & has_class) > 0,
+            self.above(is_part & is_card & ~is_headed) > 0,
+            self.above(is_part & is_signed) > 0,
+            self.above(self.has_role("article")) > 1,
+            self.above(is_stock[first_run] & ~holds_core & (blocks > 0)) > 0,
+            self.has_role("paragraph") & (self.parent == core),
         ]
         for region in (self.has_role("article"), self.has_role("main"), self.hint > 0):
             inside = self.above(region & holds_core) > 0
-            features += [inside, inside[core] & ~inside & ~holds_core]
+            features += [inside, inside & ~in_chrome & (link_share < 0.5), inside[core] & ~inside & ~holds_core]
 
         # An edge leads to an element, to a run of text, or to an only child of either sort.
         edge_kinds = np.where(self.end[self.parent] - self.parent == self.end - self.number + 1, 2, is_text)

@@ -36,6 +36,8 @@ CHROME_NAMES = re.compile(
     r"|share|sharing|social|comment(?!ary)|repl(y|ies)|respon(d|se)|discussion|cookie|consent|gdpr|notice|alert|popup"
     r"|modal|overlay|newsletter|subscri|signup|login|search|pagination|pager|byline|complementary|contentinfo|dialog)"
 )
+# A class such as "has-sidebar" or "tag-social" says what an element has, not what it is.
+MODIFIER = re.compile(r"(?<!\S)(has|with|no|tag|category)[-_]\S+")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 TAG_START = re.compile(r"<[A-Za-z/!?]")
 
@@ -60,7 +62,7 @@ class Node:
 
 @lru_cache(maxsize=4096)
 def _hint(names: str) -> int:
-    spaced = re.sub(r"[^A-Za-z]|(?<=[a-z])(?=[A-Z])", " ", names).lower()
+    spaced = re.sub(r"[^A-Za-z]|(?<=[a-z])(?=[A-Z])", " ", MODIFIER.sub("", names)).lower()
     return -1 if CHROME_NAMES.search(spaced) else int(bool(CONTENT_NAMES.search(spaced)))
 
 
