@@ -41,6 +41,17 @@ def pick(array: str, positions: Iterable[int]) -> Column:
     return _doubles([f"{identifier(array)}[{position}]" for position in positions])
 
 
+def count_up_to(ascending: Column, value: Column) -> Column:
+    """How many entries of a sorted array are at most a value, by binary search; 0 if either is null."""
+    digits = F.length(F.bin(F.zeroifnull(F.array_size(ascending))))
+
+    def narrow(found: Column, digit: Column) -> Column:
+        further = found + F.call_function("shiftleft", F.lit(1), digit)
+        return F.when(F.get(ascending, further - 1) <= value, further).otherwise(found)
+
+    return F.aggregate(F.sequence(digits - 1, F.lit(0)), F.lit(0), narrow)
+
+
 def linear_combination(array: str, weights: Sequence[float], offset: float) -> Column:
     """``offset`` plus the weighted sum of an array column's entries."""
     terms = [f"{double(weight)} * {identifier(array)}[{position}]" for position, weight in enumerate(weights)]

@@ -35,7 +35,7 @@ def score_curve(scores: DataFrame, keys: Sequence[str], *extra: Column) -> DataF
     ``running_points`` numbers the rows. ``extra`` aggregates are taken per score in the same pass.
     """
     points = scores.groupBy(*keys, "score").agg(*_label_sums(), F.lit(1).alias("points"), *extra)
-    return running_totals(points, keys, F.desc("score"), [*LABEL_COUNTS, "points"])
+    return running_totals(points, keys, "score", [*LABEL_COUNTS, "points"], descending=True)
 
 
 def ranking_measures() -> list[Column]:

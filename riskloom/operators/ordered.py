@@ -5,20 +5,35 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.functions.arrays import count_up_to
+from riskloom.operators.frames import broadcast_if_small
 from riskloom.sources.scratch import materialize
 
+SLICES_PER_PARTITION = 8
 
-def running_totals(rows: DataFrame, keys: Sequence[str], order: Column, amounts: Sequence[str]) -> DataFrame:
-    """Add ``running_<amount>`` along ``order`` and ``total_<amount>`` within each group.
 
-    ``order`` must be unique in a group, so aggregate ties first. A window over ``keys`` would put a
-    whole group in one task. Here the rows are range-partitioned into slices of equal size, and each
+def _with_slices(rows: DataFrame, keys: Sequence[str], along: str) -> DataFrame:
+    """Number the stretches of each group as ``_slice``. Rows that a hash picks start them, which needs no sort."""
+    rows = materialize(rows)
+    wanted = SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    starts = rows.where(F.xxhash64(*keys, along) % (rows.count() // wanted + 1) == 0)
+    cuts = starts.groupBy(F.struct(*keys).alias("_group")).agg(F.sort_array(F.collect_list(along)).alias("_cuts"))
+    sliced = rows.join(broadcast_if_small(cuts, wanted * (len(keys) + 1)), F.struct(*keys) == F.col("_group"), "left")
+    return sliced.withColumn("_slice", count_up_to(F.col("_cuts"), F.col(along))).drop("_group", "_cuts")
+
+
+def running_totals(
+    rows: DataFrame, keys: Sequence[str], along: str, amounts: Sequence[str], descending: bool = False
+) -> DataFrame:
+    """Add ``running_<amount>`` along a column and ``total_<amount>`` within each group.
+
+    The column must be unique in a group, so aggregate ties first. A window over ``keys`` would put a
+    whole group in one task. Here the rows are shuffled once, by group and slice, and each
     slice starts with one extra row that carries the sums of the slices before it.
     """
-    # Range bounds come from a sample, so the slices are pinned before they are read twice.
-    sliced = materialize(rows.repartitionByRange(*keys, order).withColumn("_slice", F.spark_partition_id()))
+    sliced, order = _with_slices(rows, keys, along), F.desc if descending else F.asc
 
-    slices = Window.partitionBy(*keys).orderBy("_slice")
+    slices = Window.partitionBy(*keys).orderBy(order("_slice"))
     earlier_slices = slices.rowsBetween(Window.unboundedPreceding, -1)
     all_slices = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     carried = (
@@ -35,7 +50,7 @@ def running_totals(rows: DataFrame, keys: Sequence[str], order: Column, amounts:
 
     so_far = (
         Window.partitionBy(*keys, "_slice")
-        .orderBy(F.asc_nulls_last("_carried"), order)
+        .orderBy(F.asc_nulls_last("_carried"), order(along))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     running = {f"running_{amount}": F.sum(amount).over(so_far) for amount in amounts}
@@ -55,7 +70,7 @@ def order_statistics(values: DataFrame, keys: Sequence[str], positions: Callable
     ``value_count``, ``distinct_count`` and ``value_at``, a map from position to value.
     """
     counts = values.where(F.isnotnull("value")).groupBy(*keys, "value").agg(F.count("*").alias("rows"))
-    ranked = running_totals(counts.withColumn("distinct", F.lit(1)), keys, F.asc("value"), ["rows", "distinct"])
+    ranked = running_totals(counts.withColumn("distinct", F.lit(1)), keys, "value", ["rows", "distinct"])
     position = F.col("position")
     return (
         ranked.withColumn("position", F.explode(positions(F.col("total_rows"))))

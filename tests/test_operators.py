@@ -52,7 +52,8 @@ def test_keep_smallest_keeps_a_whole_row_with_nulls_last(frame):
 def test_running_totals_carry_over_slices_and_spread_a_hot_group(frame, many_slices):
     chance = random.Random(2)
     rows = [(chance.choice(["hot"] * 20 + ["cold", None]), step, chance.randint(0, 9)) for step in range(3000)]
-    result = running_totals(frame(rows, "key string, step int, amount long"), ["key"], F.desc("step"), ["amount"])
+    points = frame(rows, "key string, step int, amount long")
+    result = running_totals(points, ["key"], "step", ["amount"], descending=True)
 
     running, expected = Counter(), {}
     for key, step, amount in reversed(rows):
@@ -62,6 +63,9 @@ def test_running_totals_carry_over_slices_and_spread_a_hot_group(frame, many_sli
         step: (expected[step], running[key]) for key, step, _ in rows
     }
     assert largest_partition(result.where("running_amount >= 0")) < len(rows) * 0.6
+    # The rows meet one exchange, above the union; those below it carry one row per slice.
+    above_union, below_union = final_plan(result).split("Union")
+    assert above_union.count("Exchange") == 1 and "Exchange" not in below_union.split("Scan ExistingRDD")[0]
 
 
 def test_exact_percentiles_take_the_rounded_up_position(frame, many_slices):
