@@ -44,8 +44,8 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def smallest_reachable(links: DataFrame) -> DataFrame:
     """For undirected links between ``node`` and ``root``, each node with the smallest node of its component as root.
 
-    The smallest node itself gets no row. Rounds alternate the small-star and large-star steps of Kiveris et al.
-    (2014), with each task contracting all the links that it holds, so even a chain takes only logarithmically
+    The smallest node itself gets no row. The small-star and large-star steps of Kiveris et al. (2014)
+    alternate, with each task contracting all the links that it holds, so even a chain takes only logarithmically
     many. Links are dealt by their larger end, which leaves the centre of a huge star spread over all tasks, and
     both sides of the join are stored, which lets adaptive execution split it at that centre.
     """

@@ -88,6 +88,14 @@ def count_words(texts: DataFrame) -> DataFrame:
     return map_batches(texts, counted, "word string, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
 
+def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
+    """The leading rows of a table of counts. A coarse histogram keeps rare words from the task that ranks them."""
+    bands = counts.groupBy(F.floor(4 * F.log2("count"))).agg(F.min("count"), F.count("*")).collect()
+    _, floors, sizes = np.array(sorted(bands, reverse=True), np.int64).reshape(-1, 3).T
+    floor = floors[np.cumsum(sizes) >= limit].max(initial=0)
+    return counts.where(F.col("count") >= int(floor)).orderBy(F.desc("count"), "word").limit(limit).toArrow()
+
+
 def _symbol_masses(counts: DataFrame, vocabulary: Vocabulary, n_texts: int) -> np.ndarray:
     """Each symbol's sum of its tokens' counts plus one. Every class also holds one token for unseen words."""
 
@@ -201,13 +209,7 @@ def fit_language_model(
     counts, n_texts = materialize(count_words(texts)), docs.count()
     n_words, n_distinct = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
 
-    # A histogram gives the count that makes a word frequent, so the others never reach the task that ranks them.
-    histogram, wanted, cutoff = counts.groupBy("count").agg(F.count("*")).collect(), max(frequent_words, own_symbols), 0
-    for cutoff, words_at_cutoff in sorted(histogram, reverse=True):
-        if (wanted := wanted - words_at_cutoff) <= 0:
-            break
-    ranked = counts.where(F.col("count") >= cutoff).orderBy(F.desc("count"), "word")
-    words, frequencies = ranked.limit(max(frequent_words, own_symbols)).toArrow().columns
+    words, frequencies = _most_frequent(counts, max(frequent_words, own_symbols)).columns
     vocabulary = Vocabulary(words.combine_chunks(), frequencies.to_numpy(), min(own_symbols, len(words)))
     own = np.arange(vocabulary.own_symbols)
     symbols = Vocabulary(vocabulary.words.take(own), vocabulary.counts[own], len(own))

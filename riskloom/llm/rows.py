@@ -22,18 +22,19 @@ def unused_name(rows: DataFrame, name: str) -> str:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
-    """At most ``limit`` labelled documents, shared equally among the labels, of which each gets one at least.
+    """At most ``limit`` labelled documents, shared equally among the labels as far as that goes.
 
     ``labels`` has ``doc_id`` and ``label``; rows with a null in either are ignored. The result has ``doc_id``,
     ``label``, ``text`` and ``weight``, the number of labelled documents that a row stands for. The draw depends
     on the ids alone, and only the drawn texts are shuffled.
     """
     known = materialize(labels.select("doc_id", "label").dropna().join(docs, "doc_id", "left_semi").distinct())
-    sizes = materialize(known.groupBy("label").agg(F.count("*").alias("size")))
-    quota = max(1, limit // max(1, sizes.count()))
+    sizes = known.groupBy("label").agg(F.count("*").alias("size"))
+    sizes = materialize(sizes.orderBy(F.desc("size"), "label").limit(limit))
+    quota = limit // max(1, sizes.count())
     draw = uniform_draw("doc_id")
     drawn = (
-        known.join(broadcast_if_small(sizes), "label")
+        known.join(F.broadcast(sizes), "label")
         # Thinning to about twice the quota first keeps a frequent label out of a single task.
         .where(draw * F.col("size") < 2 * quota + 50)
         .withColumn("rank", F.row_number().over(Window.partitionBy("label").orderBy(draw, "doc_id")))

@@ -1,6 +1,7 @@
 """Running numpy and Arrow code inside Spark tasks, on slices of bounded size."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -17,20 +18,22 @@ from riskloom.sources.scratch import scratch_folder
 
 ARCHIVE_NAME = "riskloom-code.zip"
 SLICE_SIZE = 1 << 20
+_SHIPPING = threading.Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
     """Make the library importable on the executors, which need not have it installed."""
-    context = spark.sparkContext
-    if any(path.endswith(ARCHIVE_NAME) for path in context.listFiles):
-        return
-    package, content = Path(riskloom.__file__).parent, io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in sorted(package.rglob("*.py")):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = f"{scratch_folder(spark, 'code')}/{ARCHIVE_NAME}"
-    files.write_bytes(spark, path, content.getvalue())
-    context.addPyFile(path)
+    context, package, content = spark.sparkContext, Path(riskloom.__file__).parent, io.BytesIO()
+    with _SHIPPING:
+        # A library that is not a folder came in an archive, which was submitted with the application.
+        if not package.is_dir() or any(path.endswith(ARCHIVE_NAME) for path in context.listFiles):
+            return
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in sorted(package.rglob("*.py")):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        path = f"{scratch_folder(spark, 'code')}/{ARCHIVE_NAME}"
+        files.write_bytes(spark, path, content.getvalue())
+        context.addPyFile(path)
 
 
 def spans(sizes: np.ndarray, budget: int) -> Iterator[slice]:

@@ -175,7 +175,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 8000,
     back to the real share of toxic documents. Null ids and labels are skipped, a null text is empty, long texts count
     whole, a repeated row counts once and other columns are ignored. Unless both classes occur, every score is 0.
     """
-    sample = labelled_sample(docs, labels.select("doc_id", F.col("toxic").cast("int").alias("label")), max_documents)
+    sample = labelled_sample(docs, labels.selectExpr("doc_id", "int(boolean(toxic)) AS label"), max_documents)
     fold = F.pmod(F.hash("doc_id"), F.lit(CALIBRATION_FOLDS))
     sample = materialize(_without_copies(sample.withColumns({"terms": terms("text"), "fold": fold}).drop("text")))
     n_ordinary, n_toxic = sample.agg(F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1)).first()

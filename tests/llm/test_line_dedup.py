@@ -2,6 +2,7 @@
 
 from riskloom.llm import queries, queries_sql
 from riskloom.llm.line_dedup import drop_shared_lines, dropped_lines, keep_bitmaps
+from riskloom.operators import frames
 from tests.llm.corpora import bag, odd_rows
 from tests.support import assert_matches_sql, final_plan
 
@@ -22,6 +23,13 @@ def test_bitmaps_hold_run_lengths_and_the_largest_id_keeps_all_its_copies(docume
     assert list(map(tuple, cleaned)) == [("own\nend", 5, 3), ("a\nb", 3, 1), ("", 1, 1), (texts[3], 2, 0)]
 
 
+def test_bitmaps_too_many_to_broadcast_give_the_same_texts(spark, odd_dir, no_auto_broadcast, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_CELLS", 0)
+    result = queries.shared_line_removal(spark, odd_dir)
+    assert_matches_sql(result, queries_sql.SHARED_LINE_REMOVAL, odd_dir)
+    assert "Broadcast" not in final_plan(result)
+
+
 def test_short_lines_lines_of_two_documents_and_other_capitals_stay(documents):
     texts = ["é" * 19] * 3 + [f"{NOTICE}\n{NOTICE}"] * 2 + ["É" * 20] * 2 + ["é" * 20]
     assert keep_bitmaps(documents(texts)).isEmpty()

@@ -7,6 +7,7 @@ import pytest
 
 from riskloom.llm import cube_sampling, queries
 from riskloom.llm.mixing import apply_mix, plan_mix, share_targets
+from riskloom.operators import frames
 from tests.llm.corpora import bag, odd_rows, split_words
 
 
@@ -55,7 +56,11 @@ def test_a_huge_source_is_balanced_over_several_levels_whatever_the_partitioning
     assert sum(row.taken for row in first) == pytest.approx(1.3 * sizes.sum(), abs=words_off)
 
 
-def test_odd_rows_are_repeated_as_planned_and_no_rows_give_none(odd_docs, documents):
+@pytest.mark.parametrize("broadcast_limit", [0, frames.MAX_BROADCAST_CELLS])
+def test_odd_rows_are_repeated_as_planned_and_no_rows_give_none(
+    odd_docs, documents, broadcast_limit, no_auto_broadcast, monkeypatch
+):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_CELLS", broadcast_limit)
     plan = plan_mix(odd_docs, queries.source_weights)
     planned, wanted = plan.collect(), Counter()
     assert bag(row[:2] for row in planned) == bag((row["doc_id"], len(split_words(row["text"]))) for row in odd_rows())

@@ -60,7 +60,9 @@ def test_a_run_that_loses_its_shuffle_output_gives_the_same_tokens(spark, folder
     environment = spark._jvm.org.apache.spark.SparkEnv.get()
     with ThreadPoolExecutor(1) as pool:
         running = pool.submit(corpus_pipeline.run, spark, folder)
-        while not wait([running], 4).done:
+        # Spark gives a stage four attempts, so three losses can never exhaust them.
+        for _ in range(3):
+            wait([running], 4)
             environment.mapOutputTracker().removeOutputsOnHost(environment.blockManager().blockManagerId().host())
     assert bag(running.result().collect()) == bag(results[-1])
 
