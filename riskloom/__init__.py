@@ -1,3 +1,3 @@
 """Monthly credit-risk feature stores, model governance, scoring and monitoring on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
