@@ -1,9 +1,11 @@
 """Fitted models are judged on loans they never saw, and promoted only by the governance rule."""
 
+import shutil
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
@@ -67,11 +69,11 @@ def test_tree_estimators_have_the_approved_settings_and_no_others(spark):
     def grid(names, *rows, **shared):
         return [dict(zip(names.split(), row), seed=42, weightCol="weight", **shared) for row in rows]
 
-    rounds, sampling = "maxIter maxDepth stepSize", {"subsamplingRate": 0.85, "featureSubsetStrategy": "0.85"}
+    boosting, sampling = "maxIter maxDepth stepSize", {"subsamplingRate": 0.85, "featureSubsetStrategy": "0.85"}
     forests = grid("numTrees maxDepth minInstancesPerNode", (40, 8, 10), (60, 10, 5), (80, 12, 5))
     assert settings(candidates.FOREST) == forests
-    assert settings(candidates.BOOSTING) == grid(rounds, (30, 4, 0.08), (45, 5, 0.08), (60, 5, 0.05))
-    subsampled = grid(rounds, (40, 3, 0.05), (55, 4, 0.05), (70, 4, 0.03), **sampling)
+    assert settings(candidates.BOOSTING) == grid(boosting, (30, 4, 0.08), (45, 5, 0.08), (60, 5, 0.05))
+    subsampled = grid(boosting, (40, 3, 0.05), (55, 4, 0.05), (70, 4, 0.03), **sampling)
     assert settings(candidates.SUBSAMPLED_BOOSTING) == subsampled
 
 
@@ -186,7 +188,13 @@ def test_a_new_version_sorts_after_an_adopted_one_of_any_name(bank, portfolio):
 
 
 @pytest.mark.parametrize("outcome", ["promoted", "retained", "first"])
-def test_a_promotion_from_stored_scores_is_recorded_and_moves_the_pointer(spark, data_dir, bank, portfolio, outcome):
+def test_a_promotion_from_stored_scores_is_recorded_and_moves_the_pointer(
+    spark, data_dir, bank, portfolio, tmp_path, outcome
+):
+    if outcome == "retained":
+        data_dir = str(shutil.copytree(data_dir, tmp_path / "tables"))
+        uninformed = run_sql("SELECT * REPLACE (0.5::DOUBLE AS default_probability) FROM holdout_scores", data_dir)
+        pq.write_table(uninformed, f"{data_dir}/holdout_scores.parquet")
     duels = run_sql(selection_sql.CHAMPION_PROMOTION, data_dir).to_pylist()
     duel = next(duel for duel in duels if duel["promoted"] == (outcome != "retained"))
     if outcome != "first":
