@@ -40,14 +40,14 @@ def sample_pages(pages: DataFrame, limit: int, max_length: int = 100_000) -> Dat
 def marked_up_text(html: Column | str) -> Column:
     """The main text of a page that labels itself with a single ``article`` element, and null for any other page.
 
-    Such pages are labelled training data at no cost.
+    Articles inside page furniture do not count. Such pages are labelled training data at no cost.
     """
 
     def article_text(htmls: pa.Array) -> pa.Array:
         batch = _read_pages(htmls)
-        is_article = batch.has_role("article")
-        inside = batch.above(is_article) > 0
-        texts = _join_runs(batch, inside & (batch.above(batch.is_chrome() & inside & ~is_article) == 0))
+        is_content = ~batch.within(batch.is_chrome())
+        is_article = batch.has_role("article") & is_content
+        texts = _join_runs(batch, batch.within(is_article) & is_content)
         return pa.array(texts, pa.string(), mask=np.bincount(batch.page, is_article) != 1)
 
     return apply_sliced(article_text, F.make_valid_utf8(or_empty(html)), "string")

@@ -57,9 +57,13 @@ class PageBatch:
         """How many of each node and its ancestors are marked."""
         return np.cumsum(marked - np.bincount(self.end[marked], minlength=len(marked) + 1)[:-1])
 
+    def within(self, marked: np.ndarray) -> np.ndarray:
+        """Which nodes are marked or lie below one that is."""
+        return self.above(marked) > 0
+
     def is_chrome(self) -> np.ndarray:
         """Which nodes the markup presents as page furniture. A header is that unless it heads an article."""
-        page_header = self.has_role("header") & (self.above(self.has_role("article", "main") | (self.hint > 0)) == 0)
+        page_header = self.has_role("header") & ~self.within(self.has_role("article", "main") | (self.hint > 0))
         return self.has_role("chrome") | (self.hint < 0) | page_header
 
     def _best(self, scores: np.ndarray) -> np.ndarray:
@@ -69,10 +73,13 @@ class PageBatch:
     def _holds(self, others: np.ndarray) -> np.ndarray:
         return (self.number <= others) & (others < self.end)
 
+    def _lies_in(self, others: np.ndarray) -> np.ndarray:
+        return (others <= self.number) & (self.number < self.end[others])
+
     def _landmarks(self, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Two guesses that features are measured against: the element richest in paragraphs, and the headline."""
+        """Two guesses that features are measured against: the core, richest in paragraphs, and the headline."""
         trust = 0.02 ** np.minimum(self.above(self.is_chrome()), 4) * 1.5 ** np.minimum(self.above(self.hint > 0), 2)
-        trust *= 4.0 ** (self.above(self.has_role("article")) == 1) * 2.0 ** (self.above(self.has_role("main")) > 0)
+        trust *= 4.0 ** (self.above(self.has_role("article")) == 1) * 2.0 ** self.within(self.has_role("main"))
         prose = self.length - self.link_length
         titles = trust * self.has_role("headline") * np.minimum(self.below(prose), 80)
         headline = self._best(titles)
@@ -88,63 +95,82 @@ class PageBatch:
         core = self._best(richness * np.where(by_headline & (titles[headline] > 0), 3, 1))
         return core, np.where(titles[headline] > 0, headline, core)
 
-    def forest(self) -> Forest:
-        """The trees with their features."""
-        is_text, is_chrome = self.has_role("text"), self.is_chrome()
-        blocks, length = self.below(is_text), self.below(self.length)
+    def _text_features(self, blocks: np.ndarray, holds_core: np.ndarray) -> dict[str, np.ndarray]:
+        length = self.below(self.length)
         link_share = self.below(self.link_length) / np.maximum(length, 1)
-        core, headline = self._landmarks(blocks)
-        holds_core, holds_headline = self._holds(core), self._holds(headline)
-        in_core = (self.number >= core) & (self.number < self.end[core])
-        story = self._best(self.depth * (holds_core & holds_headline))
-
+        return {
+            "is_empty": length == 0,
+            "run_length": np.minimum(np.log1p(length / np.maximum(blocks, 1)), 6) / 3,
+            "share_of_page": length / np.maximum(length[self.root], 1),
+            "sentence_share": self.below(self.ends_sentence) / np.maximum(blocks, 1),
+            "link_share": link_share,
+            "is_link": link_share > 0.8,
+            "parent_link_share": link_share[self.parent],
+            "in_link_list": self.within((link_share > 0.5) & (blocks > 1) & ~holds_core),
+        }
+
+    def _position_features(self, core: np.ndarray, headline: np.ndarray) -> dict[str, np.ndarray]:
+        holds_core, holds_headline, in_core = self._holds(core), self._holds(headline), self._lies_in(core)
+        return {
+            "holds_core": holds_core,
+            "in_core": in_core,
+            "box_in_core": in_core & self.has_role("box") & (self.number != core),
+            "paragraph_of_core": self.has_role("paragraph") & (self.parent == core),
+            "with_headline_and_core": self._lies_in(self._best(self.depth * (holds_core & holds_headline))),
+            "holds_headline": holds_headline | (self.parent == headline) & (headline != core),
+            "before_core": (self.number >= headline) & (self.number < core),
+            "after_core": self.number >= self.end[core],
+        }
+
+    def _markup_features(self, core: np.ndarray, link_share: np.ndarray) -> dict[str, np.ndarray]:
+        is_chrome, holds_core = self.is_chrome(), self._holds(core)
+        in_chrome = self.within(is_chrome & ~holds_core)
+        features = {f"is_{role}": self.role == number for role, number in ROLE_NUMBERS.items()} | {
+            "named_content": self.hint > 0,
+            "is_furniture": is_chrome,
+            "furniture_around_core": is_chrome & holds_core,
+            "in_furniture": in_chrome,
+            "furniture_in_core": in_chrome & self._lies_in(core),
+            "in_nested_article": self.above(self.has_role("article")) > 1,
+        }
+        regions = {"article": self.has_role("article"), "main": self.has_role("main"), "content": self.hint > 0}
+        for name, region in regions.items():
+            inside = self.within(region & holds_core)
+            features[f"in_{name}"] = inside
+            features[f"prose_in_{name}"] = inside & ~in_chrome & (link_share < 0.5)
+            features[f"outside_{name}"] = inside[core] & ~inside & ~holds_core
+        return features
+
+    def _template_features(self, blocks: np.ndarray, core: np.ndarray) -> dict[str, np.ndarray]:
+        """What tells the further parts of an article from comments and teasers, which also repeat."""
         styles = pd.factorize(np.array([node.style for node in self.nodes], object))[0]
         siblings = pd.factorize(self.parent * (styles.max() + 1) + styles)[0]
-        is_card = (np.bincount(siblings)[siblings] > 1) & (blocks > 1)
-        first_run = np.minimum.accumulate(np.where(is_text, self.number, self.number[-1])[::-1])[::-1]
-        is_headed = self.has_role("heading", "headline")[self.parent[first_run]]
-        is_signed = (self.length[first_run] <= BYLINE_LENGTH) & (self.ends_sentence[first_run] == 0) & ~is_headed
-        is_part = (blocks > 1) & self.has_role("box", "item", "article") & ~holds_core
         is_twin = (styles == styles[core]) & (self.depth == self.depth[core]) & (self.number != core)
-        has_class = np.array([" " in node.style.strip() for node in self.nodes])
+        is_part = (blocks > 1) & self.has_role("box", "item", "article") & ~self._holds(core)
+
+        next_run = np.minimum.accumulate(np.where(self.has_role("text"), self.number, len(blocks))[::-1])[::-1]
+        opening = np.minimum(next_run, self.end - 1)
+        is_headed = self.has_role("heading", "headline")[self.parent[opening]]
+        is_signed = (self.length[opening] <= BYLINE_LENGTH) & (self.ends_sentence[opening] == 0) & ~is_headed
         is_stock = np.array([_is_stock(node.text) for node in self.nodes])
-        in_chrome = self.above(is_chrome & ~holds_core) > 0
-
-        features = [
-            *(self.role == number for number in ROLE_NUMBERS.values()),
-            length == 0,
-            np.minimum(np.log1p(length / np.maximum(blocks, 1)), 6) / 3,
-            length / np.maximum(length[self.root], 1),
-            self.below(self.ends_sentence) / np.maximum(blocks, 1),
-            link_share,
-            link_share > 0.8,
-            link_share[self.parent],
-            self.above((link_share > 0.5) & (blocks > 1) & ~holds_core) > 0,
-            self.hint > 0,
-            is_chrome,
-            is_chrome & holds_core,
-            in_chrome,
-            in_chrome & in_core,
-            holds_core,
-            in_core,
-            in_core & self.has_role("box") & (self.number != core),
-            (self.number >= story) & (self.number < self.end[story]),
-            holds_headline | (self.parent == headline) & (headline != core),
-            (self.number >= headline) & (self.number < core),
-            self.number >= self.end[core],
-            self.above(is_twin & is_headed & is_headed[core]) > 0,
-            self.above(is_twin & has_class) > 0,
-            self.above(is_part & is_card & ~is_headed) > 0,
-            self.above(is_part & is_signed) > 0,
-            self.above(self.has_role("article")) > 1,
-            self.above(is_stock[first_run] & ~holds_core & (blocks > 0)) > 0,
-            self.has_role("paragraph") & (self.parent == core),
-        ]
-        for region in (self.has_role("article"), self.has_role("main"), self.hint > 0):
-            inside = self.above(region & holds_core) > 0
-            features += [inside, inside & ~in_chrome & (link_share < 0.5), inside[core] & ~inside & ~holds_core]
-
-        # An edge leads to an element, to a run of text, or to an only child of either sort.
-        edge_kinds = np.where(self.end[self.parent] - self.parent == self.end - self.number + 1, 2, is_text)
+        return {
+            "in_headed_twin": self.within(is_twin & is_headed & is_headed[core]),
+            "in_named_twin": self.within(is_twin & [" " in node.style.strip() for node in self.nodes]),
+            "in_repeated_part": self.within(is_part & (np.bincount(siblings)[siblings] > 1) & ~is_headed),
+            "in_signed_part": self.within(is_part & is_signed),
+            "under_stock_phrase": self.within(is_stock[opening] & ~self._holds(core)),
+        }
+
+    def features(self) -> dict[str, np.ndarray]:
+        """Every feature of every node, in the order of the model's weights."""
+        blocks = self.below(self.has_role("text"))
+        core, headline = self._landmarks(blocks)
+        features = self._text_features(blocks, self._holds(core)) | self._position_features(core, headline)
+        return features | self._markup_features(core, features["link_share"]) | self._template_features(blocks, core)
+
+    def forest(self) -> Forest:
+        """The trees with their features. An edge leads to an element, to a run of text, or to an only child."""
+        is_only_child = self.end[self.parent] - self.parent == self.end - self.number + 1
+        edge_kinds = np.where(is_only_child, 2, self.has_role("text"))
         parents = np.where(self.depth > 0, self.parent, -1)
-        return Forest(parents, self.depth, edge_kinds, np.array(features, np.float32).T)
+        return Forest(parents, self.depth, edge_kinds, np.array(list(self.features().values()), np.float32).T)

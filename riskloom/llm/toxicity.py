@@ -8,6 +8,7 @@ out of the score.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -146,7 +147,7 @@ def _count_bigrams(sample: DataFrame, vocabulary: list[str]) -> np.ndarray:
     """Counts by fold, class, previous symbol and symbol."""
     shape = (CALIBRATION_FOLDS, 2, len(vocabulary) + 1, len(vocabulary) + 1)
 
-    def count(batches) -> np.ndarray:
+    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         counts = np.zeros((*shape[:2], shape[2] * shape[3]))
         for rows in (batch[part] for batch in batches for part in slices(batch["terms"])):
             text, cells = _bigram_cells(rows["terms"], vocabulary)
