@@ -5,7 +5,6 @@ whose content changes are written. Every step can be repeated, and a journal not
 touched, so the next load finishes whatever a stopped one left.
 """
 
-from collections.abc import Mapping
 from datetime import date
 from functools import partial
 
@@ -52,16 +51,24 @@ def _cleaned_dates(rows: DataFrame) -> list[str]:
     return [day.isoformat() for day in days if day]
 
 
-def _update_silver(mart: Datamart, delivery: Mapping[str, DataFrame], name: str, journal: _Journal) -> None:
+def _update_audit_log(mart: Datamart) -> None:
+    """Log the changes to each delivery that the log does not cover yet, in a folder that a retry would replace."""
+    delivered, audited = mart.deliveries(), files.read_json(mart.spark, mart.audited_deliveries_path) or {}
+    for source in silver.AUDITED_SOURCES:
+        for name in set(delivered[source]).difference(audited.get(source, ())):
+            changes = silver.audit_log({source: mart.bronze[source].delivery(name).read()})
+            extracts.write_csv(changes, f"{mart.audit_log_path}/{source}-{name}")
+    files.write_json(mart.spark, mart.audited_deliveries_path, delivered)
+
+
+def _update_silver(mart: Datamart, journal: _Journal) -> None:
     def clean_again(source: str) -> None:
         if days := journal.dates(source):
             rows = mart.bronze[source].read(silver.cleaned("snapshot_date").isin(*days))
             mart.silver[source].replace_partitions(silver.silver_table(rows, source))
 
-    def log_changes() -> None:
-        extracts.write_csv(silver.audit_log(delivery), f"{mart.audit_log_path}/{name}")
-
-    run_concurrently(mart.spark, [log_changes, *[partial(clean_again, source) for source in delivery]])
+    updates = [partial(clean_again, source) for source in mart.silver]
+    run_concurrently(mart.spark, [partial(_update_audit_log, mart), *updates])
 
 
 def _current_book(mart: Datamart, journal: _Journal, start: date | None, end: date | None) -> DataFrame:
@@ -135,7 +142,7 @@ def load_delivery(
     run_concurrently(mart.spark, additions)
 
     if medallion.complete(mart.silver.values()):
-        _update_silver(mart, delivery, name, journal)
+        _update_silver(mart, journal)
     else:
         medallion.retire(mart.gold.values())
         medallion.build_silver(mart)

@@ -15,7 +15,7 @@ from riskloom.models.preprocessing import Preprocessor
 from riskloom.operators.joins import key_filter
 from riskloom.plans import features, loans, silver
 from riskloom.session import run_concurrently
-from riskloom.sources import extracts
+from riskloom.sources import extracts, files
 from riskloom.sources.datamart import Datamart
 from riskloom.sources.schemas import FEATURE_SOURCES, SOURCES
 from riskloom.sources.scratch import materialize
@@ -68,6 +68,7 @@ def write_silver(mart: Datamart, bronze: Mapping[str, DataFrame]) -> None:
         # The log goes before one of the tables, so that a complete layer always has its log.
         if source == silver.AUDITED_SOURCES[0]:
             extracts.write_csv(silver.audit_log(bronze), mart.audit_log_path)
+            files.write_json(mart.spark, mart.audited_deliveries_path, mart.deliveries())
         # A source without a key is never shuffled, so its rows are still in Bronze's date order.
         in_date_order = not silver.RULES[source].key
         mart.silver[source].overwrite(silver.silver_table(bronze[source], source), clustered=in_date_order)

@@ -130,7 +130,8 @@ def silver_table(bronze: DataFrame, source: str) -> DataFrame:
 
 def audit_log(bronze: Mapping[str, DataFrame]) -> DataFrame:
     """One row per audited cell that cleaning changed, in rows that Silver keeps or drops alike."""
-    return union_named({source: _changed_cells(bronze[source], source) for source in AUDITED_SOURCES}, "data_file")
+    audited = [source for source in AUDITED_SOURCES if source in bronze]
+    return union_named({source: _changed_cells(bronze[source], source) for source in audited}, "data_file")
 
 
 def _changed_cells(bronze: DataFrame, source: str) -> DataFrame:

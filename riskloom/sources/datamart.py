@@ -30,6 +30,7 @@ class Datamart:
             for name in SOURCES
         }
         self.audit_log_path = f"{root}/silver/cleaning_audit_log"
+        self.audited_deliveries_path = f"{self.audit_log_path}/_deliveries.json"
         self.loan_milestones = MergingTable(spark, f"{root}/silver/loan_milestones", combine=first_milestones)
         self.journal_path = f"{root}/load_journal.json"
 
@@ -62,6 +63,10 @@ class Datamart:
         """The sources that come as extracts: all but those that a stream appends to Bronze."""
         return [source for source, table in self.bronze.items() if not table.is_streamed()]
 
+    def deliveries(self) -> dict[str, list[str]]:
+        """The deliveries that have been added to each Bronze table."""
+        return {source: table.deliveries() for source, table in self.bronze.items()}
+
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Datamart":
         """An empty datamart that lasts as long as the application."""

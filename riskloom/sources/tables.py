@@ -137,24 +137,25 @@ class LandingTable(Table):
         """The names of the deliveries that were added."""
         return self.manifest().get("deliveries", [])
 
-    def _delivery(self, name: str) -> Table:
-        return Table(self.spark, f"{self.path}/_deliveries/{name}", self.partition_by)
+    def delivery(self, name: str) -> "LandingTable":
+        """One added delivery as a table of its own."""
+        return LandingTable(self.spark, f"{self.path}/_deliveries/{name}", self.partition_by)
 
     def add(self, rows: DataFrame, name: str, clustered: bool = False) -> None:
         """Add a delivery, unless one of that name is there. It becomes visible whole or not at all."""
         if name in self.deliveries():
             return
-        stored = self.stored_form(rows)
         if not self.exists():
-            self.create(stored.schema)
-        self._delivery(name).overwrite(stored, clustered)
+            self.create(self.stored_form(rows).schema)
+        self.delivery(name).overwrite(rows, clustered)
         self.declare(self.schema(), deliveries=[*self.deliveries(), name])
 
     def read(self, date_condition: Column | None = None) -> DataFrame:
         """The rows as they were delivered: all, or those whose date meets a condition, which prunes partitions."""
-        rows, wanted = super().read(), F.lit(True) if date_condition is None else date_condition
-        for name in self.deliveries():
-            rows = rows.unionByName(self._delivery(name).read(), allowMissingColumns=True)
-        rows = rows.where(wanted | F.isnull("snapshot_date"))
+        wanted = F.lit(True) if date_condition is None else date_condition
+        rows = super().read().where(wanted | F.isnull("snapshot_date"))
         rows = rows.withColumn("snapshot_date", F.coalesce("snapshot_date", "_unfit_date"))
-        return rows.drop("_unfit_date").where(wanted)
+        rows = rows.drop("_unfit_date").where(wanted)
+        for name in self.deliveries():
+            rows = rows.unionByName(self.delivery(name).read(date_condition), allowMissingColumns=True)
+        return rows
