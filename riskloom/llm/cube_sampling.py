@@ -16,6 +16,10 @@ def is_undecided(probabilities: np.ndarray) -> np.ndarray:
     return (probabilities > 0) & (probabilities < 1)
 
 
+def _snapped(probabilities: np.ndarray) -> np.ndarray:
+    return np.where(np.abs(probabilities - probabilities.round()) < TOLERANCE, probabilities.round(), probabilities)
+
+
 def _direction(sizes: np.ndarray) -> np.ndarray | None:
     """The unit vector of the first unit that can move, projected onto the null space; None if no unit can."""
     centred = sizes - sizes.mean()
@@ -43,7 +47,7 @@ def fly(probabilities: np.ndarray, sizes: np.ndarray, random: np.random.Generato
         to_one, to_zero = direction / (1 - current), direction / current
         ahead, back = 1 / max(to_one.max(), -to_zero.min()), 1 / max(to_zero.max(), -to_one.min())
         current += direction * (ahead if random.random() * (ahead + back) < back else -back)
-        probabilities[units] = np.where(np.abs(current - current.round()) < TOLERANCE, current.round(), current)
+        probabilities[units] = _snapped(current)
     return probabilities
 
 
@@ -58,3 +62,37 @@ def land(probabilities: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     landed = probabilities.copy()
     landed[units] = min(product((0, 1), repeat=len(units)), key=misses)
     return landed
+
+
+def _land_early(
+    probabilities: np.ndarray, sizes: np.ndarray, unit: int, random: np.random.Generator
+) -> tuple[np.ndarray, float]:
+    """Round one unit, with the other undecided ones making up for its size; also return what they cannot make up."""
+    others = is_undecided(probabilities) & (np.arange(len(sizes)) != unit)
+    # If the unit is left out the others move towards 1, and if it is taken, towards 0.
+    rooms = np.stack([1 - probabilities, -probabilities]) * others
+    needed, available = sizes[unit] * np.array([probabilities[unit], 1 - probabilities[unit]]), np.abs(rooms @ sizes)
+    misses = np.maximum(needed - available, 0)
+    taken = misses.argmin() if misses.any() else int(random.random() < probabilities[unit])
+    landed = probabilities + rooms[taken] * needed[taken] / max(needed[taken], available[taken])
+    landed[unit] = taken
+    return _snapped(landed), misses[taken]
+
+
+def draw(
+    probabilities: np.ndarray, sizes: np.ndarray, random: np.random.Generator, final: bool, negligible: float = 0
+) -> np.ndarray:
+    """Fly, and land if this is ``final``; otherwise up to two units stay undecided for a later draw.
+
+    A unit that dwarfs the others may have no room to move while their number is held fixed, and rounding it last
+    would miss the total size by much. The size matters more, so unless it is ``negligible``, such a unit is landed
+    first, against the size alone.
+    """
+    while True:
+        flown = fly(probabilities, sizes, random)
+        left_over = sizes * is_undecided(flown)
+        if left_over.max() <= negligible or left_over.max() <= 2 * np.median(sizes[is_undecided(probabilities)]):
+            return land(flown, sizes) if final else flown
+        probabilities, missed = _land_early(probabilities, sizes, left_over.argmax(), random)
+        if missed and not final:
+            return flown

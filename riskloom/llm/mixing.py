@@ -37,10 +37,14 @@ def share_targets(sizes: Sequence[int], weights: Sequence[float], total: float,
 def _fly_group(units: pa.Table) -> pa.Table:
     """One group after its flight, and after the landing if it is the last group of its source."""
     units = units.sort_by("draw")
-    sizes, draws = units["size"].to_numpy(), units["draw"].to_numpy()
-    chances = cube_sampling.fly(units["chance"].to_numpy(), sizes, np.random.default_rng(draws[:1].view(np.uint64)))
-    if units["groups"][0].as_py() == 1:
-        chances = cube_sampling.land(chances, sizes)
+    (first,) = units.slice(0, 1).to_pylist()
+    chances = cube_sampling.draw(
+        units["chance"].to_numpy(),
+        units["size"].to_numpy(),
+        np.random.default_rng(abs(first["draw"])),
+        final=first["groups"] == 1,
+        negligible=first["target"] / 100,
+    )
     return units.drop_columns("chance").append_column("chance", pa.array(chances))
 
 

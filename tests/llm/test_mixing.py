@@ -34,6 +34,14 @@ def test_the_flight_keeps_every_inclusion_probability():
     np.testing.assert_allclose(np.mean(flights, axis=0), wanted, atol=0.04)
 
 
+@pytest.mark.parametrize(("giants", "words_off"), [([4000], 60), ([9000, 3000], 60), ([100_000], 30_000 - 0.7 * 7200)])
+def test_a_giant_among_equal_documents_is_made_up_for_as_far_as_possible(giants, words_off):
+    sizes = np.array([120] * 60 + giants)
+    for seed in range(10):
+        drawn = cube_sampling.draw(np.full(len(sizes), 0.3), sizes, np.random.default_rng(seed), final=True)
+        assert set(drawn) <= {0, 1} and abs((drawn - 0.3) @ sizes) <= words_off + 1e-6
+
+
 def test_every_source_comes_near_its_target(spark, corpus_dir, corpus):
     mix = queries.source_mix(spark, corpus_dir).toPandas().set_index("doc_id").loc[corpus.index]
     assert (mix["size"] == corpus.text.map(split_words).map(len)).all() and (mix.taken <= 3 * mix["size"]).all()
