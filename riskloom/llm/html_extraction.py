@@ -17,7 +17,7 @@ from riskloom.llm.page_features import PageBatch
 from riskloom.llm.page_tree import Node, parse_page
 from riskloom.llm.tasks import apply_sliced
 from riskloom.llm.text import or_empty, uniform_draw
-from riskloom.llm.tree_crf import TreeModel, fit_tree_model
+from riskloom.llm.tree_crf import EDGE_KINDS, TreeModel, fit_tree_model
 
 
 def _read_pages(htmls: pa.Array) -> PageBatch:
@@ -56,7 +56,7 @@ def marked_up_text(html: Column | str) -> Column:
 def _runs_in(nodes: list[Node], main_text: str) -> np.ndarray:
     """Which nodes are the runs of text that make up the lines of ``main_text``."""
     runs, labels = [number for number, node in enumerate(nodes) if node.text], np.zeros(len(nodes), bool)
-    matcher = SequenceMatcher(None, [nodes[number].text for number in runs], main_text.split("\n"), autojunk=False)
+    matcher = SequenceMatcher(None, [nodes[number].text for number in runs], main_text.split("\n"))
     for start, _, size in matcher.get_matching_blocks():
         labels[runs[start : start + size]] = True
     return labels
@@ -67,9 +67,11 @@ def fit_extractor(labelled: DataFrame, max_pages: int = 1000) -> TreeModel:
 
     A run is content if it is a line of the main text, and an element if it holds such a run. Rows with a null in
     either column are skipped, repeated rows count each time, and other columns are ignored. The model knows only
-    the kinds of layout that it is shown; without any labelled page it has learned nothing and keeps next to nothing.
+    the kinds of layout that it is shown; without any labelled page every probability is a half, so all text stays.
     """
-    rows = sample_pages(labelled.select("html", "main_text").dropna(), max_pages).collect() or [("", "")]
+    rows = sample_pages(labelled.select("html", "main_text").dropna(), max_pages).collect()
+    if not rows:
+        return TreeModel(np.zeros(len(PageBatch([parse_page("")]).features()) + 2 * EDGE_KINDS))
     pages = [parse_page(html) for html, _ in rows]
     batch = PageBatch(pages)
     content_runs = np.concatenate([_runs_in(nodes, main_text) for nodes, (_, main_text) in zip(pages, rows)])

@@ -90,4 +90,6 @@ def test_empty_deep_and_very_long_pages_and_no_pages(spark, model):
     extracted = frame(spark, [{"html": html} for html in pages]).select(main_text("html", model)).collect()
     assert [text for (text,) in extracted] == ["", "", "", "\n".join(long), *[page(1)["main_text"]] * 2]
     nothing = frame(spark, [])
-    assert nothing.select(main_text("html", fit_extractor(nothing))).isEmpty()
+    untaught = main_text("html", fit_extractor(nothing))
+    assert nothing.select(untaught).isEmpty()
+    assert frame(spark, [page(1)]).select(untaught).first()[0] == "\n".join(runs(page(1)["html"]))

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from riskloom.llm import language_id, queries
-from riskloom.llm.language_id import NgramMatrix, fit_language_classifier
+from riskloom.llm.language_id import LanguageClassifier, NgramMatrix, fit_language_classifier
 from riskloom.llm.rows import labelled_sample
 from tests.llm.corpora import odd_rows, prose
 
@@ -45,6 +45,11 @@ def test_a_bounded_sample_keeps_the_rare_language(documents):
     assert [language for (language,) in guesses.collect()] == list(SYLLABLES)
 
 
+def test_a_tie_goes_to_the_first_language(documents):
+    undecided = LanguageClassifier(["aa", "bb"], NgramMatrix.of_landmarks(["same", "same"], 4))
+    assert documents(["same"]).select(undecided.predict("text")).first()[0] == ("aa", pytest.approx(1))
+
+
 def test_odd_rows_and_nothing_to_learn_from(odd_docs, documents):
     guesses = odd_docs.select("text", fit_language_classifier(odd_docs).predict("text")).collect()
     assert len(guesses) == len(odd_rows())

@@ -55,6 +55,11 @@ def test_a_corpus_without_junk_is_kept_whole(documents):
     assert judge_quality(documents(map(prose, range(40)))).where("NOT kept").isEmpty()
 
 
+def test_a_quality_that_ties_with_the_threshold_is_kept(documents):
+    docs = documents([prose(1)] * 2)
+    assert [row.kept for row in judge_quality(docs, threshold=judge_quality(docs).first().quality).collect()] == [1, 1]
+
+
 def test_odd_rows_and_no_rows(odd_docs, documents):
     judged = judge_quality(odd_docs).collect()
     assert bag(row[:2] for row in judged) == bag((row["doc_id"], len(split_words(row["text"]))) for row in odd_rows())

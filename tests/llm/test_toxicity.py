@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.llm import queries
-from riskloom.llm.toxicity import drop_toxic, fit_toxicity, kneser_ney
+from riskloom.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity, kneser_ney
 from tests.llm.corpora import bag, prose
 from tests.support import roc_auc
 
@@ -51,6 +51,11 @@ def test_the_end_of_a_long_text_counts(model, documents):
     assert drop_toxic(documents([prose(7, 50_000) + " grobnik ba" * 1500]), model).isEmpty()
 
 
+def test_a_score_that_ties_with_the_threshold_is_dropped(documents):
+    undecided, docs = ToxicityModel([], np.zeros((1, 1))), documents(["a text", None])
+    assert (drop_toxic(docs, undecided, 0.5).count(), drop_toxic(docs, undecided, 0.51).count()) == (0, 2)
+
+
 def test_held_out_toxic_documents_are_found(spark, data_root):
     labels = pd.read_parquet(f"{data_root}/sf0.1/labels.parquet")
     scores = queries.toxicity_scores(spark, f"{data_root}/sf0.1").toPandas()
