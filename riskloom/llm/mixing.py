@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm import cube_sampling
 from riskloom.llm.rows import content_key, repeat_rows
-from riskloom.llm.tasks import ship_library
+from riskloom.llm.tasks import prepare_workers
 from riskloom.llm.text import words
 from riskloom.operators.frames import collect_bounded, local_frame, union_all
 from riskloom.sources.scratch import materialize
@@ -50,7 +50,7 @@ def _fly_group(units: pa.Table) -> pa.Table:
 
 def _balanced_draw(units: DataFrame, most_units: int, group_rows: int, seed: int) -> DataFrame:
     """The units with their ``chance`` turned into 0 or 1. ``left`` is a bound on their source's undecided units."""
-    ship_library(units.sparkSession)
+    prepare_workers(units.sparkSession)
     decided, is_decided = [], F.col("chance").isin(0.0, 1.0)
     while True:
         draw = F.xxhash64("key", F.lit(seed), F.lit(len(decided)))

@@ -25,7 +25,7 @@ from riskloom.sources import files
 from riskloom.sources.scratch import materialize
 
 SLICE_BYTES = 6 << 20
-CHARACTERS_AT_ONCE = 1 << 18
+CHARACTERS_AT_ONCE = 1 << 17
 # Made up to show whether a model changes case, width or spacing, or segments other than by merging.
 PROBE = "  Unsegmentable ﬁrst\tLINE\nＡé́  antidisestablishmentarianisms 1234 \U0001f9ea "
 

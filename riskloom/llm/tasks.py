@@ -17,12 +17,19 @@ from riskloom.sources import files
 from riskloom.sources.scratch import scratch_folder
 
 ARCHIVE_NAME = "riskloom-code.zip"
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 SLICE_SIZE = 1 << 20
 _SHIPPING = threading.Lock()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make the library importable on the executors, which need not have it installed."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the library to the executors, which need not have it installed, and keep their Arrow batches small.
+
+    Spark's default batch of 10,000 texts is held several times over, in the JVM and in Python. The smaller size
+    stays set for the session, unless the user has chosen one.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     context, package, content = spark.sparkContext, Path(riskloom.__file__).parent, io.BytesIO()
     with _SHIPPING:
         # A library that is not a folder came in an archive, which was submitted with the application.
@@ -77,10 +84,13 @@ def apply_sliced(
     compute: Callable[[pa.Array], pa.Array], values: Column, return_type: str, budget: int = SLICE_SIZE
 ) -> Column:
     """A column computed from texts or lists by ``compute``, which gets one slice of them at a time."""
-    ship_library(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
     def sliced(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(batch[part]) for part in slices(batch, budget)])
+        result = pa.concat_arrays([compute(batch[part]) for part in slices(batch, budget)])
+        # A worker outlives its task, and would hold on to its peak while it waits for the next.
+        pa.default_memory_pool().release_unused()
+        return result
 
     sliced.__name__ = compute.__name__
     return F.arrow_udf(sliced, return_type)(values)
@@ -90,7 +100,7 @@ def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for functions of this library."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(compute, schema)
 
 
