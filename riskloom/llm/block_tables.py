@@ -6,6 +6,7 @@ front, and they share a prefix in one table at least. The prefix is taken with a
 fingerprints exactly as permuting them would.
 """
 
+import math
 from itertools import combinations, pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +24,23 @@ def as_hex(fingerprint: Column | str) -> Column:
     return F.lower(F.lpad(F.hex(fingerprint), BITS // 4, "0"))
 
 
+def cheapest_key_blocks(count: int, radius: int, comparisons_per_row: int) -> int:
+    """The number of key blocks that makes a search among ``count`` distinct fingerprints the least work.
+
+    More key blocks mean more tables to shuffle, but longer prefixes, which fewer unrelated fingerprints share. With
+    a fixed number, comparisons would grow with the square of the count. ``comparisons_per_row`` tells how many cost
+    as much as shuffling one row. One block is never chosen, since texts of one language crowd so short a prefix.
+    """
+
+    def work_per_fingerprint(key_blocks: int) -> float:
+        blocks = radius + key_blocks
+        return math.comb(blocks, key_blocks) * (comparisons_per_row + count / 2 ** (BITS * key_blocks / blocks))
+
+    if not 0 <= radius <= BITS - 2:
+        raise ValueError(f"A radius of {radius} does not fit {BITS} bits.")
+    return min(range(2, BITS - radius + 1), key=work_per_fingerprint)
+
+
 def table_masks(radius: int, key_blocks: int) -> Column:
     """An array with the bits that lead each table."""
     count = radius + key_blocks

@@ -9,12 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.block_tables import BITS, CELL, candidate_cells, table_masks
+from riskloom.llm.block_tables import BITS, CELL, candidate_cells, cheapest_key_blocks, table_masks
 from riskloom.llm.text import let, words
 from riskloom.sources.scratch import materialize
 
 # A term of this many characters, or more, has the full weight.
 FULL_WEIGHT_LENGTH = 12
+# A rough guess at how many comparisons inside an array cost as much as shuffling a row.
+COMPARISONS_PER_ROW = 16
 
 
 def _term_runs(text: Column) -> Column:
@@ -60,9 +62,10 @@ def likeness(fingerprint: Column, other: Column) -> Column:
     return 1 - F.bit_count(fingerprint.bitwiseXOR(other)) / BITS
 
 
-def _neighbour_lists(fingerprints: DataFrame, radius: int, key_blocks: int, tile_rows: int) -> DataFrame:
+def _neighbour_lists(fingerprints: DataFrame, radius: int, key_blocks: int | None, tile_rows: int) -> DataFrame:
     """Rows of a ``fingerprint`` and some ``neighbours`` that together name each of its neighbours once."""
     distinct = materialize(fingerprints.select("fingerprint").dropna().distinct())
+    key_blocks = key_blocks or cheapest_key_blocks(distinct.count(), radius, COMPARISONS_PER_ROW)
     members, earlier_masks = F.col("members"), F.slice(table_masks(radius, key_blocks), 1, F.col("table"))
 
     def neighbours(one: Column) -> Column:
@@ -85,12 +88,14 @@ def _neighbour_lists(fingerprints: DataFrame, radius: int, key_blocks: int, tile
     )
 
 
-def near_pairs(fingerprints: DataFrame, radius: int = 3, key_blocks: int = 2, tile_rows: int = 512) -> DataFrame:
+def near_pairs(
+    fingerprints: DataFrame, radius: int = 3, key_blocks: int | None = None, tile_rows: int = 512
+) -> DataFrame:
     """Every pair of different fingerprints within ``radius`` bits, once: ``fingerprint``, ``neighbour``, ``distance``.
 
     Documents with equal fingerprints form a class, which ``fingerprints`` itself lists, so copies are never
-    expanded into pairs. Null fingerprints are ignored. Three ``key_blocks`` make more tables with far smaller
-    buckets, which pays from a few billion fingerprints on; neither they nor ``tile_rows`` change the result.
+    expanded into pairs. Null fingerprints are ignored. ``key_blocks`` is by default fitted to the number of
+    fingerprints; neither it nor ``tile_rows`` changes the result.
     """
     fingerprint, neighbour = F.col("fingerprint"), F.col("neighbour")
     return (
@@ -101,7 +106,9 @@ def near_pairs(fingerprints: DataFrame, radius: int = 3, key_blocks: int = 2, ti
     )
 
 
-def neighbour_counts(fingerprints: DataFrame, radius: int = 3, key_blocks: int = 2, tile_rows: int = 512) -> DataFrame:
+def neighbour_counts(
+    fingerprints: DataFrame, radius: int = 3, key_blocks: int | None = None, tile_rows: int = 512
+) -> DataFrame:
     """``n_neighbours`` of each ``fingerprint`` that occurs in :func:`near_pairs`, without making the pairs."""
     lists = _neighbour_lists(fingerprints, radius, key_blocks, tile_rows)
     return lists.groupBy("fingerprint").agg(F.sum(F.size("neighbours")).alias("n_neighbours"))

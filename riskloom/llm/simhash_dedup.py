@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from riskloom.llm.bit_planes import links_in_cells, pack, unpack
-from riskloom.llm.block_tables import BITS, CELL, candidate_cells
+from riskloom.llm.block_tables import BITS, CELL, candidate_cells, cheapest_key_blocks
 from riskloom.llm.components import LINK_SCHEMA, smallest_reachable, star_batches
 from riskloom.llm.rows import content_key, repeat_rows
 from riskloom.llm.tasks import apply_sliced, map_batches
@@ -25,6 +25,8 @@ from riskloom.sources.scratch import materialize
 HASH_SEED = 42
 # As many shingles as 16-bit counters can take.
 SHINGLES_AT_ONCE = 65_535
+# A rough guess at how many bit-sliced comparisons cost as much as shuffling a row.
+COMPARISONS_PER_ROW = 512
 
 
 def _majority_bits(text: bytes, shingle_words: int) -> np.ndarray:
@@ -51,8 +53,11 @@ def simhash(text: Column | str, shingle_words: int = 4) -> Column:
     return apply_sliced(shingle_simhash, or_empty(text).cast("binary"), "long")
 
 
-def near_links(fingerprints: DataFrame, radius: int, key_blocks: int = 2, tile_rows: int = 8192) -> DataFrame:
-    """Links that connect distinct fingerprints exactly as all pairs within ``radius`` bits would."""
+def near_links(fingerprints: DataFrame, radius: int, key_blocks: int | None = None, tile_rows: int = 8192) -> DataFrame:
+    """Links that connect distinct fingerprints exactly as all pairs within ``radius`` bits would.
+
+    ``key_blocks`` is by default fitted to their number. Neither it nor ``tile_rows`` changes what is connected.
+    """
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         held = np.empty((2, 0), np.int64)
@@ -66,6 +71,7 @@ def near_links(fingerprints: DataFrame, radius: int, key_blocks: int = 2, tile_r
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return star_batches(links(batches))
 
+    key_blocks = key_blocks or cheapest_key_blocks(fingerprints.count(), radius, COMPARISONS_PER_ROW)
     cells = candidate_cells(fingerprints, radius, key_blocks, tile_rows)
     cells = cells.select(F.xxhash64(*CELL).alias("cell"), "fingerprint")
     return map_batches(cells.repartition("cell").sortWithinPartitions("cell", "fingerprint"), compare, LINK_SCHEMA)

@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 from xxhash import xxh64_intdigest
 
-from riskloom.llm.block_tables import CELL, candidate_cells
+from riskloom.llm.block_tables import CELL, candidate_cells, cheapest_key_blocks
 from riskloom.llm.fingerprints import fingerprint_texts, near_pairs, neighbour_counts
 from riskloom.operators.frames import local_frame
 from tests.llm.corpora import bag, odd_rows, prose, split_words
@@ -60,7 +60,7 @@ def test_distance_grows_with_the_share_of_changed_text(documents):
     assert near <= 4 < edited < unrelated
 
 
-@pytest.mark.parametrize(("radius", "key_blocks", "tile_rows"), [(3, 2, 512), (3, 3, 10), (6, 1, 25)])
+@pytest.mark.parametrize(("radius", "key_blocks", "tile_rows"), [(3, 2, 512), (3, 3, 10), (6, 1, 25), (2, None, 512)])
 def test_the_search_finds_every_pair_once(spark, radius, key_blocks, tile_rows):
     values = clustered_fingerprints(4, 90, 5)
     expected = [(*pair, distance(*pair)) for pair in combinations(values, 2) if distance(*pair) <= radius]
@@ -75,6 +75,15 @@ def test_a_crowded_bucket_is_split_into_small_cells(spark):
     assert max(row["count"] for row in cells.groupBy(*CELL).count().collect()) < 260
 
 
+@pytest.mark.parametrize(("radius", "comparisons_per_row"), [(3, 16), (4, 512)])
+def test_buckets_stay_small_up_to_a_trillion_fingerprints(radius, comparisons_per_row):
+    counts = [0, *(10**digits for digits in range(13))]
+    chosen = [cheapest_key_blocks(count, radius, comparisons_per_row) for count in counts]
+    assert chosen == sorted(chosen) and chosen[0] == 2 and chosen[-1] <= 5
+    bucket_sizes = [count >> 64 * blocks // (radius + blocks) for count, blocks in zip(counts, chosen)]
+    assert max(bucket_sizes) <= 2 * comparisons_per_row
+
+
 def test_a_radius_must_fit_the_bits(spark):
     with pytest.raises(ValueError, match="does not fit"):
         near_pairs(as_frame(spark, [1]), radius=63)

@@ -65,6 +65,12 @@ def test_tiled_cells_lose_no_link_and_emit_far_fewer_than_all_pairs(spark):
     assert groups_of(values, links) == groups_of(values, pairs) and len(links) < len(pairs) / 4
 
 
+def test_the_tables_of_a_huge_corpus_connect_the_same_fingerprints(spark):
+    values = clustered_fingerprints(20, 15, 4)
+    links = near_links(as_frame(spark, values), 4, key_blocks=4).collect()
+    assert groups_of(values, links) == groups_of(values, near(values, 4))
+
+
 def test_the_query_matches_brute_force(spark, corpus_dir, corpus):
     prints = {doc_id: shingle_simhash(text) for doc_id, text in corpus.text.items()}
     groups = groups_of(prints, [pair for pair in combinations(prints, 2) if distance(*map(prints.get, pair)) <= 4])
