@@ -8,6 +8,7 @@ traced back independently and their ids are joined.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from sentencepiece import SentencePieceProcessor
 from riskloom.errors import InvalidDataError
 from riskloom.llm.max_plus import BREAK, CHUNK, Lattice, Matrix, Stretches, cut_states, multiply
 from riskloom.llm.piece_model import SPACE_MARK, PieceModel
-from riskloom.llm.tasks import apply_sliced, map_batches, spans
+from riskloom.llm.tasks import apply_sliced, map_batches, slices, spans
 from riskloom.llm.text import or_empty
 from riskloom.sources import files
 from riskloom.sources.scratch import materialize
@@ -61,31 +62,34 @@ def _encode_words(model: PieceModel, texts: pa.Array) -> pa.Array:
 class _Section:
     """A section as the word that its first cut falls in, whole words, and the word that its last cut falls in."""
 
-    ends: Lattice
-    middle: str | None
+    ends: Stretches
+    middle: str
 
     @classmethod
-    def of(cls, model: PieceModel, before: str, text: str, after: str) -> "_Section":
+    def of(cls, before: str, text: str, after: str) -> "_Section":
         head_end = text.find(" ", len(text) - len(text.lstrip(" ")))
         if head_end < 0:
-            return cls(Lattice(model, Stretches([before + text + after], len(before), len(after))), None)
+            return cls(Stretches([before + text + after], len(before), len(after)), "")
         tail_start = len(text[: text.rfind(" ")].rstrip(" "))
         words = [before + text[:head_end], text[tail_start:] + after]
-        ends = Stretches(words, np.array([len(before), 0]), np.array([0, len(after)]))
-        return cls(Lattice(model, ends), text[head_end:tail_start])
+        return cls(Stretches(words, np.array([len(before), 0]), np.array([0, len(after)])), text[head_end:tail_start])
 
-    def transfer_matrix(self) -> Matrix:
+    def transfer_matrix(self, model: PieceModel) -> Matrix:
         """Every path crosses the whole words in the same way, so their weight is left out."""
-        head = self.ends.transfer_matrix(0)
-        return head if self.middle is None else multiply(head, self.ends.transfer_matrix(1))
+        return reduce(multiply, map(Lattice(model, self.ends).transfer_matrix, range(len(self.ends.texts))))
 
-    def backtrace(self, entry: int, exit_state: int) -> np.ndarray:
-        """The ids of the pieces that start in the section."""
-        if self.middle is None:
-            return self.ends.backtrace(entry, exit_state)[0]
-        ids, offsets = self.ends.backtrace(np.array([entry, BREAK]), np.array([BREAK, exit_state]))
-        middle = _encode_words(self.ends.model, pa.array([self.middle])).flatten().to_numpy()
-        return np.insert(ids, offsets[1], middle)
+    def backtrace(self, model: PieceModel, entry: int, exit_state: int, middle_ids: np.ndarray) -> np.ndarray:
+        """The ids of the pieces that start in the section, given those of its whole words."""
+        inner = [BREAK] * (len(self.ends.texts) - 1)
+        ids, offsets = Lattice(model, self.ends).backtrace(np.array([entry, *inner]), np.array([*inner, exit_state]))
+        return np.concatenate([ids[: offsets[1]], middle_ids, ids[offsets[1] :]])
+
+
+def _section_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[_Section]]]:
+    """Rows with a ``window``, in slices of bounded size, and their sections."""
+    for batch in batches:
+        for part in slices(pc.list_element(batch["window"], 1), SLICE_BYTES):
+            yield batch[part], [_Section.of(*window) for window in batch["window"][part].to_pylist()]
 
 
 def _scan(matrices: pa.Table) -> pa.Table:
@@ -152,19 +156,18 @@ class Tokenizer:
     def _encode_in_sections(self, docs: DataFrame) -> DataFrame:
         model, keys = self.model, ["row", "section"]
 
-        def one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, _Section]]:
-            for row in (batch[i : i + 1] for batch in batches for i in range(len(batch))):
-                yield row, _Section.of(model, *row["window"][0].as_py())
-
         def transfer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sparse = pa.map_(pa.int32(), pa.map_(pa.int32(), pa.int32()))
-            for row, section in one_by_one(batches):
-                yield row.select(keys).append_column("matrix", pa.array([section.transfer_matrix()], sparse))
+            for rows, sections in _section_slices(batches):
+                matrices = [section.transfer_matrix(model) for section in sections]
+                yield rows.select(keys).append_column("matrix", pa.array(matrices, sparse))
 
         def backtrace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for row, section in one_by_one(batches):
-                ids = section.backtrace(row["entry"][0].as_py(), row["exit"][0].as_py())
-                yield row.select(keys).append_column("ids", pa.array([ids], pa.list_(pa.int32())))
+            for rows, sections in _section_slices(batches):
+                middles = _encode_words(model, pa.array([section.middle for section in sections])).to_numpy(False)
+                known = zip(sections, rows["entry"].to_pylist(), rows["exit"].to_pylist(), middles)
+                ids = [section.backtrace(model, *given) for section, *given in known]
+                yield rows.select(keys).append_column("ids", pa.array(ids, pa.list_(pa.int32())))
 
         # Row numbers are stored before they are used, so a retried task cannot change them.
         docs = materialize(docs.withColumn("row", F.monotonically_increasing_id()))
