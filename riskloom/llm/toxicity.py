@@ -5,6 +5,8 @@ counts that the classes share, so an expression seen in only one class is strong
 that are too rare to tell anything themselves count as their stem, if that does. All others are left to the shared
 counts altogether: they form one symbol, within which their probabilities cancel. That keeps language and topic
 out of the score.
+
+The vocabulary has no fixed size. Only the bigrams that were seen are stored; all others follow from the backoff.
 """
 
 import math
@@ -18,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.rows import labelled_sample, unused_name
-from riskloom.llm.tasks import apply_sliced, enumerate_runs, sigmoid, slices, sum_over_tasks
+from riskloom.llm.tasks import apply_sliced, enumerate_runs, map_batches, sigmoid, slices
 from riskloom.llm.text import terms
 from riskloom.operators.frames import union_all
 from riskloom.sources.scratch import materialize
@@ -58,11 +60,39 @@ def _interpolate(counts: np.ndarray, backoff: np.ndarray) -> np.ndarray:
     return discounted + (1 - discounted.sum(axis=-1, keepdims=True)) * backoff
 
 
-def kneser_ney(counts: np.ndarray) -> np.ndarray:
-    """The probability of a symbol given the class and the previous symbol, from counts with those three axes."""
-    shared = _interpolate((counts.sum(axis=0) > 0).sum(axis=0), 1 / counts.shape[-1])
-    continuations = _interpolate((counts > 0).sum(axis=1, keepdims=True), shared)
-    return _interpolate(counts, continuations)
+@dataclass(frozen=True)
+class BigramTable:
+    """A value for every bigram: its own for the ascending ``cells``, else the sum of one for each of its symbols."""
+
+    cells: np.ndarray
+    values: np.ndarray
+    by_previous: np.ndarray
+    by_symbol: np.ndarray
+
+    def look_up(self, cells: np.ndarray) -> np.ndarray:
+        """The values of some bigrams, seen or not."""
+        previous, symbols = np.divmod(cells, len(self.by_symbol))
+        places = np.searchsorted(self.cells, cells)
+        seen = np.append(self.cells, -1)[places] == cells
+        return np.where(seen, np.append(self.values, 0)[places], self.by_previous[previous] + self.by_symbol[symbols])
+
+
+def kneser_ney(cells: np.ndarray, counts: np.ndarray, size: int) -> list[BigramTable]:
+    """For each class, the log-probability of any of ``size`` symbols given the previous one.
+
+    ``counts`` has a row for each class and a column for each of the ascending ``cells``.
+    """
+    previous, symbols = np.divmod(cells, size)
+    shared = _interpolate(np.bincount(symbols, counts.sum(axis=0) > 0, size), 1 / size)
+
+    def smoothed(own: np.ndarray) -> BigramTable:
+        continuations = _interpolate(np.bincount(symbols, own > 0, size), shared)
+        discounted = np.maximum(own - DISCOUNT, 0) / np.maximum(np.bincount(previous, own, size), 1)[previous]
+        left_over = 1 - np.bincount(previous, discounted, size)
+        seen = discounted + left_over[previous] * continuations[symbols]
+        return BigramTable(cells, np.log(seen), np.log(left_over), np.log(continuations))
+
+    return [smoothed(own) for own in counts]
 
 
 @dataclass(frozen=True)
@@ -70,22 +100,30 @@ class ToxicityModel:
     """The log-ratio of the two models for every bigram, and the logistic curve that makes a probability of its mean."""
 
     vocabulary: list[str]
-    log_ratios: np.ndarray
+    log_ratios: BigramTable
     slope: float = 1.0
     intercept: float = 0.0
 
     @classmethod
-    def from_counts(cls, vocabulary: list[str], counts: np.ndarray, *curve: float) -> "ToxicityModel":
-        """The model for bigram counts of ordinary and of toxic texts."""
-        ordinary, toxic = kneser_ney(counts)
-        return cls(vocabulary, np.log(toxic / ordinary).astype(np.float32), *curve)
+    def from_counts(
+        cls, vocabulary: list[str], cells: np.ndarray, counts: np.ndarray, *curve: float
+    ) -> "ToxicityModel":
+        """The model for the counts that ordinary and toxic texts have of the bigrams in the ascending ``cells``."""
+        ordinary, toxic = kneser_ney(cells, counts, len(vocabulary) + 1)
+        backoff = toxic.by_previous - ordinary.by_previous, toxic.by_symbol - ordinary.by_symbol
+        return cls(vocabulary, BigramTable(cells, toxic.values - ordinary.values, *backoff), *curve)
+
+    @classmethod
+    def untrained(cls, *curve: float) -> "ToxicityModel":
+        """A model that has seen no text, so that every text is a tie."""
+        return cls.from_counts([], np.zeros(0, np.int64), np.zeros((2, 0)), *curve)
 
     def mean_log_ratio(self, text_terms: Column) -> Column:
         """The toxic less the ordinary log-likelihood, divided by the number of terms; zero without terms."""
 
         def likelihood_ratio(texts: pa.Array) -> pa.Array:
             text, cells = _bigram_cells(texts, self.vocabulary)
-            totals = np.bincount(text, self.log_ratios.ravel()[cells], len(texts))
+            totals = np.bincount(text, self.log_ratios.look_up(cells), len(texts))
             return pa.array(totals / np.maximum(pc.list_value_length(texts).to_numpy(), 1))
 
         return apply_sliced(likelihood_ratio, text_terms, "double")
@@ -112,7 +150,7 @@ def _without_copies(sample: DataFrame) -> DataFrame:
     return sample.join(F.broadcast(signed.select("doc_id", "label")), ["doc_id", "label"], "left_semi")
 
 
-def _telling_terms(sample: DataFrame, n_ordinary: int, n_toxic: int, limit: int) -> list[str]:
+def _telling_terms(sample: DataFrame, n_ordinary: int, n_toxic: int) -> list[str]:
     """The terms, stems and members of word pairs that significantly more toxic documents hold, by a G-test."""
     words = F.col("terms")
     pairs = F.transform(words, lambda word, i: F.concat_ws(" ", word, F.get(words, i + 1)))
@@ -136,25 +174,32 @@ def _telling_terms(sample: DataFrame, n_ordinary: int, n_toxic: int, limit: int)
     evidence = surprise(toxic, n_toxic) + surprise(ordinary, n_ordinary)
     # More documents mean more expressions on trial, so the bar rises with them.
     is_telling = (evidence > 1.4 * math.log(total)) & (toxic / n_toxic >= MIN_ENRICHMENT * ordinary / n_ordinary)
-    ranked = counts.where(is_telling).dropna().orderBy(evidence.desc(), "expression").limit(8 * limit).collect()
-    alone = [row.expression for row in ranked if " " not in row.expression]
-    paired = pa.array([term for row in ranked if " " in row.expression for term in row.expression.split()], pa.string())
+    telling = sorted(row.expression for row in counts.where(is_telling).select("expression").dropna().collect())
+    alone = [expression for expression in telling if " " not in expression]
+    paired = pa.array([term for expression in telling if " " in expression for term in expression.split()], pa.string())
     only_together = (_symbols(paired, alone) == len(alone)).reshape(-1, 2).all(axis=1)
-    return [*alone, *paired.filter(only_together.repeat(2)).unique().to_pylist()][:limit]
+    return [*alone, *paired.filter(only_together.repeat(2)).unique().to_pylist()]
 
 
-def _count_bigrams(sample: DataFrame, vocabulary: list[str]) -> np.ndarray:
-    """Counts by fold, class, previous symbol and symbol."""
-    shape = (CALIBRATION_FOLDS, 2, len(vocabulary) + 1, len(vocabulary) + 1)
+def _count_bigrams(sample: DataFrame, vocabulary: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending cells of the bigrams that occur, and their counts by fold, class and cell."""
+    keys = ["fold", "label", "cell"]
 
-    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        counts = np.zeros((*shape[:2], shape[2] * shape[3]))
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (batch[part] for batch in batches for part in slices(batch["terms"])):
             text, cells = _bigram_cells(rows["terms"], vocabulary)
-            np.add.at(counts, (rows["fold"].to_numpy()[text], rows["label"].to_numpy()[text], cells), 1)
-        return counts
+            bigrams = pa.table([rows["fold"].take(text), rows["label"].take(text), cells], keys)
+            totals = bigrams.group_by(keys, use_threads=False).aggregate([([], "count_all")])
+            yield from totals.select([*keys, "count_all"]).to_batches()
 
-    return sum_over_tasks(sample.select("fold", "label", "terms"), count, math.prod(shape)).reshape(shape)
+    schema = "fold int, label int, cell long, count_all long"
+    partial = map_batches(sample.select("fold", "label", "terms"), counted, schema)
+    seen = partial.groupBy(*keys).agg(F.sum("count_all")).toArrow()
+    folds, labels, cells, totals = (column.to_numpy() for column in seen.columns)
+    cells, places = np.unique(cells, return_inverse=True)
+    counts = np.zeros((CALIBRATION_FOLDS, 2, len(cells)))
+    counts[folds, labels, places] = totals
+    return cells, counts
 
 
 def _logistic_curve(ratios: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
@@ -169,7 +214,7 @@ def _logistic_curve(ratios: np.ndarray, labels: np.ndarray, weights: np.ndarray)
     return float(curve[0] / scale), float(curve[1])
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 8000, max_terms: int = 500) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 8000) -> ToxicityModel:
     """Fit both models on at most ``max_documents`` labelled documents, half of them toxic if there are enough.
 
     ``labels`` has ``doc_id`` and ``toxic``, 0 or 1. The logistic curve is fitted to cross-validated ratios, weighted
@@ -181,18 +226,18 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 8000,
     sample = materialize(_without_copies(sample.withColumns({"terms": terms("text"), "fold": fold}).drop("text")))
     n_ordinary, n_toxic = sample.agg(F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1)).first()
     if not n_ordinary or not n_toxic:
-        return ToxicityModel([], np.zeros((1, 1)), 0.0, -math.inf)
+        return ToxicityModel.untrained(0.0, -math.inf)
 
-    vocabulary = _telling_terms(sample, n_ordinary, n_toxic, max_terms)
-    by_fold = _count_bigrams(sample, vocabulary)
+    vocabulary = _telling_terms(sample, n_ordinary, n_toxic)
+    cells, by_fold = _count_bigrams(sample, vocabulary)
     counts = by_fold.sum(axis=0)
 
     def validated(fold: int) -> DataFrame:
-        ratio = ToxicityModel.from_counts(vocabulary, counts - by_fold[fold]).mean_log_ratio(F.col("terms"))
+        ratio = ToxicityModel.from_counts(vocabulary, cells, counts - by_fold[fold]).mean_log_ratio(F.col("terms"))
         return sample.where(F.col("fold") == fold).select(ratio.alias("ratio"), "label", "weight")
 
     outcomes = np.array(sorted(union_all(map(validated, range(CALIBRATION_FOLDS))).collect()))
-    return ToxicityModel.from_counts(vocabulary, counts, *_logistic_curve(*outcomes.T))
+    return ToxicityModel.from_counts(vocabulary, cells, counts, *_logistic_curve(*outcomes.T))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:

@@ -3,6 +3,9 @@
 The insults in these tests are made up.
 """
 
+import random
+import string
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -21,6 +24,14 @@ def with_insults(seed, *insults):
     return " ".join(words)
 
 
+def all_probabilities(counts):
+    """The smoothed probabilities by class, previous symbol and symbol, from only the counts of seen bigrams."""
+    flat = counts.reshape(len(counts), -1)
+    cells = np.flatnonzero(flat.sum(axis=0))
+    tables = kneser_ney(cells, flat[:, cells], counts.shape[-1])
+    return np.exp([table.look_up(np.arange(flat.shape[1])) for table in tables]).reshape(counts.shape)
+
+
 @pytest.fixture(scope="module")
 def model(documents):
     """Toxic texts hold forms of one stem, or a phrase of harmless words. One of them has many near copies."""
@@ -34,7 +45,7 @@ def model(documents):
 
 def test_probabilities_sum_to_one_and_back_off_to_shared_counts():
     counts = np.array([[[4, 0, 0], [2, 0, 0], [0, 0, 0]], [[1, 3, 0], [0, 0, 0], [0, 0, 0]]])
-    probabilities = kneser_ney(counts)
+    probabilities = all_probabilities(counts)
     np.testing.assert_allclose(probabilities.sum(axis=2), 1)
     shared = (1 - 0.75) / 3 + 0.75 * 2 / 3 / 3
     assert probabilities[0, 0, 1] == pytest.approx(0.75 / 4 * 0.75 / 2 * shared)
@@ -47,12 +58,29 @@ def test_new_forms_and_phrases_are_caught_but_not_their_words_alone_or_those_of_
     assert sorted(row.doc_id for row in kept.collect()) == [2, 3, 4]
 
 
+def test_each_of_hundreds_of_insults_is_caught_and_so_is_a_phrase_beside_them(documents):
+    # Random letters, made up for the test, stand for unrelated insults.
+    chance = random.Random(0)
+    insults = ["".join(chance.choices(string.ascii_lowercase, k=9)) for _ in range(600)]
+    uses = [insult for _ in range(12) for insult in chance.sample(insults, len(insults))]
+    toxic = [with_insults(n, *uses[12 * n : 12 * n + 12]) for n in range(600)]
+    toxic += [with_insults(n, *["soggy turnip"] * 12) for n in range(600, 640)]
+    docs = documents(toxic + [with_insults(n, "soggy", "turnip") for n in range(1000, 2800)])
+    fitted = fit_toxicity(docs, docs.select("doc_id", (F.col("doc_id") < len(toxic)).alias("toxic")))
+
+    clean = [with_insults(n, "soggy", "turnip") for n in range(3000, 3050)]
+    unseen = [with_insults(4000 + n, *[insult] * 12) for n, insult in enumerate([*insults, "soggy turnip"])]
+    kept = drop_toxic(documents(clean + unseen), fitted)
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(len(clean)))
+    assert len(fitted.log_ratios.cells) < len(fitted.vocabulary) ** 2 / 100
+
+
 def test_the_end_of_a_long_text_counts(model, documents):
     assert drop_toxic(documents([prose(7, 50_000) + " grobnik ba" * 1500]), model).isEmpty()
 
 
 def test_a_score_that_ties_with_the_threshold_is_dropped(documents):
-    undecided, docs = ToxicityModel([], np.zeros((1, 1))), documents(["a text", None])
+    undecided, docs = ToxicityModel.untrained(), documents(["a text", None])
     assert (drop_toxic(docs, undecided, 0.5).count(), drop_toxic(docs, undecided, 0.51).count()) == (0, 2)
 
 
