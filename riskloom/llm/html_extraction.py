@@ -29,11 +29,11 @@ def _join_runs(batch: PageBatch, chosen: np.ndarray) -> list[str]:
     return ["\n".join(node.text for node in nodes if node.text) for nodes in pages]
 
 
-def sample_pages(pages: DataFrame, limit: int, max_length: int = 100_000) -> DataFrame:
-    """At most ``limit`` pages whose ``html`` has at most ``max_length`` characters, drawn by their content."""
+def sample_pages(pages: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` pages of any length, drawn by the content of their ``html``."""
     draw = uniform_draw("html")
     # Thinning first keeps all but about twice the limit away from the task that makes the final choice.
-    thinned = pages.where((draw * pages.count() < 2 * limit + 50) & (F.length("html") <= max_length))
+    thinned = pages.where(draw * pages.count() < 2 * limit + 50)
     return thinned.orderBy(draw).limit(limit)
 
 
@@ -53,6 +53,22 @@ def marked_up_text(html: Column | str) -> Column:
     return apply_sliced(article_text, F.make_valid_utf8(or_empty(html)), "string")
 
 
+def sample_marked_up(pages: DataFrame, limit: int) -> list[dict[str, str]]:
+    """``html`` and ``main_text`` of ``limit`` pages that have a :func:`marked_up_text`, or of all if there are fewer.
+
+    The result is that of labelling every page and then drawing from the labelled ones, whatever their length. Pages
+    are labelled in growing shares in the order of the draw, so those that can no longer be drawn need no parsing.
+    An article without text is no label.
+    """
+    draw, found = uniform_draw("html"), []
+    low, high = 0.0, (2 * limit + 50) / max(1, pages.count())
+    while len(found) < limit and low < 1:
+        share = pages.where((draw >= low) & (draw < high)).select("html", marked_up_text("html").alias("main_text"))
+        found += share.where(F.col("main_text") != "").orderBy(draw).limit(limit - len(found)).collect()
+        low, high = high, 8 * high
+    return [row.asDict() for row in found]
+
+
 def _runs_in(nodes: list[Node], main_text: str) -> np.ndarray:
     """Which nodes are the runs of text that make up the lines of ``main_text``."""
     runs, labels = [number for number, node in enumerate(nodes) if node.text], np.zeros(len(nodes), bool)

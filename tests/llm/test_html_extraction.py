@@ -6,8 +6,9 @@ from itertools import product
 import numpy as np
 import pytest
 
-from riskloom.llm.html_extraction import fit_extractor, main_text, marked_up_text
+from riskloom.llm.html_extraction import fit_extractor, main_text, marked_up_text, sample_marked_up
 from riskloom.llm.page_tree import parse_page
+from riskloom.llm.text import uniform_draw
 from riskloom.llm.tree_crf import Forest, TreeModel
 from riskloom.operators.frames import local_frame
 from tests.llm.corpora import prose
@@ -84,6 +85,22 @@ def test_a_page_with_one_article_labels_itself(spark):
     assert labels == [pages[0]["main_text"], None, None, None]
 
 
+def test_the_sample_equals_a_draw_from_all_pages_that_label_themselves(spark):
+    unlabelled = [{"html": f"<article></article><p>Page {n}"} for n in range(1000)]
+    pages = frame(spark, [*map(page, range(1, 40, 2)), *unlabelled, {"html": None}])
+    labelled = pages.select("html", "main_text").dropna().orderBy(uniform_draw("html")).collect()
+    for limit in (5, 30):
+        assert sample_marked_up(pages.select("html"), limit) == [row.asDict() for row in labelled[:limit]]
+    assert sample_marked_up(frame(spark, []), 5) == []
+
+
+def test_long_pages_teach_the_model_as_short_ones_do(spark):
+    short = [*map(page, range(10))]
+    long = [own | {"html": f"{own['html']}<!--{'x' * 100_000}-->"} for own in short]
+    expected, found = (main_text("html", fit_extractor(frame(spark, pages))) for pages in (short, long))
+    assert frame(spark, short).where(expected != found).isEmpty()
+
+
 def test_empty_deep_and_very_long_pages_and_no_pages(spark, model):
     long, deep = [f"Paragraph {n} is here." for n in range(30_000)], "<div>" * 3000 + page(1)["html"]
     pages = [None, "", "<html>", f"<nav>x</nav><article><p>{'<p>'.join(long)}</article>", deep, deep]
