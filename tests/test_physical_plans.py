@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 
 from riskloom.models import preprocessing
+from riskloom.models.training import TrainingData
 from riskloom.operators.calendar import on_dates
 from riskloom.operators.frames import collect_bounded
 from riskloom.plans import loans
@@ -56,6 +57,14 @@ def test_features_and_scores_are_the_same_when_the_applications_are_too_many_to_
     assert_matches_sql(predictions, scoring_sql.BATCH_INFERENCE, data_dir)
 
 
+def test_model_features_are_never_broadcast_to_meet_their_labels(spark):
+    rows = spark.range(500).selectExpr("string(id) loan_id", "'train' data_split", "int(id % 2) label", "id")
+    wide = stage(rows.drop("label")).selectExpr("*", "array_repeat(double(id), 80) input_values")
+    data = TrainingData.prepare(wide, rows.where("id < 400"), [f"x{n}" for n in range(80)], ["train"])
+    assert "Broadcast" not in final_plan(data.loans)
+    assert data.loans.count() == data.balance["train"].labelled_count == 400
+
+
 def test_the_preprocessing_fit_reads_only_train_partitions(built_mart, monkeypatch):
     plans = []
 
