@@ -110,6 +110,14 @@ def test_key_filter_broadcasts_only_below_its_limit(frame):
     assert {row.raw for row in in_range.collect()} == {" a", "ab", "b "} and "Join" not in final_plan(in_range)
 
 
+def test_key_filter_broadcasts_far_fewer_rows_than_keys_and_loses_none(spark, monkeypatch):
+    sizes, broadcast = [], F.broadcast
+    monkeypatch.setattr(F, "broadcast", lambda rows: sizes.append(rows.count()) or broadcast(rows))
+    kept = key_filter(spark.range(0, 120_000, 10), ["id"])(spark.range(120_000), ["id"])
+    assert kept.columns == ["id"] and max(sizes) <= 2001
+    assert kept.where("id % 10 = 0").count() == 12_000 and kept.count() < 15_000
+
+
 def test_collecting_and_broadcasting_are_bounded(spark, no_auto_broadcast):
     rows = spark.range(5)
     assert len(collect_bounded(rows, "rows", limit=5)) == 5
