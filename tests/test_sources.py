@@ -17,7 +17,7 @@ from riskloom.sources.schemas import SOURCE_COLUMNS
 from riskloom.sources.scratch import checkpoint_root, materialize
 from riskloom.sources.tables import NULL_PARTITION, Table
 from tests.awkward_tables import DATES, TEXTS
-from tests.support import files_under
+from tests.support import assert_same_rows, files_under
 
 JANUARY, FEBRUARY = date(2024, 1, 1), date(2024, 2, 1)
 
@@ -42,6 +42,18 @@ def test_csv_keeps_every_text_but_the_empty_one(spark, tmp_path):
     assert sorted(map(tuple, read), key=str) == sorted(((row["a"] or None,) * 2 for row in rows), key=str)
 
 
+def test_a_gzipped_extract_is_far_smaller_and_reads_like_a_plain_one(spark, tmp_path):
+    columns = SOURCE_COLUMNS["attributes"]
+    records = [dict.fromkeys(columns, text) for text in [*TEXTS, '"', "\r", "\n"] * 200]
+    rows = local_frame(spark, records, ", ".join(f"{name} string" for name in columns))
+    plain, packed = tmp_path / "plain", tmp_path / "packed"
+    extracts.write_csv(rows, str(plain))
+    extracts.write_csv(rows, str(packed), **extracts.GZIP_OPTIONS)
+    assert_same_rows(*[extracts.Extract.open(spark, "attributes", str(path)).read() for path in (packed, plain)])
+    packed_size, plain_size = (sum(file.stat().st_size for file in path.glob("part-*")) for path in (packed, plain))
+    assert packed_size < plain_size / 4
+
+
 def test_headers_are_judged_before_any_row_is_read(spark, tmp_path):
     # The customer and the identity number are made up for the test.
     path = tmp_path / "attributes.csv"
