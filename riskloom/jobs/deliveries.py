@@ -22,7 +22,7 @@ from riskloom.sources import extracts, files
 from riskloom.sources.datamart import Datamart
 from riskloom.sources.schemas import FEATURE_SOURCES
 from riskloom.sources.scratch import materialize
-from riskloom.sources.tables import Table
+from riskloom.sources.tables import Table, unsorted_writes
 
 LOADED, ALREADY_LOADED = "loaded", "already_loaded"
 
@@ -139,7 +139,8 @@ def load_delivery(
     dates = run_concurrently(mart.spark, [partial(_cleaned_dates, rows) for rows in delivery.values()])
     journal.note(**dict(zip(delivery, dates)))
     additions = [partial(mart.bronze[source].add, rows, name, monthly_files) for source, rows in delivery.items()]
-    run_concurrently(mart.spark, additions)
+    with unsorted_writes(mart.spark):
+        run_concurrently(mart.spark, additions)
 
     if medallion.complete(mart.silver.values()):
         _update_silver(mart, journal)

@@ -40,6 +40,15 @@ def test_monthly_files_land_without_a_shuffle(mart, extract_folder, monkeypatch)
     assert len(plans) == 4 and not any("Exchange" in plan for plan in plans)
 
 
+@pytest.mark.parametrize(("dates", "shuffled"), [(30, False), (900, True)])
+def test_a_large_extract_is_shuffled_only_if_it_mixes_many_dates(spark, mart, monkeypatch, dates, shuffled):
+    plans = []
+    monkeypatch.setattr(Table, "_write", lambda table, rows, mode: plans.append(final_plan(rows)))
+    rows = spark.range(0, 50_000, 1, 2).selectExpr("string(id) loan_id", f"string(id % {dates}) snapshot_date")
+    medallion.write_bronze(mart, {"lms": rows})
+    assert ["Exchange" in plan for plan in plans] == [shuffled]
+
+
 def test_complete_layers_are_left_untouched(built_mart, extract_folder):
     before = files_under(built_mart.root)
     assert set(medallion.build_layers(built_mart, extract_folder).values()) == {"skipped"}
