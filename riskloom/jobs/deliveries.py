@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from riskloom import policy
 from riskloom.jobs import medallion
 from riskloom.models.preprocessing import Preprocessor
-from riskloom.operators.calendar import on_dates, snapshot_dates
+from riskloom.operators.calendar import on_dates
 from riskloom.operators.fingerprint import changed_groups, joint_fingerprint
 from riskloom.plans import loans, silver
 from riskloom.session import run_concurrently
@@ -46,11 +46,6 @@ class _Journal:
         files.write_json(self.spark, self.path, {})
 
 
-def _cleaned_dates(rows: DataFrame) -> list[str]:
-    days = snapshot_dates(rows.select(silver.cleaned("snapshot_date").alias("snapshot_date")))
-    return [day.isoformat() for day in days if day]
-
-
 def _update_audit_log(mart: Datamart) -> None:
     """Log the changes to each delivery that the log does not cover yet, in a folder that a retry would replace."""
     delivered, audited = mart.deliveries(), files.read_json(mart.spark, mart.audited_deliveries_path) or {}
@@ -132,11 +127,12 @@ def load_delivery(
     this way before counts once. The preprocessing is fitted again only if a train partition has changed.
     """
     delivery = extracts.read_delivery(mart.spark, extract_folder, mart.batch_sources(), **csv_options)
-    name, journal = joint_fingerprint(list(delivery.values()))[:32], _Journal(mart)
+    day = silver.cleaned("snapshot_date").cast("string")
+    digest, dates = joint_fingerprint(list(delivery.values()), "snapshot_date", day)
+    name, journal = digest[:32], _Journal(mart)
     if not journal.entries and all(name in mart.bronze[source].deliveries() for source in delivery):
         return ALREADY_LOADED
 
-    dates = run_concurrently(mart.spark, [partial(_cleaned_dates, rows) for rows in delivery.values()])
     journal.note(**dict(zip(delivery, dates)))
     additions = [partial(mart.bronze[source].add, rows, name, monthly_files) for source, rows in delivery.items()]
     with unsorted_writes(mart.spark):
