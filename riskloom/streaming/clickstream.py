@@ -19,7 +19,7 @@ def _add_up(rows: DataFrame) -> DataFrame:
 
 def behaviour_table(mart: Datamart) -> MergingTable:
     """Each customer's monthly sums and counts, from which a mean over all batches follows."""
-    return mart.live_table("clickstream_features", _add_up)
+    return mart.live_table("clickstream_features", _add_up, *CUSTOMER_MONTH)
 
 
 def track_behaviour(clickstream: DataFrame, mart: Datamart, progress: Progress) -> StreamingQuery:

@@ -40,7 +40,7 @@ def upsert_silver(rows: DataFrame, source: str, mart: Datamart, progress: Progre
 
 def label_table(mart: Datamart) -> MergingTable:
     """One row per loan with its winning application and outcome, whichever of them arrived first, and its label."""
-    return mart.live_table("label_maturity", loans.first_milestones)
+    return mart.live_table("label_maturity", loans.first_milestones, "loan_id")
 
 
 def track_labels(ledger: DataFrame, mart: Datamart, progress: Progress) -> StreamingQuery:
@@ -63,7 +63,7 @@ def label_maturity(mart: Datamart) -> DataFrame:
 def prediction_table(mart: Datamart) -> MergingTable:
     """The prediction for each loan's winning application."""
     order = [F.asc_nulls_last(name) for name in loans.APPLICATION_ORDER] + [F.desc("model_version")]
-    return mart.live_table("application_scores", lambda rows: keep_first(rows, ["loan_id"], order))
+    return mart.live_table("application_scores", lambda rows: keep_first(rows, ["loan_id"], order), "loan_id")
 
 
 def score_applications(

@@ -15,6 +15,7 @@ from riskloom.jobs.medallion import build_bronze
 from riskloom.operators.calendar import snapshot_dates
 from riskloom.plans.loans import within_window
 from riskloom.queries import gold_sql, monitoring_sql, scoring_sql, silver_sql
+from riskloom.sources import merging
 from riskloom.sources.extracts import write_csv
 from riskloom.sources.schemas import FEATURE_SOURCES, SOURCE_COLUMNS
 from riskloom.sources.tables import NULL_PARTITION, Table
@@ -187,3 +188,14 @@ def test_one_late_row_per_date_writes_no_more_rows_than_the_batch_has(built_mart
     written = [path for path, _ in files_under(built_mart.root).items() ^ before.items() if path.endswith(".parquet")]
     assert sum(pq.read_metadata(path).num_rows for path in written) == len(days) < stored / 100
     assert table.read().count() == stored + len(days)
+
+
+def test_the_tasks_that_merge_behaviour_grow_in_number_and_not_in_size(spark, mart, monkeypatch):
+    monkeypatch.setattr(merging, "MAX_ROWS_PER_TASK", 200)
+    totals = [f"1L AS fe_{number}_{total}" for number in range(1, 21) for total in ("sum", "count")]
+    rows = spark.range(1500).selectExpr("id customer_id", "date'2024-01-01' snapshot_date", "1L row_count", *totals)
+    for batch in range(2):
+        clickstream.behaviour_table(mart).merge(rows, "writer", batch)
+    means = clickstream.behaviour_means(mart).selectExpr("spark_partition_id() task", "row_count", "fe_20").toPandas()
+    assert (len(means), set(means.row_count), set(means.fe_20)) == (1500, {2}, {1.0})
+    assert means.task.value_counts().max() <= 200
