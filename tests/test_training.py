@@ -270,3 +270,15 @@ def test_training_needs_its_stores_every_split_and_both_labels(spark, mart, bank
 def test_a_budget_that_holds_every_feature_is_left_out():
     ranked = [f"x{number:02}" for number in reversed(range(60))]
     assert feature_sets(ranked) == {"top_40_features": ranked[:40], "all_features": sorted(ranked)}
+
+
+def numbered_loans(spark, count):
+    """Train loans, made up for the tests, with three features that say a little about their label."""
+    values = "array(double(id % 7), double(hash(id) % 50), double(id % 3 + id % 11)) input_values"
+    rows = spark.range(count).selectExpr("string(id) loan_id", "'train' data_split", "int(id % 3 = 0) label", values)
+    return TrainingData.prepare(rows.drop("label"), rows, ["a", "b", "c"], ["train"])
+
+
+def test_tasks_are_filled_with_loans_before_more_are_added(spark):
+    arranged = numbered_loans(spark, 100_000).arranged("train")
+    assert (arranged.rdd.getNumPartitions(), arranged.count()) == (4, 100_000)
