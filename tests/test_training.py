@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml import Estimator
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from riskloom.models.training import Trainer, TrainingData, feature_sets
 from riskloom.operators.frames import local_frame
 from riskloom.plans import evaluation
 from riskloom.queries import gold_sql, preprocessing_sql, selection, selection_sql, training
-from tests.support import assert_same_rows, files_under, roc_auc, run_sql
+from tests.support import assert_same_rows, files_under, final_plan, roc_auc, run_sql
 
 SMALL_FOREST = Candidate(candidates.FOREST, "small", {"numTrees": 8, "maxDepth": 4})
 
@@ -282,3 +283,10 @@ def numbered_loans(spark, count):
 def test_tasks_are_filled_with_loans_before_more_are_added(spark):
     arranged = numbered_loans(spark, 100_000).arranged("train")
     assert (arranged.rdd.getNumPartitions(), arranged.count()) == (4, 100_000)
+
+
+def test_candidates_share_vectors_that_are_built_once(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(Estimator, "fit", lambda estimator, examples: plans.append(final_plan(examples)))
+    Trainer(numbered_loans(spark, 300)).fit(candidates.of_family(candidates.LOGISTIC))
+    assert len(plans) == 3 and not any("input_values" in plan for plan in plans)
