@@ -290,3 +290,13 @@ def test_candidates_share_vectors_that_are_built_once(spark, monkeypatch):
     monkeypatch.setattr(Estimator, "fit", lambda estimator, examples: plans.append(final_plan(examples)))
     Trainer(numbered_loans(spark, 300)).fit(candidates.of_family(candidates.LOGISTIC))
     assert len(plans) == 3 and not any("input_values" in plan for plan in plans)
+
+
+def test_families_are_fitted_side_by_side_and_returned_in_the_order_given(spark, monkeypatch):
+    started, trainer = [], Trainer(numbered_loans(spark, 300))
+    monkeypatch.setattr(trainer, "_concurrent_fits", lambda: 1)
+    monkeypatch.setattr(Estimator, "fit", lambda estimator, examples: started.append(type(estimator).__name__))
+    chosen, sets = [SMALL_FOREST, candidates.named("gradient_boosting_compact")], {"one": ["a"], "two": ["a", "b"]}
+    models = trainer.fit(chosen, sets)
+    assert started == ["GBTClassifier", "RandomForestClassifier"] * 2
+    assert [(own.candidate, own.feature_set_name) for own in models] == [(own, name) for own in chosen for name in sets]
