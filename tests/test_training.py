@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.ml import Estimator
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
@@ -300,3 +301,12 @@ def test_families_are_fitted_side_by_side_and_returned_in_the_order_given(spark,
     models = trainer.fit(chosen, sets)
     assert started == ["GBTClassifier", "RandomForestClassifier"] * 2
     assert [(own.candidate, own.feature_set_name) for own in models] == [(own, name) for own in chosen for name in sets]
+
+
+def test_a_forest_remembers_the_nodes_of_its_loans_and_grows_the_same_trees(spark, monkeypatch):
+    trainer = Trainer(numbered_loans(spark, 3000))
+    remembering = trainer.fit([SMALL_FOREST])[0].classifier
+    monkeypatch.setattr(RandomForestClassifier, "setCacheNodeIds", lambda estimator, value: estimator)
+    walking = trainer.fit([SMALL_FOREST])[0].classifier
+    assert (remembering.getCacheNodeIds(), walking.getCacheNodeIds()) == (True, False)
+    assert remembering.toDebugString.splitlines()[1:] == walking.toDebugString.splitlines()[1:]
