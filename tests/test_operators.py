@@ -118,6 +118,11 @@ def test_key_filter_broadcasts_far_fewer_rows_than_keys_and_loses_none(spark, mo
     assert kept.where("id % 10 = 0").count() == 12_000 and kept.count() < 15_000
 
 
+def test_key_filter_still_thins_a_table_for_millions_of_keys(spark):
+    kept = key_filter(spark.range(0, 21_000_000, 10), ["id"])(spark.range(100_000), ["id"])
+    assert kept.where("id % 10 = 0").count() == 10_000 and kept.count() < 13_000
+
+
 def test_collecting_and_broadcasting_are_bounded(spark, no_auto_broadcast):
     rows = spark.range(5)
     assert len(collect_bounded(rows, "rows", limit=5)) == 5
