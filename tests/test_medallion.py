@@ -49,6 +49,16 @@ def test_a_large_extract_is_shuffled_only_if_it_mixes_many_dates(spark, mart, mo
     assert ["Exchange" in plan for plan in plans] == [shuffled]
 
 
+def test_an_unshuffled_extract_keeps_every_row_when_more_dates_follow_than_files_may_be_open(spark, mart):
+    day = "CASE WHEN id % 997 = 0 THEN NULL WHEN id % 991 = 0 THEN 'März' ELSE string(id % if(id < 24000, 3, 70)) END"
+    rows = spark.range(0, 50_000, 1, 2).selectExpr("string(id) loan_id", f"{day} snapshot_date")
+    settings = spark.conf.getAll
+    medallion.write_bronze(mart, {"lms": rows})
+    assert spark.conf.getAll == settings
+    assert_same_rows(mart.bronze["lms"].read(), rows)
+    assert len(list(Path(mart.bronze["lms"].path, "snapshot_date=0").glob("*.parquet"))) == 2
+
+
 def test_complete_layers_are_left_untouched(built_mart, extract_folder):
     before = files_under(built_mart.root)
     assert set(medallion.build_layers(built_mart, extract_folder).values()) == {"skipped"}
